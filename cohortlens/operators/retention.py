@@ -52,7 +52,12 @@ def retention_cells(
         .groupBy(*group, age)
         .agg(F.count(user).alias("active_users"))
     )
-    cells = active.join(sizes, on=group, how="inner")
+    # Slice keys may be NULL (one group of their own), so they join null-safely.
+    a, s = active.alias("a"), sizes.alias("s")
+    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"s.{k}")) for k in group]
+    cells = a.join(s, on=cond, how="inner").select(
+        *(F.col(f"a.{k}").alias(k) for k in group), F.col(f"a.{age}").alias(age), "active_users", "cohort_size"
+    )
     return cells.withColumn(
         "retention_pct", round_ratio("active_users", "cohort_size", digits=1, factor=100, mode=mode)
     )

@@ -597,6 +597,56 @@ SELECT r.ingest_seq, r.incident_id,
        WHEN {parse_first('r.opened_at', SQL_OPENED_LAYOUTS)} IS NULL THEN 'bad_opened_at' END AS reason
 FROM incident_raw r LEFT JOIN f ON r.incident_id = f.incident_id"""
 
-CSV_EXTRACT_LOAD_SQL = "SELECT CAST(ingest_seq AS VARCHAR) AS ingest_seq, " + ", ".join(
-    f"coalesce({c}, '') AS {c}" for c in TICKET_TEXT_COLUMNS
-) + " FROM incident_raw"
+
+def _count_rows(statements: dict[str, str], label: str) -> str:
+    parts = [f"SELECT {_q(name)} AS {label}, (SELECT count(*) FROM ({sql})) AS row_count" for name, sql in statements.items()]
+    return " UNION ALL ".join(parts)
+
+
+RAW_PROFILE_RUN_SQL = _count_rows(
+    {
+        "profile_duplicates": PROFILE_DUPLICATES_SQL,
+        "profile_blanks": PROFILE_BLANKS_SQL,
+        "profile_priority_values": PROFILE_PRIORITY_VALUES_SQL,
+        "profile_state_values": PROFILE_STATE_VALUES_SQL,
+        "profile_cohorts": PROFILE_COHORTS_SQL,
+        "profile_missing_resolution": PROFILE_MISSING_RESOLUTION_SQL,
+    },
+    "audit",
+)
+
+SQL_ANALYSIS_RUN_SQL = _count_rows(
+    {
+        "cohort_sizes": COHORT_SIZES_SQL,
+        "retention_long": RETENTION_LONG_SQL,
+        "retention_m0_vs_m6": RETENTION_M0_VS_M6_SQL,
+        "monthly_volume_change": MONTHLY_VOLUME_CHANGE_SQL,
+        "resolution_quality_sql": RESOLUTION_QUALITY_SQL_SQL,
+        "top_users_per_cohort": TOP_USERS_PER_COHORT_SQL,
+        "rolling_breach_rate": ROLLING_BREACH_RATE_SQL,
+    },
+    "query",
+)
+
+EXPORT_DATASET_COUNTS_SQL = f"""{EXPORT_ALL}
+SELECT 'cohort_clean' AS dataset, (SELECT count(*) FROM clean_export) AS row_count
+UNION ALL SELECT 'cohort_matrix_long', (SELECT count(*) FROM long_export)
+UNION ALL SELECT 'cohort_matrix_wide', (SELECT count(*) FROM wide)
+UNION ALL SELECT 'monthly_trend', (SELECT count(*) FROM trend)
+UNION ALL SELECT 'resolution_quality', (SELECT count(*) FROM quality)"""
+
+RUN_COUNTS_SQL = f"""{EXPORT_ALL}
+SELECT (SELECT count(*) FROM incident_raw) AS raw_rows, 18 AS raw_columns,
+  (SELECT count(*) FROM incident_raw) - (SELECT count(*) FROM clean_export) AS duplicates_removed,
+  (SELECT count(*) FROM clean_export) AS clean_rows, (SELECT count(*) FROM wide) AS cohorts,
+  (SELECT max(months_since_onboard) FROM long_export) AS max_month_tracked"""
+
+DASHBOARD_CARDS_SQL = f"""{EXPORT_ALL}
+SELECT (SELECT CAST(sum(total_incidents) AS BIGINT) FROM trend) AS total_incidents,
+  (SELECT CASE WHEN sum(total_incidents) > 0 THEN 100.0::DOUBLE * sum(sla_breached_count) / sum(total_incidents) ELSE 0.0::DOUBLE END FROM trend) AS overall_breach_rate,
+  (SELECT {mean_tenths('avg_hrs')} FROM quality) AS avg_resolution_hrs,
+  (SELECT CAST(sum(cohort_size) AS BIGINT) FROM wide) AS total_users,
+  (SELECT count(*) FROM wide) AS cohorts,
+  (SELECT {mean_tenths('v')} FROM {_UNPIVOT}) AS avg_retention_pct,
+  (SELECT cohort_month FROM drops ORDER BY drop_pp, cohort_month LIMIT 1) AS best_cohort,
+  (SELECT drop_pp FROM drops ORDER BY drop_pp, cohort_month LIMIT 1) AS best_cohort_drop_pp"""

@@ -23,7 +23,10 @@ from cohortlens.operators import (
     trends,
     verify,
 )
-from cohortlens.sources.tables import read_incident_delta, read_incident_raw, read_user_directory
+from cohortlens.plans import batch_jobs, change_jobs
+from cohortlens.session import new_work_folder
+from cohortlens.sources.tables import read_incident_delta, read_incident_raw, read_user_directory, table_path
+from cohortlens.streaming import change_streams
 
 # Slicer selection used by the ticket-detail query: finished, urgent tickets.
 DETAIL_SELECTION = {"state": ["Resolved", "Closed"], "priority": ["1 - Critical", "2 - High"]}
@@ -292,3 +295,81 @@ def user_directory_current(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return changes.export_batch_audit(read_incident_delta(spark, folder))
+
+
+# ---- whole jobs (write under a fresh folder in the shared checkpoint root) --
+
+
+def clean_incidents_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, replace the stored clean table, verify it; returns the stored table."""
+    work = new_work_folder(spark, "clean-sql")
+    stored, verification = batch_jobs.clean_incidents_sql_job(spark, read_incident_raw(spark, folder), f"{work}/cohort_clean")
+    verification.write.mode("overwrite").parquet(f"{work}/verify_clean")
+    return stored
+
+
+def clean_incidents_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export-preset cleaning, stored once, with its run counts written beside it."""
+    work = new_work_folder(spark, "clean-export")
+    raw = read_incident_raw(spark, folder)
+    cleaning.clean_incidents_export(raw).write.mode("overwrite").parquet(f"{work}/cohort_clean")
+    stored = spark.read.parquet(f"{work}/cohort_clean")
+    long = retention.retention_long_export(stored)
+    batch_jobs.run_counts(raw, stored, long, retention.retention_wide(long)).write.mode("overwrite").parquet(
+        f"{work}/run_counts"
+    )
+    return stored
+
+
+def run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_incident_raw(spark, folder)
+    clean = cleaning.clean_incidents_export(raw)
+    long = retention.retention_long_export(clean)
+    return batch_jobs.run_counts(raw, clean, long, retention.retention_wide(long))
+
+
+def raw_profile_run(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_jobs.raw_profile_run(spark, read_incident_raw(spark, folder), new_work_folder(spark, "raw-profile"))
+
+
+def sql_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "sql-analysis")
+    batch_jobs.store_clean_sql(spark, read_incident_raw(spark, folder), f"{work}/cohort_clean")
+    return batch_jobs.sql_analysis_run(spark, f"{work}/cohort_clean", f"{work}/results")
+
+
+def raw_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return batch_jobs.raw_ingest_quarantine_job(spark, read_incident_raw(spark, folder), new_work_folder(spark, "ingest"))
+
+
+def incremental_clean_merge(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "incremental-merge")
+    return change_jobs.incremental_clean_merge_job(
+        spark, read_incident_raw(spark, folder), read_incident_delta(spark, folder), root
+    )
+
+
+def ticket_current_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "current-state")
+    return change_jobs.ticket_current_state_job(spark, read_incident_raw(spark, folder), read_incident_delta(spark, folder), root)
+
+
+def streaming_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "stream-current-state")
+    return change_streams.stream_current_state(
+        spark, read_incident_raw(spark, folder), table_path(folder, "incident_delta"), root
+    )
+
+
+def streaming_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "stream-monthly-volume")
+    return change_streams.stream_monthly_volume(
+        spark, read_incident_raw(spark, folder), table_path(folder, "incident_delta"), root
+    )
+
+
+def streaming_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_work_folder(spark, "stream-cohort-activity")
+    return change_streams.stream_cohort_activity(
+        spark, read_incident_raw(spark, folder), table_path(folder, "incident_delta"), root
+    )

@@ -1,82 +1,134 @@
 """Reading times written in several text layouts.
 
-A layout is a regular expression over the whole text plus the order in which
-its groups hold year, month, day, hour, minute and second.  The value is built
-with ``try_make_timestamp_ntz``, so impossible dates (31/02, month 13) and
-impossible times give NULL, and no time zone is ever involved.
+A layout is written like a date pattern (``dd/MM/yyyy HH:mm``).  From it come
+a regular expression that the whole text must match and the position of each
+field.  Fixed-width layouts read their fields with ``substring``; layouts
+whose fields may have one or two digits split the text once on the
+separators.  The value is built with ``try_make_timestamp_ntz``, so impossible
+dates (31/02, month 13) and impossible times give NULL, and no time zone is
+ever involved.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import col
 
+_FIELD_LETTERS = {"y": "y", "M": "M", "d": "d", "H": "H", "m": "m", "s": "s"}
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A time layout: ``pattern`` matches the whole text, ``fields`` names its groups."""
-
-    name: str
-    pattern: str
-    fields: tuple[str, ...]  # each of "y", "M", "d", "H", "m", "s"
-
-
-def _fixed(n: int) -> str:
-    return "([0-9]{%d})" % n
-
+    """A time layout such as ``yyyy-MM-dd HH:mm:ss``.
+
+    With ``flexible`` the two-letter fields accept one or two digits (the year
+    always has four).  Any other character must appear literally.
+    """
+
+    form: str
+    flexible: bool = False
+
+    @cached_property
+    def tokens(self) -> list[tuple[str, int]]:
+        """(letter or literal, run length) in order."""
+        return [(m.group(0)[0], len(m.group(0))) for m in re.finditer(r"(.)\1*", self.form)]
+
+    @cached_property
+    def fields(self) -> tuple[str, ...]:
+        return tuple(ch for ch, _ in self.tokens if ch in _FIELD_LETTERS)
+
+    @property
+    def fixed(self) -> bool:
+        return not self.flexible
+
+    def _regex(self, group: bool) -> str:
+        out = []
+        for ch, n in self.tokens:
+            if ch in _FIELD_LETTERS:
+                width = "{%d}" % n if (self.fixed or n != 2) else "{1,2}"
+                out.append(("([0-9]%s)" if group else "[0-9]%s") % width)
+            else:
+                # Separators (- / : space T) are not special in a regular expression.
+                out.append(ch * n)
+        return "^" + "".join(out) + r"\z"
+
+    @cached_property
+    def pattern(self) -> str:
+        """Regular expression the whole text must match (Java syntax, ``\\z`` = end of text)."""
+        return self._regex(group=False)
+
+    @cached_property
+    def capture_pattern(self) -> str:
+        """The same expression with one capture group per field, in field order."""
+        return self._regex(group=True)
+
+    @cached_property
+    def positions(self) -> dict[str, tuple[int, int]]:
+        """1-based start and length of each field (fixed-width layouts only)."""
+        pos, out = 1, {}
+        for ch, n in self.tokens:
+            if ch in _FIELD_LETTERS:
+                out[ch] = (pos, n)
+            pos += n
+        return out
 
-D2, D4 = _fixed(2), _fixed(4)
-D12 = "([0-9]{1,2})"
 
 # Layouts of the SQL preset's open time: two-digit fields, untrimmed text.
 SQL_OPENED_LAYOUTS: tuple[Layout, ...] = (
-    Layout("yyyy-MM-dd HH:mm:ss", rf"^{D4}-{D2}-{D2} {D2}:{D2}:{D2}\z", ("y", "M", "d", "H", "m", "s")),
-    Layout("dd/MM/yyyy HH:mm", rf"^{D2}/{D2}/{D4} {D2}:{D2}\z", ("d", "M", "y", "H", "m")),
-    Layout("MM-dd-yyyy", rf"^{D2}-{D2}-{D4}\z", ("M", "d", "y")),
-    Layout("yyyy/MM/dd HH:mm", rf"^{D4}/{D2}/{D2} {D2}:{D2}\z", ("y", "M", "d", "H", "m")),
-    Layout("yyyy-MM-dd", rf"^{D4}-{D2}-{D2}\z", ("y", "M", "d")),
+    Layout("yyyy-MM-dd HH:mm:ss"),
+    Layout("dd/MM/yyyy HH:mm"),
+    Layout("MM-dd-yyyy"),
+    Layout("yyyy/MM/dd HH:mm"),
+    Layout("yyyy-MM-dd"),
 )
 
 # Layouts of the SQL preset's resolve time: the day-first dash layout, or an
 # ISO date optionally followed by a space or T and a time with or without seconds.
 SQL_RESOLVED_LAYOUTS: tuple[Layout, ...] = (
-    Layout("dd-MM-yyyy HH:mm", rf"^{D2}-{D2}-{D4} {D2}:{D2}\z", ("d", "M", "y", "H", "m")),
-    Layout("yyyy-MM-dd[( |T)HH:mm[:ss]]", rf"^{D4}-{D2}-{D2}(?:[ T]{D2}:{D2}(?::{D2})?)?\z", ("y", "M", "d", "H", "m", "s")),
+    Layout("dd-MM-yyyy HH:mm"),
+    Layout("yyyy-MM-dd"),
+    Layout("yyyy-MM-dd HH:mm"),
+    Layout("yyyy-MM-dd HH:mm:ss"),
+    Layout("yyyy-MM-ddTHH:mm"),
+    Layout("yyyy-MM-ddTHH:mm:ss"),
 )
 
 # Layouts of the export preset, tried in this order; one- or two-digit fields.
 EXPORT_LAYOUTS: tuple[Layout, ...] = (
-    Layout("yyyy-MM-dd HH:mm:ss", rf"^{D4}-{D12}-{D12} {D12}:{D12}:{D12}\z", ("y", "M", "d", "H", "m", "s")),
-    Layout("dd/MM/yyyy HH:mm", rf"^{D12}/{D12}/{D4} {D12}:{D12}\z", ("d", "M", "y", "H", "m")),
-    Layout("MM-dd-yyyy", rf"^{D12}-{D12}-{D4}\z", ("M", "d", "y")),
-    Layout("yyyy/MM/dd HH:mm", rf"^{D4}/{D12}/{D12} {D12}:{D12}\z", ("y", "M", "d", "H", "m")),
-    Layout("yyyy-MM-dd", rf"^{D4}-{D12}-{D12}\z", ("y", "M", "d")),
-    Layout("dd/MM/yyyy", rf"^{D12}/{D12}/{D4}\z", ("d", "M", "y")),
+    Layout("yyyy-MM-dd HH:mm:ss", flexible=True),
+    Layout("dd/MM/yyyy HH:mm", flexible=True),
+    Layout("MM-dd-yyyy", flexible=True),
+    Layout("yyyy/MM/dd HH:mm", flexible=True),
+    Layout("yyyy-MM-dd", flexible=True),
+    Layout("dd/MM/yyyy", flexible=True),
 )
 
 
-def _part(c: Column, layout: Layout, field: str) -> Column:
-    if field not in layout.fields:
-        return F.lit(0)
-    group = layout.fields.index(field) + 1
-    text = F.regexp_extract(c, layout.pattern, group)
-    # An optional group that did not take part extracts as '' and means 0.
-    return F.when(text == "", F.lit(0)).otherwise(text.try_cast("int"))
+def _fields(c: Column, layout: Layout) -> dict[str, Column]:
+    if layout.fixed:
+        return {f: F.substring(c, p, n).try_cast("int") for f, (p, n) in layout.positions.items()}
+    parts = F.split(c, "[^0-9]+")
+    return {f: F.element_at(parts, i + 1).try_cast("int") for i, f in enumerate(layout.fields)}
 
 
 def parse_layout(c: str | Column, layout: Layout) -> Column:
     """Timestamp for text that matches ``layout`` exactly and is a real date and time."""
     c = col(c)
-    y, mo, d, h, mi, s = (_part(c, layout, f) for f in ("y", "M", "d", "H", "m", "s"))
+    got = _fields(c, layout)
+    zero = F.lit(0)
+    y, mo, d = got["y"], got["M"], got["d"]
+    h, mi, s = got.get("H", zero), got.get("m", zero), got.get("s", zero)
     # make_timestamp rolls second 60 over to the next minute; such text is invalid here.
     valid_time = (h < 24) & (mi < 60) & (s < 60)
     built = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
-    return F.when(c.rlike(layout.pattern) & valid_time, built)
+    return F.when(c.rlike(layout.pattern), F.when(valid_time, built))
 
 
 def parse_first(c: str | Column, layouts: Sequence[Layout]) -> Column:

@@ -215,13 +215,23 @@ def clean_incidents_sql(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def export_text(c: str) -> Column:
+    """A text value stripped of white space, NULL when it is a null token."""
+    return null_if_token(strip_whitespace(c), EXPORT_NULL_TOKENS)
+
+
 def clean_text_export(raw: DataFrame) -> DataFrame:
-    """Strip every text value, turn null tokens into NULL, keep the first row per cleaned id."""
-    cleaned = raw.select(
-        ARRIVAL,
-        *(null_if_token(strip_whitespace(c), EXPORT_NULL_TOKENS).alias(c) for c in TICKET_TEXT_COLUMNS),
+    """Strip every text value, turn null tokens into NULL, keep the first row per cleaned id.
+
+    Only the id is cleaned before the deduplication shuffle; the other values
+    are cleaned after it, on the kept rows only, since which row is kept
+    depends on nothing but the cleaned id and the arrival order.
+    """
+    keyed = raw.withColumn("incident_id", export_text("incident_id"))
+    kept = keep_first(keyed, "incident_id")
+    return kept.select(
+        ARRIVAL, *((F.col(c) if c == "incident_id" else export_text(c)).alias(c) for c in TICKET_TEXT_COLUMNS)
     )
-    return keep_first(cleaned, "incident_id").select(*RAW_COLUMNS)
 
 
 def export_time_columns() -> dict[str, Column]:

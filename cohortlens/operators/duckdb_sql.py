@@ -106,7 +106,7 @@ def mean_tenths(x: str) -> str:
 
 
 def _layout(c: str, lay: Layout) -> str:
-    rx = _q(lay.pattern.replace(r"\z", "$"))
+    rx = _q(lay.capture_pattern.replace(r"\z", "$"))
 
     def part(f: str) -> str:
         if f not in lay.fields:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import ascii_lower, is_blank, strip_whitespace, trim_spaces
-from cohortlens.functions.times import D2, D4
 from cohortlens.functions.vocab import SQL_RESOLVED_NULL_TOKENS, TICKET_TEXT_COLUMNS
 
 BLANK_AUDIT_COLUMNS: tuple[str, ...] = (
@@ -65,6 +64,8 @@ def profile_missing_resolution(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count_if(finished & missing).alias("resolved_missing_date"))
 
 
+D2, D4 = "[0-9]{2}", "[0-9]{4}"
+
 # Text shapes of time values; ``d`` in a name's comment stands for one digit.
 TIME_SHAPES: tuple[tuple[str, str], ...] = (
     ("iso_seconds", rf"^{D4}-{D2}-{D2} {D2}:{D2}:{D2}\z"),  # dddd-dd-dd dd:dd:dd

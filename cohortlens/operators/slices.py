@@ -9,11 +9,21 @@ from cohortlens.functions.vocab import FIRST_AGE, LAST_AGE
 from cohortlens.operators.directory import current_departments
 from cohortlens.operators.retention import retention_cells
 
-SLICE_COLUMNS = ("cohort_month", "month_number", "cohort_size", "active_users", "retention_pct")
+# Distinct users are estimated with DataSketches HLL sketches (log2 of the
+# register count).  Small groups are counted exactly (the sketch keeps a list
+# of hashed values until it grows), and at 2^14 registers the relative standard
+# error of large counts is about 0.8 %, so a 5 % bound sits six deviations out.
+# Sketches merge, so per-partition sketches combine on the map side.
+SKETCH_LG_K = 14
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.  At 1 % the
-# 5 % error bound sits five standard deviations out.
-APPROX_RSD = 0.01
+
+def approx_distinct(c: str, lg_k: int = SKETCH_LG_K):
+    """Approximate distinct count of the non-NULL values of ``c``, as a double.
+
+    The sketch skips empty strings, but empty text is a real value here, so
+    every value gets the same one-character prefix before it is hashed.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(c)), lg_k)).cast("double")
 
 
 def _sliced(cells: DataFrame, key: str) -> DataFrame:
@@ -48,23 +58,19 @@ def retention_by_department(clean: DataFrame, directory: DataFrame) -> DataFrame
     return _sliced(retention_cells(with_dept, keys=["department"]), "department")
 
 
-def approx_cohort_sizes(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct users per cohort (HyperLogLog++ sketches, merged map-side)."""
-    return clean.groupBy("cohort_month").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_cohort_size")
-    )
+def approx_cohort_sizes(clean: DataFrame) -> DataFrame:
+    """Approximate distinct users per cohort."""
+    return clean.groupBy("cohort_month").agg(approx_distinct("user_id").alias("approx_cohort_size"))
 
 
-def approx_retention_long(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_retention_long(clean: DataFrame) -> DataFrame:
     """Retention cells from approximate distinct counts; the set of cells is exact."""
     tickets = clean.where(F.col("cohort_month").isNotNull())
-    sizes = tickets.groupBy("cohort_month").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_cohort_size")
-    )
+    sizes = tickets.groupBy("cohort_month").agg(approx_distinct("user_id").alias("approx_cohort_size"))
     active = (
         tickets.where(F.col("months_since_onboard").between(FIRST_AGE, LAST_AGE))
         .groupBy("cohort_month", F.col("months_since_onboard").alias("month_number"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users"))
+        .agg(approx_distinct("user_id").alias("approx_active_users"))
     )
     cells = active.join(sizes, on="cohort_month", how="inner")
     pct = F.when(
@@ -75,13 +81,13 @@ def approx_retention_long(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFram
     )
 
 
-def approx_monthly_active_users(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_monthly_active_users(clean: DataFrame) -> DataFrame:
     """Exact monthly ticket counts with approximate distinct active users."""
     return (
         clean.where(F.col("incident_month").isNotNull())
         .groupBy("incident_month")
         .agg(
             F.count(F.lit(1)).alias("total_incidents"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_active_users"),
+            approx_distinct("user_id").alias("approx_active_users"),
         )
     )

@@ -111,17 +111,26 @@ EXPORT_LAYOUTS: tuple[Layout, ...] = (
 )
 
 
-def _fields(c: Column, layout: Layout) -> dict[str, Column]:
+def digit_runs(c: str | Column) -> Column:
+    """The runs of digits in a time text, in order (input for flexible layouts)."""
+    return F.split(col(c), "[^0-9]+")
+
+
+def _fields(c: Column, layout: Layout, runs: Column | None) -> dict[str, Column]:
     if layout.fixed:
         return {f: F.substring(c, p, n).try_cast("int") for f, (p, n) in layout.positions.items()}
-    parts = F.split(c, "[^0-9]+")
+    parts = digit_runs(c) if runs is None else runs
     return {f: F.element_at(parts, i + 1).try_cast("int") for i, f in enumerate(layout.fields)}
 
 
-def parse_layout(c: str | Column, layout: Layout) -> Column:
-    """Timestamp for text that matches ``layout`` exactly and is a real date and time."""
+def parse_layout(c: str | Column, layout: Layout, runs: str | Column | None = None) -> Column:
+    """Timestamp for text that matches ``layout`` exactly and is a real date and time.
+
+    ``runs`` may name a column holding ``digit_runs`` of the text, computed in an
+    earlier projection so the split is done once for all flexible layouts.
+    """
     c = col(c)
-    got = _fields(c, layout)
+    got = _fields(c, layout, None if runs is None else col(runs))
     zero = F.lit(0)
     y, mo, d = got["y"], got["M"], got["d"]
     h, mi, s = got.get("H", zero), got.get("m", zero), got.get("s", zero)
@@ -131,9 +140,9 @@ def parse_layout(c: str | Column, layout: Layout) -> Column:
     return F.when(c.rlike(layout.pattern), F.when(valid_time, built))
 
 
-def parse_first(c: str | Column, layouts: Sequence[Layout]) -> Column:
+def parse_first(c: str | Column, layouts: Sequence[Layout], runs: str | Column | None = None) -> Column:
     """The first layout that reads the text as a valid time wins; none gives NULL."""
-    return F.coalesce(*(parse_layout(c, lay) for lay in layouts))
+    return F.coalesce(*(parse_layout(c, lay, runs) for lay in layouts))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

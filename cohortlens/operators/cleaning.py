@@ -34,6 +34,7 @@ from cohortlens.functions.times import (
     EXPORT_LAYOUTS,
     SQL_OPENED_LAYOUTS,
     SQL_RESOLVED_LAYOUTS,
+    digit_runs,
     parse_first,
     seconds_between,
 )
@@ -153,19 +154,31 @@ def _sql_resolved_present() -> Column:
     return ~trim_spaces(F.coalesce(F.col("resolved_at"), F.lit(""))).isin(list(SQL_RESOLVED_NULL_TOKENS))
 
 
-def sql_time_columns(reported_hours: Column) -> dict[str, Column]:
-    """Typed times, calendar parts and elapsed hours; ``reported_hours`` is the fallback."""
-    opened = parse_first("opened_at", SQL_OPENED_LAYOUTS)
+def sql_parsed_time_columns() -> dict[str, Column]:
+    """Typed open and resolve times and whether a resolve time was given (SQL preset)."""
     present = _sql_resolved_present()
-    resolved = F.when(present, parse_first("resolved_at", SQL_RESOLVED_LAYOUTS))
-    elapsed = round_ratio(seconds_between(opened, resolved), F.lit(3600), digits=2, mode="half_up")
     return {
-        "opened_at": opened,
-        "resolved_at": resolved,
+        "opened_at": parse_first("opened_at", SQL_OPENED_LAYOUTS),
+        "resolved_at": F.when(present, parse_first("resolved_at", SQL_RESOLVED_LAYOUTS)),
+        "_resolved_given": present,
+    }
+
+
+def sql_derived_time_columns() -> dict[str, Column]:
+    """Calendar parts and elapsed hours from typed times (columns of the previous step).
+
+    Elapsed hours fall back to the reported hours when either time is missing;
+    a given but unreadable resolve time gives NULL.
+    """
+    opened = F.col("opened_at")
+    elapsed = round_ratio(seconds_between(opened, "resolved_at"), F.lit(3600), digits=2, mode="half_up")
+    return {
         "incident_month": F.date_format(opened, "yyyy-MM"),
         "incident_year": F.date_format(opened, "yyyy"),
         "incident_month_num": F.date_format(opened, "MM"),
-        "calc_resolution_hrs": F.when(opened.isNotNull() & present, elapsed).otherwise(reported_hours),
+        "calc_resolution_hrs": F.when(opened.isNotNull() & F.col("_resolved_given"), elapsed).otherwise(
+            F.col("resolution_hrs")
+        ),
     }
 
 
@@ -184,30 +197,58 @@ def clean_numbers_sql(kept: DataFrame) -> DataFrame:
     return kept.select("incident_id", *(c.alias(n) for n, c in sql_number_columns().items()))
 
 
+def _typed_sql(kept: DataFrame, passthrough: tuple[str, ...]) -> DataFrame:
+    """First step: every column typed; heavy parsing happens here, once per row."""
+    cols = {c: F.col(c) for c in passthrough}
+    cols.update(sql_number_columns())
+    cols.update(sql_label_columns())
+    cols.update(sql_parsed_time_columns())
+    return kept.select(*(c.alias(n) for n, c in cols.items()))
+
+
 def clean_times_sql(kept: DataFrame) -> DataFrame:
     """Open and resolve times, calendar parts and elapsed hours with fallback."""
-    reported = sql_number_columns()["resolution_hrs"]
-    return kept.select("incident_id", *(c.alias(n) for n, c in sql_time_columns(reported).items()))
+    typed = kept.select(
+        "incident_id",
+        sql_number_columns()["resolution_hrs"].alias("resolution_hrs"),
+        *(c.alias(n) for n, c in sql_parsed_time_columns().items()),
+    )
+    derived = sql_derived_time_columns()
+    return typed.select(
+        "incident_id", "opened_at", "resolved_at", *(derived[n].alias(n) for n in derived)
+    )
+
+
+def clean_rows_sql(rows: DataFrame) -> DataFrame:
+    """SQL-preset cleaning of each row on its own, keeping ``ingest_seq``.
+
+    Two projections: the first types every column (parsing each time once),
+    the second derives calendar parts and elapsed hours from the typed times.
+    Keeping them apart stops the parsing expressions from being copied into
+    every expression that uses a time.
+    """
+    typed = _typed_sql(rows, (ARRIVAL, "incident_id", "number", "user_id", "cohort_month"))
+    derived = sql_derived_time_columns()
+    cols = {c: F.col(c) for c in SQL_CLEAN_COLUMNS if c not in derived}
+    cols.update(derived)
+    return typed.select(ARRIVAL, *(cols[n].alias(n) for n in SQL_CLEAN_COLUMNS))
 
 
 def clean_kept_sql(kept: DataFrame) -> DataFrame:
     """SQL-preset cleaning of rows that are already one per ticket id."""
-    numbers = sql_number_columns()
-    columns = {
-        "incident_id": F.col("incident_id"),
-        "number": F.col("number"),
-        "user_id": F.col("user_id"),
-        "cohort_month": F.col("cohort_month"),
-        **numbers,
-        **sql_label_columns(),
-        **sql_time_columns(numbers["resolution_hrs"]),
-    }
-    return kept.select(*(columns[n].alias(n) for n in SQL_CLEAN_COLUMNS))
+    return clean_rows_sql(kept).select(*SQL_CLEAN_COLUMNS)
 
 
 def clean_incidents_sql(raw: DataFrame) -> DataFrame:
-    """Raw ticket export -> one typed, normalised row per ticket id (SQL preset)."""
-    return clean_kept_sql(dedup_keep_first(raw))
+    """Raw ticket export -> one typed, normalised row per ticket id (SQL preset).
+
+    Rows are cleaned before the deduplication window.  The window then stops
+    later filters (on month, state or hours) from being pushed down into the
+    cleaning expressions, so each value is parsed once, on the map side, and
+    the shuffle carries compact typed values instead of raw text.
+    """
+    cleaned = clean_rows_sql(drop_blank_ids(raw))
+    return keep_first(cleaned, "incident_id").select(*SQL_CLEAN_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -220,6 +261,16 @@ def export_text(c: str) -> Column:
     return null_if_token(strip_whitespace(c), EXPORT_NULL_TOKENS)
 
 
+def strip_export_text(raw: DataFrame) -> DataFrame:
+    """Every text value stripped and null tokens made NULL, in two projections.
+
+    The stripped value is both tested and returned; computing it in its own
+    projection means it is stripped once, not twice.
+    """
+    stripped = raw.select(ARRIVAL, *(strip_whitespace(c).alias(c) for c in TICKET_TEXT_COLUMNS))
+    return stripped.select(ARRIVAL, *(null_if_token(c, EXPORT_NULL_TOKENS).alias(c) for c in TICKET_TEXT_COLUMNS))
+
+
 def clean_text_export(raw: DataFrame) -> DataFrame:
     """Strip every text value, turn null tokens into NULL, keep the first row per cleaned id.
 
@@ -234,30 +285,39 @@ def clean_text_export(raw: DataFrame) -> DataFrame:
     )
 
 
-def export_time_columns() -> dict[str, Column]:
-    opened = parse_first("opened_at", EXPORT_LAYOUTS)
-    resolved = parse_first("resolved_at", EXPORT_LAYOUTS)
-    elapsed = round_ratio(seconds_between(opened, resolved), F.lit(3600), digits=2, mode="half_even")
+def with_digit_runs(text: DataFrame) -> DataFrame:
+    """Add the digit runs of both time texts, split once per row for all layouts."""
+    return text.withColumns({"_opened_runs": digit_runs("opened_at"), "_resolved_runs": digit_runs("resolved_at")})
+
+
+def export_parsed_columns() -> dict[str, Column]:
+    """Typed times and onboarding age of the export preset (needs ``with_digit_runs``)."""
     return {
-        "opened_at": opened,
-        "resolved_at": resolved,
-        "incident_month": F.date_format(opened, "yyyy-MM"),
+        "opened_at": parse_first("opened_at", EXPORT_LAYOUTS, "_opened_runs"),
+        "resolved_at": parse_first("resolved_at", EXPORT_LAYOUTS, "_resolved_runs"),
         "months_since_onboard": whole_number_truncated("months_since_onboard"),
-        "resolution_hrs_calc": elapsed,
     }
 
 
+def export_derived_columns() -> dict[str, Column]:
+    """Month and strict elapsed hours from typed times (columns of the previous step)."""
+    opened, resolved = F.col("opened_at"), F.col("resolved_at")
+    elapsed = round_ratio(seconds_between(opened, resolved), F.lit(3600), digits=2, mode="half_even")
+    return {"incident_month": F.date_format(opened, "yyyy-MM"), "resolution_hrs_calc": elapsed}
+
+
 def parse_times_export(text: DataFrame) -> DataFrame:
     """Times, onboarding age, month and strict elapsed hours of the export preset."""
-    cols = export_time_columns()
-    return text.select(
-        "incident_id",
-        *(cols[n].alias(n) for n in ("opened_at", "resolved_at", "incident_month", "months_since_onboard", "resolution_hrs_calc")),
+    typed = with_digit_runs(text).select("incident_id", *(c.alias(n) for n, c in export_parsed_columns().items()))
+    derived = export_derived_columns()
+    return typed.select(
+        "incident_id", "opened_at", "resolved_at", derived["incident_month"].alias("incident_month"),
+        "months_since_onboard", derived["resolution_hrs_calc"].alias("resolution_hrs_calc"),
     )
 
 
 def clean_export_text_rows(text: DataFrame) -> DataFrame:
-    """Export-preset typing and labels over rows already stripped and deduplicated."""
+    """Export-preset typing and labels over rows whose text is already stripped."""
     columns: dict[str, Column] = {c: F.col(c) for c in RAW_COLUMNS}
     columns.update(
         {
@@ -266,10 +326,15 @@ def clean_export_text_rows(text: DataFrame) -> DataFrame:
             "sla_breached": sla_flag("sla_breached"),
         }
     )
-    columns.update(export_time_columns())
-    return text.select(*(columns[n].alias(n) for n in EXPORT_CLEAN_COLUMNS))
+    columns.update(export_parsed_columns())
+    typed = with_digit_runs(text).select(*(columns[n].alias(n) for n in RAW_COLUMNS))
+    derived = export_derived_columns()
+    return typed.select(*RAW_COLUMNS, *(derived[n].alias(n) for n in derived))
 
 
 def clean_incidents_export(raw: DataFrame) -> DataFrame:
-    """Raw ticket export -> one cleaned row per ticket id with parsed times (export preset)."""
-    return clean_export_text_rows(clean_text_export(raw))
+    """Raw ticket export -> one cleaned row per ticket id with parsed times (export preset).
+
+    As in the SQL preset, rows are cleaned before the deduplication window.
+    """
+    return keep_first(clean_export_text_rows(strip_export_text(raw)), "incident_id").select(*EXPORT_CLEAN_COLUMNS)

@@ -54,9 +54,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame, min_splits: int | None = None) -> DataFrame:
+    """Give an input that scans as fewer splits than the cluster has cores more tasks.
+
+    A table stored as one large row group scans as a single task, and all the
+    per-row cleaning before the first shuffle would then run on one core.  Only
+    then is the input spread round-robin over ``min_splits`` partitions (the
+    default parallelism).  An input of many files, as at cluster scale, is left
+    as it is and gains no extra shuffle.
+    """
+    want = min_splits or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read one of the ticket tables from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_small_input(df) if spread else df
 
 
 def read_incident_raw(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlens.functions.cache import per_context
 from cohortlens.functions.text import col
 
 _FIELD_LETTERS = {"y": "y", "M": "M", "d": "d", "H": "H", "m": "m", "s": "s"}
@@ -142,6 +143,13 @@ def parse_layout(c: str | Column, layout: Layout, runs: str | Column | None = No
 
 def parse_first(c: str | Column, layouts: Sequence[Layout], runs: str | Column | None = None) -> Column:
     """The first layout that reads the text as a valid time wins; none gives NULL."""
+    if isinstance(c, str) and (runs is None or isinstance(runs, str)):
+        return _parse_first_named(c, tuple(layouts), runs)
+    return F.coalesce(*(parse_layout(c, lay, runs) for lay in layouts))
+
+
+@per_context
+def _parse_first_named(c: str, layouts: tuple[Layout, ...], runs: str | None) -> Column:
     return F.coalesce(*(parse_layout(c, lay, runs) for lay in layouts))
 
 

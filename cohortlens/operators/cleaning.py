@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.cache import per_context
 from cohortlens.functions.numbers import leading_int, leading_real, round_ratio, whole_number_truncated
 from cohortlens.functions.text import (
     ascii_lower,
@@ -113,24 +114,28 @@ def dedup_keep_first(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+@per_context
 def priority_label(c: str | Column = "priority") -> Column:
     """Trimmed, upper-cased text mapped to a priority label, else ``Unknown``."""
     key = ascii_upper(trim_spaces(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))))
     return lookup(key, PRIORITY_ALIASES, UNKNOWN_LABEL)
 
 
+@per_context
 def state_label(c: str | Column = "state") -> Column:
     """Trimmed, lower-cased text mapped to a state label, else ``Unknown``."""
     key = ascii_lower(trim_spaces(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))))
     return lookup(key, STATE_ALIASES, UNKNOWN_LABEL)
 
 
+@per_context
 def sla_flag(c: str | Column = "sla_breached") -> Column:
     """``Yes`` or ``No`` from any case and padding; anything else is NULL."""
     key = ascii_upper(trim_spaces(F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))))
     return lookup(key, SLA_FLAG_ALIASES)
 
 
+@per_context
 def sql_label_columns() -> dict[str, Column]:
     return {
         "priority": priority_label("priority"),
@@ -142,6 +147,7 @@ def sql_label_columns() -> dict[str, Column]:
     }
 
 
+@per_context
 def sql_number_columns() -> dict[str, Column]:
     return {
         "months_since_onboard": leading_int("months_since_onboard", default=0),
@@ -154,6 +160,7 @@ def _sql_resolved_present() -> Column:
     return ~trim_spaces(F.coalesce(F.col("resolved_at"), F.lit(""))).isin(list(SQL_RESOLVED_NULL_TOKENS))
 
 
+@per_context
 def sql_parsed_time_columns() -> dict[str, Column]:
     """Typed open and resolve times and whether a resolve time was given (SQL preset)."""
     present = _sql_resolved_present()
@@ -164,6 +171,7 @@ def sql_parsed_time_columns() -> dict[str, Column]:
     }
 
 
+@per_context
 def sql_derived_time_columns() -> dict[str, Column]:
     """Calendar parts and elapsed hours from typed times (columns of the previous step).
 
@@ -256,6 +264,7 @@ def clean_incidents_sql(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+@per_context
 def export_text(c: str) -> Column:
     """A text value stripped of white space, NULL when it is a null token."""
     return null_if_token(strip_whitespace(c), EXPORT_NULL_TOKENS)
@@ -267,8 +276,18 @@ def strip_export_text(raw: DataFrame) -> DataFrame:
     The stripped value is both tested and returned; computing it in its own
     projection means it is stripped once, not twice.
     """
-    stripped = raw.select(ARRIVAL, *(strip_whitespace(c).alias(c) for c in TICKET_TEXT_COLUMNS))
-    return stripped.select(ARRIVAL, *(null_if_token(c, EXPORT_NULL_TOKENS).alias(c) for c in TICKET_TEXT_COLUMNS))
+    stripped = raw.select(ARRIVAL, *_stripped_columns())
+    return stripped.select(ARRIVAL, *_token_free_columns())
+
+
+@per_context
+def _stripped_columns() -> list[Column]:
+    return [strip_whitespace(c).alias(c) for c in TICKET_TEXT_COLUMNS]
+
+
+@per_context
+def _token_free_columns() -> list[Column]:
+    return [null_if_token(c, EXPORT_NULL_TOKENS).alias(c) for c in TICKET_TEXT_COLUMNS]
 
 
 def clean_text_export(raw: DataFrame) -> DataFrame:
@@ -290,6 +309,7 @@ def with_digit_runs(text: DataFrame) -> DataFrame:
     return text.withColumns({"_opened_runs": digit_runs("opened_at"), "_resolved_runs": digit_runs("resolved_at")})
 
 
+@per_context
 def export_parsed_columns() -> dict[str, Column]:
     """Typed times and onboarding age of the export preset (needs ``with_digit_runs``)."""
     return {
@@ -299,6 +319,7 @@ def export_parsed_columns() -> dict[str, Column]:
     }
 
 
+@per_context
 def export_derived_columns() -> dict[str, Column]:
     """Month and strict elapsed hours from typed times (columns of the previous step)."""
     opened, resolved = F.col("opened_at"), F.col("resolved_at")

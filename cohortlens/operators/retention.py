@@ -40,26 +40,48 @@ def retention_cells(
     """Retention cells per (keys, cohort, age) for ages in [first_age, last_age].
 
     Only non-NULL cohorts are kept.  ``cohort_size`` counts the distinct users of
-    (keys, cohort) over all ages; ``active_users`` those at the cell's age.  Cells
-    with no ticket have no row.  ``retention_pct`` is rounded to one decimal with
-    ``mode`` on the exact ratio, NULL when the cohort has no user.
+    (keys, cohort) over all ages; ``active_users`` those at the cell's age.  A
+    cell exists when some ticket of the cohort has that age (its count may be 0
+    when all such tickets lack a user).  ``retention_pct`` is rounded to one
+    decimal with ``mode`` on the exact ratio, NULL when the cohort has no user.
+
+    Plan: one aggregate per (keys, cohort, user) keeps a bitmask of the ages the
+    user was active at (combined on the map side, so a caller with a huge
+    number of tickets is one row per cohort), then one aggregate per (keys,
+    cohort) counts users and tests each age's bit.  No join, and the tickets
+    are shuffled once.
     """
     group = [*keys, cohort]
-    triples = tickets.where(F.col(cohort).isNotNull()).select(*group, age, user).distinct()
-    sizes = triples.groupBy(*group).agg(F.count_distinct(user).alias("cohort_size"))
-    active = (
-        triples.where(F.col(age).between(first_age, last_age))
-        .groupBy(*group, age)
-        .agg(F.count(user).alias("active_users"))
+    ages = list(range(first_age, last_age + 1))
+    a = F.col(age)
+    bit = F.when(a.between(first_age, last_age), F.call_function("shiftleft", F.lit(1), a - first_age)).otherwise(F.lit(0))
+    per_user = tickets.where(F.col(cohort).isNotNull()).groupBy(*group, user).agg(F.bit_or(bit).alias("_ages"))
+    has_user = F.col(user).isNotNull()
+
+    def active_at(i: int):
+        return F.count_if(has_user & ((F.col("_ages").bitwiseAND(F.lit(1 << (i - first_age)))) != 0))
+
+    per_cohort = per_user.groupBy(*group).agg(
+        F.count(user).alias("cohort_size"),
+        F.bit_or("_ages").alias("_present"),
+        *(active_at(i).alias(f"_a{i}") for i in ages),
     )
-    # Slice keys may be NULL (one group of their own), so they join null-safely.
-    a, s = active.alias("a"), sizes.alias("s")
-    cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"s.{k}")) for k in group]
-    cells = a.join(s, on=cond, how="inner").select(
-        *(F.col(f"a.{k}").alias(k) for k in group), F.col(f"a.{age}").alias(age), "active_users", "cohort_size"
+    cells = F.array(
+        *(
+            F.when(
+                (F.col("_present").bitwiseAND(F.lit(1 << (i - first_age)))) != 0,
+                F.struct(F.lit(i).alias(age), F.col(f"_a{i}").alias("active_users")),
+            )
+            for i in ages
+        )
     )
-    return cells.withColumn(
-        "retention_pct", round_ratio("active_users", "cohort_size", digits=1, factor=100, mode=mode)
+    long = per_cohort.select(*group, "cohort_size", F.inline(F.array_compact(cells)))
+    return long.select(
+        *group,
+        age,
+        "active_users",
+        "cohort_size",
+        round_ratio("active_users", "cohort_size", digits=1, factor=100, mode=mode).alias("retention_pct"),
     )
 
 

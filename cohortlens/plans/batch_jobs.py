@@ -271,18 +271,19 @@ def cohort_export_run(spark: SparkSession, raw_text: DataFrame, out_folder: str)
     }
     for name, df in results.items():
         write_csv(df.select(*EXPORT_SCHEMAS[name].fieldNames()), dataset_path(out_folder, name), single_file=name != "cohort_clean")
+    written = {n: read_typed_csv(spark, dataset_path(out_folder, n), EXPORT_SCHEMAS[n]) for n in EXPORT_DATASETS}
 
+    # Reports read the small written results instead of recomputing them.
+    w_wide, w_trend, w_quality = written["cohort_matrix_wide"], written["monthly_trend"], written["resolution_quality"]
     reports = {
         "summary_headline": measures.summary_headline(clean),
-        "retention_drop_points": retention.retention_drop_points(wide),
-        "recent_months": trends.recent_months(trend),
-        "top_breach_cohorts": quality.top_breach_cohorts(quality_table),
-        "run_counts": run_counts(raw, clean, long, wide),
+        "retention_drop_points": retention.retention_drop_points(w_wide),
+        "recent_months": trends.recent_months(w_trend),
+        "top_breach_cohorts": quality.top_breach_cohorts(w_quality),
+        "run_counts": run_counts(raw, clean, long, w_wide),
     }
     for name, df in reports.items():
         write_csv(df, os.path.join(out_folder, "report", name), single_file=True)
-
-    written = {n: read_typed_csv(spark, dataset_path(out_folder, n), EXPORT_SCHEMAS[n]) for n in EXPORT_DATASETS}
     return _counts(written, "dataset")
 
 

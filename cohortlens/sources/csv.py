@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.sources.tables import spread_small_input
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _READ_TEXT = {
@@ -54,14 +56,15 @@ def read_text_csv(spark: SparkSession, path: str, with_position: bool = False) -
     """
     df = spark.read.options(**_READ_TEXT).csv(path)
     names = df.columns
-    out = df.select(*(F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names))
+    text = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names]
     if with_position:
-        out = df.select(
-            *(F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in names),
+        positioned = df.select(
+            *text,
             F.col("_metadata.file_path").alias("_source_file"),
             F.monotonically_increasing_id().alias("_source_position"),
         )
-    return out
+        return spread_small_input(positioned)
+    return spread_small_input(df.select(*text))
 
 
 def typed_raw_from_text(text: DataFrame) -> DataFrame:

@@ -28,14 +28,14 @@ def pending_batches(delta: DataFrame, applied: set[str]) -> list[str]:
 
 
 def _apply_batches(
-    spark: SparkSession,
     table: VersionedTable,
     seed: Callable[[], DataFrame],
     delta: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame],
     batches_per_commit: int,
     stop_after: int | None,
 ) -> DataFrame:
+    """Seed the table once, then append each pending file's reduced rows as one commit."""
     if table.latest() is None:
         table.commit(seed(), 0, [])
     todo = pending_batches(delta, table.applied_batches())
@@ -44,7 +44,8 @@ def _apply_batches(
     for i in range(0, len(todo), batches_per_commit):
         group = todo[i : i + batches_per_commit]
         rows = delta.where(F.col("export_batch").isin(group))
-        table.advance(lambda current, rows=rows: merge(current, rows), group)
+        # No reduction before appending: reading merges the parts anyway.
+        table.append(prepare(rows), group)
     return table.read()
 
 
@@ -58,18 +59,19 @@ def incremental_clean_merge_job(
 ) -> DataFrame:
     """Keep-first ticket table: the full export, then each change file once.
 
-    ``stop_after`` limits how many files this run applies (a planned stop, used
-    to show that a later run resumes exactly where this one ended).
+    Each file's rows are committed as one part; reading keeps the earliest
+    arrival per non-blank id over the base and all parts.  ``stop_after`` limits how many files this run
+    applies (a planned stop, used to show that a later run resumes exactly).
     """
-    table = VersionedTable(spark, root)
-
-    def merge(current: DataFrame, rows: DataFrame) -> DataFrame:
-        return changes.merge_keep_first(current, changes.tag_source(rows, "delta"))
-
-    def seed() -> DataFrame:
-        return changes.tag_source(cleaning.dedup_keep_first(raw), "raw")
-
-    return _apply_batches(spark, table, seed, delta, merge, batches_per_commit, stop_after)
+    table = VersionedTable(spark, root, merge=changes.merge_keep_first)
+    return _apply_batches(
+        table,
+        lambda: changes.tag_source(cleaning.dedup_keep_first(raw), "raw"),
+        delta,
+        lambda rows: changes.tag_source(rows, "delta"),
+        batches_per_commit,
+        stop_after,
+    )
 
 
 def ticket_current_state_job(
@@ -80,13 +82,17 @@ def ticket_current_state_job(
     batches_per_commit: int = 1,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Current-state ticket table: newest exported record per ticket, upserted per file."""
-    table = VersionedTable(spark, root)
+    """Current-state ticket table: newest exported record per ticket, upserted per file.
 
-    def merge(current: DataFrame, rows: DataFrame) -> DataFrame:
-        return changes.merge_newest(current, changes.delta_as_current_state(rows))
-
-    def seed() -> DataFrame:
-        return changes.merge_newest(changes.raw_as_current_state(raw))
-
-    return _apply_batches(spark, table, seed, delta, merge, batches_per_commit, stop_after)
+    A file's rows older than the stored record lose to it when the parts are
+    merged, so a late row never overwrites a newer one.
+    """
+    table = VersionedTable(spark, root, merge=changes.merge_newest)
+    return _apply_batches(
+        table,
+        lambda: changes.merge_newest(changes.raw_as_current_state(raw)),
+        delta,
+        changes.delta_as_current_state,
+        batches_per_commit,
+        stop_after,
+    )

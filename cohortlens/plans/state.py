@@ -1,71 +1,97 @@
-"""A restart-safe table made of committed versions.
-
-Each step writes a complete new version into its own folder and only then
-writes a small commit record naming the version and the change batches it
-applied.  Readers and restarts use the newest committed version, so a step
-that stops half-way leaves no trace: its folder is overwritten when the step
-is retried.  Files are handled through Hadoop's FileSystem API, so the same
-code runs against local disk, HDFS or an object store.
+"""A restart-safe table made of a base and appended parts, with commit records.
+
+A version is a base folder plus a list of part folders.  Applying a change
+batch writes only that batch's rows as a new part and then a small commit
+record naming the base, the parts and the batches applied so far; reading a
+version merges its base and parts with the table's merge rule.  Because the
+merge rules used here (keep the first arrival, keep the newest export) are
+idempotent and do not depend on order, merge-on-read gives the same table as
+rewriting it on every batch, while a commit costs only the batch's size.
+Every ``compact_every`` parts the merged table is written as a new base.
+
+A step that stops half-way leaves at most an uncommitted folder, which the
+retry overwrites.  Readers and restarts use the newest commit record.  Files
+are handled through Hadoop's FileSystem API, so the same code runs against
+local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
 @dataclass(frozen=True)
 class Commit:
     version: int
     batches: tuple[str, ...]
+    base: str
+    parts: tuple[str, ...] = field(default=())
 
 
 class VersionedTable:
-    """Versions of one table under ``root``: ``v00000000`` … plus ``_commits``."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """Versions of one table under ``root``.
+
+    ``merge`` turns the union of a base and its parts into the table; it must
+    be idempotent and insensitive to order and grouping.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        compact_every: int = 16,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
+        self._commits: list[Commit] | None = None
+
+    # ---- file system ------------------------------------------------------
+
+    def _jpath(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+    def _fs(self):
+        return self._jpath(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _read_text(self, jpath) -> str:
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs().open(jpath)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _write_text(self, path: str, text: str) -> None:
+        stream = self._fs().create(self._jpath(path), True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    # ---- commit records ---------------------------------------------------
 
     def commits(self) -> list[Commit]:
-        fs, _ = _fs(self.spark, self.root)
-        folder = _path(self.spark, f"{self.root}/{COMMITS}")
-        if not fs.exists(folder):
-            return []
-        out = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if not name.endswith(".json"):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-                )
-                text = reader.readLine()
-            finally:
-                stream.close()
-            record = json.loads(text)
-            out.append(Commit(int(record["version"]), tuple(record["batches"])))
-        return sorted(out, key=lambda c: c.version)
+        """All commit records, oldest first (read from storage once, then kept up to date)."""
+        if self._commits is None:
+            fs, folder = self._fs(), self._jpath(f"{self.root}/{COMMITS}")
+            found = []
+            if fs.exists(folder):
+                for status in fs.listStatus(folder):
+                    if status.getPath().getName().endswith(".json"):
+                        r = json.loads(self._read_text(status.getPath()))
+                        found.append(Commit(int(r["version"]), tuple(r["batches"]), r["base"], tuple(r.get("parts", ()))))
+            self._commits = sorted(found, key=lambda c: c.version)
+        return list(self._commits)
 
     def latest(self) -> Commit | None:
         commits = self.commits()
@@ -74,31 +100,53 @@ class VersionedTable:
     def applied_batches(self) -> set[str]:
         return {b for c in self.commits() for b in c.batches}
 
+    def _record(self, commit: Commit) -> Commit:
+        record = {"version": commit.version, "batches": list(commit.batches), "base": commit.base, "parts": list(commit.parts)}
+        self._write_text(f"{self.root}/{COMMITS}/{commit.version:08d}.json", json.dumps(record))
+        self.commits()
+        self._commits = [c for c in self._commits if c.version != commit.version] + [commit]
+        self._commits.sort(key=lambda c: c.version)
+        return commit
+
+    # ---- reading and writing ----------------------------------------------
+
     def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            last = self.latest()
-            if last is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            version = last.version
-        return self.spark.read.parquet(self.version_path(version))
-
-    def commit(self, df: DataFrame, version: int, batches: Iterable[str]) -> None:
-        """Write ``df`` as ``version`` and record it; a retry of the same version overwrites it."""
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        fs, _ = _fs(self.spark, self.root)
-        target = _path(self.spark, f"{self.root}/{COMMITS}/{version:08d}.json")
-        record = json.dumps({"version": version, "batches": list(batches)})
-        stream = fs.create(target, True)
-        try:
-            stream.write(bytearray(record.encode("utf-8")))
-        finally:
-            stream.close()
+        """The table at ``version`` (default: newest), its parts merged into its base."""
+        commits = {c.version: c for c in self.commits()}
+        if not commits:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        c = commits[max(commits) if version is None else version]
+        df = self.spark.read.parquet(f"{self.root}/{c.base}")
+        if not c.parts:
+            return df
+        for p in c.parts:
+            df = df.unionByName(self.spark.read.parquet(f"{self.root}/{p}"))
+        return self.merge(df) if self.merge else df
+
+    def commit(self, df: DataFrame, version: int, batches: Iterable[str]) -> Commit:
+        """Write ``df`` as the whole table (a new base) and record it."""
+        name = f"v{version:08d}"
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        applied = tuple(self.latest().batches) if self.latest() else ()
+        return self._record(Commit(version, applied + tuple(b for b in batches if b not in applied), name))
+
+    def append(self, rows: DataFrame, batches: Iterable[str]) -> Commit:
+        """Add one batch's rows as a part of the next version; compact when parts pile up."""
+        last = self.latest()
+        if last is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        version = last.version + 1
+        name = f"p{version:08d}"
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        commit = self._record(Commit(version, last.batches + tuple(batches), last.base, last.parts + (name,)))
+        if len(commit.parts) >= self.compact_every:
+            merged = self.read(version)
+            return self.commit(merged, version + 1, ())
+        return commit
 
     def advance(self, step: Callable[[DataFrame], DataFrame], batches: Iterable[str]) -> Commit:
-        """Apply ``step`` to the newest version and commit the result as the next one."""
+        """Apply ``step`` to the newest table and commit the result as a new base."""
         last = self.latest()
         if last is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        nxt = last.version + 1
-        self.commit(step(self.read(last.version)), nxt, batches)
-        return Commit(nxt, tuple(batches))
+        return self.commit(step(self.read(last.version)), last.version + 1, batches)

@@ -59,7 +59,7 @@ def stream_current_state(
     The table is seeded from the full export; each micro-batch is upserted
     (newest export wins, ties to the later arrival).  Returns the final table.
     """
-    table = VersionedTable(spark, f"{root}/current_state")
+    table = VersionedTable(spark, f"{root}/current_state", merge=changes.merge_newest)
     if table.latest() is None:
         table.commit(changes.merge_newest(changes.raw_as_current_state(raw)), 0, [])
 
@@ -67,7 +67,7 @@ def stream_current_state(
         tag = _epoch_tag(epoch_id)
         if tag in table.applied_batches():
             return
-        table.advance(lambda current: changes.merge_newest(current, changes.delta_as_current_state(batch)), [tag])
+        table.append(changes.merge_newest(changes.delta_as_current_state(batch)), [tag])
 
     _run(change_stream(spark, delta_path, max_files_per_trigger), f"{root}/_checkpoint", upsert)
     return table.read()
@@ -110,7 +110,7 @@ def stream_keep_first_aggregate(
     under ``updates/epoch=<n>`` (the months or cells updated by that batch).
     Returns the final aggregate.
     """
-    kept = VersionedTable(spark, f"{root}/kept")
+    kept = VersionedTable(spark, f"{root}/kept", merge=changes.merge_keep_first)
     result = VersionedTable(spark, f"{root}/aggregate")
     if kept.latest() is None:
         kept.commit(changes.tag_source(cleaning.dedup_keep_first(raw), "raw"), 0, [])
@@ -120,7 +120,7 @@ def stream_keep_first_aggregate(
     def update(batch: DataFrame, epoch_id: int) -> None:
         tag = _epoch_tag(epoch_id)
         if tag not in kept.applied_batches():
-            kept.advance(lambda current: changes.merge_keep_first(current, changes.tag_source(batch, "delta")), [tag])
+            kept.append(changes.merge_keep_first(changes.tag_source(batch, "delta")), [tag])
         if tag not in result.applied_batches():
             before = result.read()
             after = aggregate(cleaning.clean_kept_sql(kept.read()))

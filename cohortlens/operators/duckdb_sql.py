@@ -508,6 +508,12 @@ SELECT cohort_month, count(*) AS with_hours, count(*) FILTER (WHERE calc_resolut
   min(calc_resolution_hrs) AS min_hrs
 FROM clean_sql WHERE state IN ('Resolved', 'Closed') AND calc_resolution_hrs IS NOT NULL GROUP BY 1"""
 
+REOPEN_RATE_BY_COHORT_SQL = f"""{SQL_CLEAN}
+SELECT cohort_month, count(*) AS tickets, count(*) FILTER (WHERE reopen_count >= 1) AS reopened,
+  {round_ratio('count(*) FILTER (WHERE reopen_count >= 1)', 'count(*)', 1, 100)} AS reopen_rate_pct,
+  {round_ratio('sum(reopen_count)', 'count(*)', 2, 1)} AS avg_reopen_count
+FROM clean_sql GROUP BY 1"""
+
 REPORTED_VS_COMPUTED_HOURS_SQL = f"""{SQL_CLEAN}
 SELECT assignment_group, count(*) AS compared,
   count(*) FILTER (WHERE resolution_hrs = {round_value('calc_resolution_hrs')}) AS agreeing,

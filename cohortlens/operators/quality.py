@@ -102,3 +102,23 @@ def reported_vs_computed_hours(clean: DataFrame) -> DataFrame:
     )
     mean_abs = F.col("_u").cast("double") / (F.col("compared") * 1_000_000.0)
     return agg.select("assignment_group", "compared", "agreeing", mean_abs.alias("mean_abs_diff_hrs"))
+
+
+def reopen_rate_by_cohort(clean: DataFrame) -> DataFrame:
+    """Per cohort, how many tickets were reopened at least once and the mean reopen count (SQL preset).
+
+    Groups are exact cohort texts, NULL one group.  The rate is rounded to one
+    decimal and the mean to two, both ties away from zero on exact values.
+    """
+    agg = clean.groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("reopen_count") >= 1).alias("reopened"),
+        F.sum("reopen_count").alias("_reopens"),
+    )
+    return agg.select(
+        "cohort_month",
+        "tickets",
+        "reopened",
+        round_ratio("reopened", "tickets", digits=1, factor=100).alias("reopen_rate_pct"),
+        round_ratio("_reopens", "tickets", digits=2).alias("avg_reopen_count"),
+    )

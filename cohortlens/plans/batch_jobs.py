@@ -30,6 +30,13 @@ from cohortlens.sources.tables import INCIDENT_RAW_SCHEMA
 # ---------------------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and read it back afresh."""
+    df.write.mode("overwrite").parquet(path)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
 def _counts(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """(label, row_count) rows, one per named DataFrame; counted by Spark, not the driver."""
     rows = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count") for name, df in parts.items()]
@@ -68,6 +75,8 @@ def store_clean_sql(spark: SparkSession, raw: DataFrame, table_path: str) -> Dat
     """
     clean = cleaning.clean_incidents_sql(raw)
     clean.write.mode("overwrite").partitionBy("incident_month").parquet(table_path)
+    # Drop any file listing of the old table that this session still holds.
+    spark.catalog.refreshByPath(table_path)
     return read_clean_sql(spark, table_path)
 
 
@@ -99,9 +108,7 @@ def raw_profile_run(spark: SparkSession, raw: DataFrame, out_folder: str) -> Dat
     """Run the six raw audits, write each under its name, and report their row counts."""
     written = {}
     for name, audit in RAW_AUDITS.items():
-        path = os.path.join(out_folder, name)
-        audit(raw).write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = _stored(spark, audit(raw), os.path.join(out_folder, name))
     return _counts(written, "audit")
 
 
@@ -125,9 +132,7 @@ def sql_analysis_run(spark: SparkSession, clean_table_path: str, out_folder: str
     clean = read_clean_sql(spark, clean_table_path)
     written = {}
     for name, analysis in SQL_ANALYSES.items():
-        path = os.path.join(out_folder, name)
-        analysis(clean).write.mode("overwrite").parquet(path)
-        written[name] = spark.read.parquet(path)
+        written[name] = _stored(spark, analysis(clean), os.path.join(out_folder, name))
     return _counts(written, "query")
 
 
@@ -154,9 +159,7 @@ def raw_ingest_quarantine_job(spark: SparkSession, raw: DataFrame, out_folder: s
     rows with their reason) and ``reason_counts``; returns every input row's
     (ingest_seq, incident_id, reason) as stored.
     """
-    flagged_path = os.path.join(out_folder, "_flagged")
-    ingest_reasons(raw).write.mode("overwrite").parquet(flagged_path)
-    flagged = spark.read.parquet(flagged_path)
+    flagged = _stored(spark, ingest_reasons(raw), os.path.join(out_folder, "_flagged"))
     accepted = flagged.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
     cleaning.clean_kept_sql(accepted).write.mode("overwrite").parquet(os.path.join(out_folder, "clean"))
     flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_folder, "quarantine"))
@@ -249,14 +252,8 @@ def cohort_export_run(spark: SparkSession, raw_text: DataFrame, out_folder: str)
     the run reports, and returns (dataset, row_count) read from the files.
     """
     raw = typed_raw_from_text(raw_text.select(*RAW_COLUMNS))
-    clean_path = os.path.join(out_folder, "_clean.parquet")
-    cleaning.clean_incidents_export(raw).write.mode("overwrite").parquet(clean_path)
-    clean = spark.read.parquet(clean_path)
-
-    long = retention.retention_long_export(clean)
-    long_path = os.path.join(out_folder, "_long.parquet")
-    long.write.mode("overwrite").parquet(long_path)
-    long = spark.read.parquet(long_path)
+    clean = _stored(spark, cleaning.clean_incidents_export(raw), os.path.join(out_folder, "_clean.parquet"))
+    long = _stored(spark, retention.retention_long_export(clean), os.path.join(out_folder, "_long.parquet"))
     wide = retention.retention_wide(long)
     trend = trends.monthly_trend(clean)
     quality_table = quality.resolution_quality_export(clean)

@@ -240,6 +240,10 @@ def negative_duration_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.negative_duration_report(_sql_clean(spark, folder))
 
 
+def reopen_rate_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reopen_rate_by_cohort(_sql_clean(spark, folder))
+
+
 def reported_vs_computed_hours(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reported_vs_computed_hours(_sql_clean(spark, folder))
 

@@ -127,6 +127,7 @@ class VersionedTable:
         """Write ``df`` as the whole table (a new base) and record it."""
         name = f"v{version:08d}"
         df.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        self.spark.catalog.refreshByPath(f"{self.root}/{name}")
         applied = tuple(self.latest().batches) if self.latest() else ()
         return self._record(Commit(version, applied + tuple(b for b in batches if b not in applied), name))
 
@@ -138,6 +139,7 @@ class VersionedTable:
         version = last.version + 1
         name = f"p{version:08d}"
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        self.spark.catalog.refreshByPath(f"{self.root}/{name}")
         commit = self._record(Commit(version, last.batches + tuple(batches), last.base, last.parts + (name,)))
         if len(commit.parts) >= self.compact_every:
             merged = self.read(version)

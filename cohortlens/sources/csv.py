@@ -80,6 +80,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**_WRITE).csv(path)
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

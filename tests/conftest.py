@@ -50,12 +50,3 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
-
-
-def duck_over_frames(**tables) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with pandas frames registered under the table names."""
-    con = duckdb.connect()
-    for name, pdf in tables.items():
-        con.register(f"_{name}_df", pdf)
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM _{name}_df")
-    return con

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.functions.vocab import TICKET_TEXT_COLUMNS
 from cohortlens.sources.tables import INCIDENT_DELTA_SCHEMA, INCIDENT_RAW_SCHEMA
 
+# Made-up ticket values for the tests; each test overrides the fields it is about.
 BASE = {
     "incident_id": "INC1",
     "number": "TKT-1",

@@ -10,6 +10,7 @@ from tests.rows import raw_table
 
 
 def _skewed(spark, n: int = 900):
+    # Made-up tickets: one id and one integration caller dominate, as in a skewed export.
     rows = []
     for i in range(n):
         hot_id = i % 3 == 0  # a third of all rows share one id

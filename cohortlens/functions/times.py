@@ -153,6 +153,17 @@ def _parse_first_named(c: str, layouts: tuple[Layout, ...], runs: str | None) ->
     return F.coalesce(*(parse_layout(c, lay, runs) for lay in layouts))
 
 
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("SECOND", col(start), col(end))
+    """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+
+    Times have no zone, so the difference is taken on the wall clock: whole
+    days between the dates plus the difference of the times of day.  (A
+    difference through zoned timestamps would shift a wall-clock time that
+    falls in a daylight-saving gap of the session's zone.)
+    """
+    a, b = col(start), col(end)
+    return F.datediff(F.to_date(b), F.to_date(a)).cast("long") * 86400 + (_second_of_day(b) - _second_of_day(a))

@@ -141,3 +141,16 @@ def test_sql_clean_is_rerunnable_and_keyed(spark):
     assert a == b
     assert len({r["incident_id"] for r in a}) == len(a) == 3
     assert cleaning.clean_incidents_sql(raw).where(F.col("incident_id") == "I0").first() is not None
+
+
+def test_elapsed_hours_ignore_the_session_time_zone(spark):
+    # 02:30 on 2023-03-12 does not exist in New York; the times have no zone, so it still counts.
+    raw = raw_table(spark, [{"opened_at": "2023-03-11 23:00:00", "resolved_at": "2023-03-12 02:30:00"}])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        sql = cleaning.clean_incidents_sql(raw).first()["calc_resolution_hrs"]
+        exp = cleaning.clean_incidents_export(raw).first()["resolution_hrs_calc"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sql == exp == 3.5

@@ -14,8 +14,8 @@ def cohort_age_consistency_audit(clean: DataFrame) -> DataFrame:
     """Per cohort, tickets whose reported age differs from the age implied by the dates."""
     c = F.col("cohort_month")
     checked = clean.where(F.col("opened_at").isNotNull() & F.col("months_since_onboard").isNotNull() & c.rlike(COHORT_TEXT))
-    expected = (F.year("opened_at") - F.substring(c, 1, 4).cast("int")) * 12 + (
-        F.month("opened_at") - F.substring(c, 6, 2).cast("int")
+    expected = (F.year(F.to_date("opened_at")) - F.substring(c, 1, 4).cast("int")) * 12 + (
+        F.month(F.to_date("opened_at")) - F.substring(c, 6, 2).cast("int")
     )
     return checked.groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("checked"),
@@ -36,7 +36,7 @@ def cohort_directory_audit(clean: DataFrame, directory: DataFrame) -> DataFrame:
         .agg(F.count_distinct("cohort_month").alias("ticket_cohorts"), F.min("cohort_month").alias("_cohort"))
     )
     current = user_directory_current(directory).select(
-        "user_id", F.date_format("onboarded_at", "yyyy-MM").alias("directory_month"), F.lit(True).alias("_listed")
+        "user_id", F.date_format(F.to_date("onboarded_at"), "yyyy-MM").alias("directory_month"), F.lit(True).alias("_listed")
     )
     j = callers.join(current, on="user_id", how="left")
     status = (

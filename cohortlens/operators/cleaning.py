@@ -181,9 +181,9 @@ def sql_derived_time_columns() -> dict[str, Column]:
     opened = F.col("opened_at")
     elapsed = round_ratio(seconds_between(opened, "resolved_at"), F.lit(3600), digits=2, mode="half_up")
     return {
-        "incident_month": F.date_format(opened, "yyyy-MM"),
-        "incident_year": F.date_format(opened, "yyyy"),
-        "incident_month_num": F.date_format(opened, "MM"),
+        "incident_month": F.date_format(F.to_date(opened), "yyyy-MM"),
+        "incident_year": F.date_format(F.to_date(opened), "yyyy"),
+        "incident_month_num": F.date_format(F.to_date(opened), "MM"),
         "calc_resolution_hrs": F.when(opened.isNotNull() & F.col("_resolved_given"), elapsed).otherwise(
             F.col("resolution_hrs")
         ),
@@ -324,7 +324,7 @@ def export_derived_columns() -> dict[str, Column]:
     """Month and strict elapsed hours from typed times (columns of the previous step)."""
     opened, resolved = F.col("opened_at"), F.col("resolved_at")
     elapsed = round_ratio(seconds_between(opened, resolved), F.lit(3600), digits=2, mode="half_even")
-    return {"incident_month": F.date_format(opened, "yyyy-MM"), "resolution_hrs_calc": elapsed}
+    return {"incident_month": F.date_format(F.to_date(opened), "yyyy-MM"), "resolution_hrs_calc": elapsed}
 
 
 def parse_times_export(text: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def per_context(fn: Callable[..., T]) -> Callable[..., T]:
     @functools.wraps(fn)
     def wrapper(*args, **kwargs):
         ctx = SparkContext._active_spark_context
-        key = (id(ctx), args, tuple(sorted(kwargs.items())))
+        # The application id is unique per context, unlike the Python object's id.
+        app = ctx.applicationId if ctx is not None else None
+        key = (app, args, tuple(sorted(kwargs.items())))
         try:
             hash(key)
         except TypeError:

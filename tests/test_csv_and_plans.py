@@ -104,3 +104,18 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     a = rows_of(retention.retention_long(cleaning.clean_incidents_sql(raw)))
     b = rows_of(retention.retention_long(cleaning.clean_incidents_sql(raw.repartition(7))))
     assert a == b
+
+
+@pytest.mark.parametrize(
+    "name", ["retention_long", "monthly_trend", "resolution_quality_export", "top_users_per_cohort", "cohort_directory_audit"]
+)
+def test_building_a_query_starts_no_job(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.001")
+    group = f"build-{name}"
+    sc = spark.sparkContext
+    sc.setJobGroup(group, "plan building only")
+    try:
+        getattr(queries, name)(spark, folder)
+    finally:
+        sc.setJobGroup("", "")
+    assert list(sc.statusTracker().getJobIdsForGroup(group)) == []

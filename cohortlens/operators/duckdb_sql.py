@@ -449,6 +449,11 @@ with_dept AS (SELECT c.*, d.department FROM clean_sql c LEFT JOIN dir_current d
 {_retention_sql('with_dept', ['department', 'cohort_month'])[1:]}
 SELECT department, cohort_month, months_since_onboard AS month_number, cohort_size, active_users, retention_pct FROM cells"""
 
+RETENTION_BY_LOCATION_SQL = f"""{SQL_CLEAN},{_CURRENT_DIRECTORY},
+with_site AS (SELECT c.*, d.location AS home_location FROM clean_sql c LEFT JOIN dir_current d ON c.user_id = d.user_id),
+{_retention_sql('with_site', ['home_location', 'cohort_month'])[1:]}
+SELECT home_location, cohort_month, months_since_onboard AS month_number, cohort_size, active_users, retention_pct FROM cells"""
+
 MONTHLY_VOLUME_CHANGE_SQL = f"{SQL_CLEAN},{_VOLUME} SELECT * FROM volume"
 ROLLING_BREACH_RATE_SQL = f"{SQL_CLEAN},{_ROLLING} SELECT * FROM rolling"
 MONTHLY_TREND_SQL = f"{EXPORT_ALL} SELECT * FROM trend"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.vocab import FIRST_AGE, LAST_AGE
-from cohortlens.operators.directory import current_departments
+from cohortlens.operators.directory import user_directory_current
 from cohortlens.operators.retention import retention_cells
 
 # Distinct users are estimated with DataSketches HLL sketches (log2 of the
@@ -42,20 +42,32 @@ def retention_by_category(clean: DataFrame) -> DataFrame:
     return _sliced(retention_cells(clean, keys=["category"]), "category")
 
 
-def retention_by_department(clean: DataFrame, directory: DataFrame) -> DataFrame:
-    """Retention cells per department of each caller's current directory version.
+def retention_by_caller_attribute(clean: DataFrame, directory: DataFrame, attribute: str, name: str) -> DataFrame:
+    """Retention cells per value of a caller attribute from the current directory version.
 
-    Department is a property of the caller, so tickets are reduced to distinct
+    The attribute belongs to the caller, so tickets are reduced to distinct
     (cohort, age, caller) rows before the directory lookup: the join carries
-    one row per caller and cell, not one per ticket.
+    one row per caller and cell, not one per ticket.  Callers without a
+    directory row, and tickets without a caller, fall in the NULL value.
     """
     triples = (
         clean.where(F.col("cohort_month").isNotNull())
         .select("cohort_month", "months_since_onboard", "user_id")
         .distinct()
     )
-    with_dept = triples.join(current_departments(directory), on="user_id", how="left")
-    return _sliced(retention_cells(with_dept, keys=["department"]), "department")
+    lookup = user_directory_current(directory).select("user_id", F.col(attribute).alias(name))
+    with_attr = triples.join(lookup, on="user_id", how="left")
+    return _sliced(retention_cells(with_attr, keys=[name]), name)
+
+
+def retention_by_department(clean: DataFrame, directory: DataFrame) -> DataFrame:
+    """Retention cells per department of each caller's current directory version."""
+    return retention_by_caller_attribute(clean, directory, "department", "department")
+
+
+def retention_by_location(clean: DataFrame, directory: DataFrame) -> DataFrame:
+    """Retention cells per home site of each caller's current directory version."""
+    return retention_by_caller_attribute(clean, directory, "location", "home_location")
 
 
 def approx_cohort_sizes(clean: DataFrame) -> DataFrame:

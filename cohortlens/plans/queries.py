@@ -169,6 +169,10 @@ def retention_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return slices.retention_by_department(_sql_clean(spark, folder), read_user_directory(spark, folder))
 
 
+def retention_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.retention_by_location(_sql_clean(spark, folder), read_user_directory(spark, folder))
+
+
 def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return slices.approx_cohort_sizes(_sql_clean(spark, folder))
 

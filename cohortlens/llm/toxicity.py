@@ -23,7 +23,7 @@ from math import exp, log, log1p
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.work import WorkTables
@@ -275,8 +275,8 @@ def learn_toxicity(
     return ToxicityModel(tuple(terms), fuzzy, _fit_curve(x, np.array([toxic for toxic, _ in rows], float)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and ``score`` (0 to 1) of every row's whole text; null texts score like empty ones."""
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
+    """The score (0 to 1) of a whole text; null texts score like empty ones."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -284,4 +284,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         for texts in batches:
             yield pd.Series([model.score(matches(t or "", automaton)) for t in texts], dtype="float64")
 
-    return docs.select(F.col(id_col), score(F.col(text_col)).alias("score"))
+    return score(text)

@@ -40,14 +40,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).alias("id"), text.alias("rest")).select(
         "id", F.sha2("rest", 256).alias("sha"), F.octet_length("rest").cast("long").alias("grp"), "rest"
     )
-    settled, done, width, step = [], 0, FIRST_BYTES, 0
+    settled, width, step = [], FIRST_BYTES, 0
     while True:
         digit = rows.select("*", F.substring("rest", 1, width).alias("digit"))
         groups = digit.groupBy("grp", "digit").agg(F.max("id").alias("keep"), F.count("*").alias("size"))
         groups = groups.where("size > 1").withColumn("next_grp", F.monotonically_increasing_id())
         groups = tables.store(groups, f"groups-{step}")
         ended = F.octet_length("rest") <= width
-        split = digit.join(groups, ["grp", "digit"], "left").select(
+        # a merge join at every size: a broadcast that fits small inputs only would hide what large ones cost
+        split = digit.join(groups.hint("merge"), ["grp", "digit"], "left").select(
             "id",
             "sha",
             F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep")).alias("keep"),
@@ -58,7 +59,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         split = tables.store(split, f"split-{step}")
         settled.append(split.where("grp IS NULL").select("id", "sha", "keep", "size"))
         rows = split.where("grp IS NOT NULL").select("id", "sha", "grp", "rest")
-        done, width, step = done + width, width * WIDEN, step + 1
+        width, step = width * WIDEN, step + 1
         if rows.isEmpty():
             break
     result = settled[0]

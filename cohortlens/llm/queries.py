@@ -17,6 +17,7 @@ from cohortlens.llm import (
     html_text,
     masked_lm,
     packing,
+    repeated_passages,
     secrets,
     simhash,
     toxicity,
@@ -40,6 +41,13 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return masked_lm.score_documents(_table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when strings of 50 bytes known from smaller ids are removed."""
+    return repeated_passages.remove_repeats(_table(spark, folder, "documents"), length=50).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding at a cosine of 0.95 or more."""
     return embedding_dedup.similar_embeddings(_table(spark, folder, "embeddings"), cosine=0.95)

@@ -26,10 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.suffix_array import suffix_array
-from cohortlens.llm.work import WorkTables
 
 #: Bytes of an anchor; shorter ones are more often shared by chance, longer ones more numerous.
-ANCHOR = 20
+ANCHOR = 16
 #: Bytes of text that one group of hashes and one shard of stretches come from, about.
 _HASH_GROUP = 32_000_000
 _SHARD = 3_000_000
@@ -122,8 +121,12 @@ def _pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
 
 
-def _shared_anchors(docs: DataFrame, length: int, total: int, tables: WorkTables) -> DataFrame:
-    """``id``, ``anchors``: the hashes of each document's anchors that another document has too."""
+def _shared_anchors(docs: DataFrame, length: int, total: int) -> DataFrame:
+    """``id``, ``anchors``: the hashes of each document's anchors that another document has too.
+
+    32 bits of a hash are compared within a group that other bits choose.  Anchors
+    that share them by chance only add stretches for the suffix arrays to refute.
+    """
     groups = max(1, -(-total // _HASH_GROUP))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +143,8 @@ def _shared_anchors(docs: DataFrame, length: int, total: int, tables: WorkTables
                 shared[:-1] |= ~first[1:]
                 doc = ids[np.array(rows)[text]].astype(np.int64)
                 group = (anchor % np.uint64(groups)).astype(np.int64)
-                out = [(-1, doc[shared], anchor[shared])]  # known here; the first of each still tells the others
+                # those known here pass the next step as they are; the first of each still tells the others
+                out = [(-1 - int(ids[rows[0]] or 0) % groups, doc[shared], anchor[shared])]
                 doc, anchor, group = doc[first], anchor[first], group[first]
                 order = np.lexsort((doc, group))
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
@@ -149,24 +153,20 @@ def _shared_anchors(docs: DataFrame, length: int, total: int, tables: WorkTables
                     [
                         pa.array([g for g, _, _ in out], pa.int64()),
                         pa.array([d.tobytes() for _, d, _ in out], pa.binary()),
-                        pa.array([(a >> np.uint64(24)).astype("<u4").tobytes() + (a >> np.uint64(56)).astype("u1").tobytes() for _, _, a in out], pa.binary()),
+                        pa.array([(a >> np.uint64(32)).astype("<u4").tobytes() for _, _, a in out], pa.binary()),
                     ],
                     ["grp", "docs", "anchors"],
                 )
 
     def unpacked(docs: pa.Array, anchors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         doc = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(d, np.int64) for d in docs)])
-        halves = [(np.frombuffer(a, "<u4", len(a) // 5), np.frombuffer(a, "u1", len(a) // 5, len(a) // 5 * 4)) for a in anchors]
-        anchor = np.concatenate([np.zeros(0, np.int64), *(low.astype(np.int64) | high.astype(np.int64) << 32 for low, high in halves)])
+        anchor = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(a, "<u4") for a in anchors)]).astype(np.int64)
         return doc, anchor
 
-    def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            doc, anchor = unpacked(batch["docs"], batch["anchors"])
-            yield pd.DataFrame({"id": doc, "anchor": anchor})
-
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         doc, anchor = unpacked(group["docs"], group["anchors"])
+        if group["grp"].iloc[0] < 0:
+            return pd.DataFrame({"id": doc, "anchor": anchor})
         order = np.argsort(anchor, kind="stable")
         equal = anchor[order][1:] == anchor[order][:-1]
         shared = np.zeros(len(order), bool)
@@ -174,9 +174,8 @@ def _shared_anchors(docs: DataFrame, length: int, total: int, tables: WorkTables
         shared[:-1] |= equal
         return pd.DataFrame({"id": doc[order[shared]], "anchor": anchor[order[shared]]})
 
-    packed = tables.store(docs.mapInArrow(hashed, "grp long, docs binary, anchors binary"), "anchors")
-    pairs = "id long, anchor long"
-    shared = packed.where("grp < 0").mapInPandas(known, pairs).union(packed.where("grp >= 0").groupBy("grp").applyInPandas(meet, pairs))
+    packed = docs.mapInArrow(hashed, "grp long, docs binary, anchors binary")
+    shared = packed.groupBy("grp").applyInPandas(meet, "id long, anchor long")
     return shared.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
 
@@ -208,7 +207,7 @@ def _earlier(doc: np.ndarray, count: np.ndarray, texts: list[bytes], length: int
     return list(zip(which.tolist(), (at[edges] - begins[which]).tolist(), (at[lasts] - begins[which] + 1).tolist(), strict=True))
 
 
-def _repeats(docs: DataFrame, length: int, total: int, tables: WorkTables) -> DataFrame:
+def _repeats(docs: DataFrame, length: int, total: int) -> DataFrame:
     """``id``, ``start``, ``end`` of stretches of bytes that are repeated from smaller documents."""
     shards = max(1, -(-total // _SHARD))
 
@@ -217,7 +216,7 @@ def _repeats(docs: DataFrame, length: int, total: int, tables: WorkTables) -> Da
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, texts in _chunks(batch):
                 text, anchor, start, count = _pieces(texts, length)
-                low = (anchor >> np.uint64(24)).astype(np.int64)
+                low = (anchor >> np.uint64(32)).astype(np.int64)
                 keep = np.zeros(len(text), bool)
                 ends = np.searchsorted(text, np.arange(len(texts) + 1))
                 for i, row in enumerate(rows):
@@ -227,27 +226,42 @@ def _repeats(docs: DataFrame, length: int, total: int, tables: WorkTables) -> Da
                 out = []
                 order = np.flatnonzero(keep)
                 doc = ids[np.array(rows)[text]].astype(np.int64) if len(text) else text
+                settled = None  # the stretch of known repeats being put together
                 for k in order[np.argsort(doc[order], kind="stable")].tolist():
-                    stretch = texts[text[k]][start[k] : start[k] + count[k] + length - 1]
-                    if first.setdefault(stretch, doc[k]) < doc[k]:
-                        out.append((-1 - k % shards, doc[k], start[k], count[k], None))
+                    end = int(start[k] + count[k] + length - 1)
+                    stretch = texts[text[k]][start[k] : end]
+                    if first.setdefault(stretch, doc[k]) == doc[k]:
+                        out.append((int(low[k] % shards), doc[k], start[k], 0, stretch))
+                    elif settled and settled[1] == doc[k] and settled[2] <= start[k] <= settled[3]:
+                        settled[3] = end
                     else:
-                        out.append((int(low[k] % shards), doc[k], start[k], count[k], stretch))
+                        settled = [-1 - k % shards, doc[k], start[k], end, None]
+                        out.append(settled)
                 if out:
                     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                     columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["shard", "id", "start", "n", "stretch"])
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "id", "start", "end", "stretch"])
 
     def settle(shard: pd.DataFrame) -> pd.DataFrame:
         start = shard["start"].to_numpy()
         if shard["shard"].iloc[0] < 0:
-            return pd.DataFrame({"id": shard["id"], "start": start, "end": start + shard["n"] + length - 1})
-        found = _earlier(shard["id"].to_numpy(), shard["n"].to_numpy(), list(shard["stretch"]), length)
-        which, low, high = np.array(found, np.int64).reshape(-1, 3).T
-        return pd.DataFrame({"id": shard["id"].to_numpy()[which], "start": start[which] + low, "end": start[which] + high + length - 1})
-
-    shared = _shared_anchors(docs, length, total, tables)
-    rows = docs.join(shared, "id").mapInArrow(around, "shard long, id long, start long, n long, stretch binary")
+            return shard[["id", "start", "end"]]
+        # equal stretches are sorted once, for the smallest document that has them
+        which, stretches = pd.factorize(shard["stretch"])
+        ids = shard["id"].to_numpy()
+        least = np.full(len(stretches), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, ids)
+        count = np.fromiter(map(len, stretches), np.int64, len(stretches)) - length + 1
+        later = ids > least[which]
+        whole = pd.DataFrame({"id": ids[later], "start": start[later], "end": start[later] + count[which[later]] + length - 1})
+        found = pd.DataFrame(_earlier(least, count, list(stretches), length), columns=["which", "low", "high"], dtype="int64")
+        part = pd.DataFrame({"which": which[~later], "id": ids[~later], "start": start[~later]}).merge(found, on="which")
+        part["end"] = part["start"] + part["high"] + length - 1
+        part["start"] += part["low"]
+        return pd.concat((whole, part[["id", "start", "end"]]))
+
+    shared = _shared_anchors(docs, length, total)
+    rows = docs.join(shared.hint("merge"), "id").mapInArrow(around, "shard long, id long, start long, end long, stretch binary")
     return rows.groupBy("shard").applyInPandas(settle, "id long, start long, end long")
 
 
@@ -270,11 +284,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     Ids are integers; rows without one are returned whole.  Rows that repeat an id
     count as one document.
     """
-    tables = WorkTables(docs.sparkSession, "repeats")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    found = _repeats(texts.where("id IS NOT NULL"), length, total, tables)
-    spans = tables.store(found, "repeats").groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    named, unnamed = texts.where("id IS NOT NULL"), texts.where("id IS NULL")
+    spans = _repeats(named, length, total).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -287,5 +300,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], t) for t in kinds]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    result = texts.join(spans.hint("merge"), "id", "left")
+    # the texts are joined by id twice in one plan, so Spark shuffles them once
+    result = named.join(spans.hint("merge"), "id", "left")
+    result = result.union(unnamed.withColumn("spans", F.lit(None).cast(result.schema["spans"].dataType)))
     return result.mapInArrow(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long").withColumnRenamed("id", id_col)

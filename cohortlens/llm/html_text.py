@@ -62,7 +62,7 @@ class Element:
 def parse(page: str) -> Element:
     """The tree of a page; text is a string among the children."""
     root = Element("#page")
-    stack, at, raw = [root], 0, None
+    stack, at = [root], 0
 
     def close(names: set[str] | frozenset[str], shields: set[str]) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -75,17 +75,12 @@ def parse(page: str) -> Element:
             if stack[depth].name in shields:
                 return
 
-    for token in _TOKEN.finditer(page):
-        if token.start() < at:
-            continue
+    while token := _TOKEN.search(page, at):
         name = (token[2] or token[5] or "").lower()
         ends = bool(token[1] or token[4])
-        if raw and not (ends and name == raw):
-            continue
         if token.start() > at:
-            text = page[at : token.start()]
-            stack[-1].children.append(text if raw in ("script", "style") else unescape(text))
-        at, raw = token.end(), None
+            stack[-1].children.append(unescape(page[at : token.start()]))
+        at = token.end()
         if not name:
             continue
         if ends:
@@ -103,7 +98,11 @@ def parse(page: str) -> Element:
         if name in VOID or attributes.endswith("/") and name not in BLOCKS:
             continue
         stack.append(element)
-        raw = name if name in RAW else None
+        if name in RAW:  # all text up to the element's own end tag, whatever it looks like
+            end = re.compile(rf"</{name}[\s/>]", re.IGNORECASE).search(page, at)
+            stop = end.start() if end else len(page)
+            element.children.append(unescape(page[at:stop]))
+            at = stop
     if at < len(page):
         stack[-1].children.append(unescape(page[at:]))
     return root

@@ -23,6 +23,9 @@ REAL_WHOLE = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 WIDE = "decimal(38,0)"
 # Hours are summed as whole micro-hours so that means are exact.
 HOUR_UNITS = 1_000_000
+# Values from here on are too large to be summed exactly; groups that hold one
+# are averaged in double precision, where tenths no longer matter.
+EXACT_BELOW = 1e15
 
 
 def leading_int(c: str | Column, default: int | None = 0) -> Column:
@@ -86,14 +89,19 @@ def round_ratio(
 
 
 def round_value(c: str | Column, digits: int = 1, mode: str = "half_up", units: int = HOUR_UNITS) -> Column:
-    """Round a double on its decimal value (read at ``units`` resolution)."""
-    return round_ratio(to_units(c, units), F.lit(units), digits=digits, mode=mode)
+    """Round a double on its decimal value (read at ``units`` resolution).
+
+    Values of ``EXACT_BELOW`` or more, infinite ones included, stay as they are.
+    """
+    exact = round_ratio(to_units(c, units), F.lit(units), digits=digits, mode=mode)
+    return F.coalesce(exact, col(c))
 
 
 def to_units(c: str | Column, units: int = HOUR_UNITS) -> Column:
-    """Exact integer count of ``1/units`` steps in a double's decimal value."""
+    """Exact integer count of ``1/units`` steps in a double's decimal value; NULL from ``EXACT_BELOW`` on."""
     places = len(str(units)) - 1
-    return (col(c).cast(f"decimal(38,{places})") * F.lit(units)).cast(WIDE)
+    value = F.when(F.abs(col(c)) < EXACT_BELOW, col(c))
+    return (value.cast(f"decimal(38,{places})") * F.lit(units)).cast(WIDE)
 
 
 def mean_rounded(sum_units: Column, count: Column, digits: int = 1, mode: str = "half_up", units: int = HOUR_UNITS) -> Column:
@@ -101,6 +109,17 @@ def mean_rounded(sum_units: Column, count: Column, digits: int = 1, mode: str =
     return round_ratio(sum_units, count.cast(WIDE) * F.lit(units), digits=digits, mode=mode)
 
 
+def mean_of(values: str, digits: int = 1, mode: str = "half_up") -> Column:
+    """Aggregate: the mean of the non-NULL values, rounded on its exact value.
+
+    A group with a value of ``EXACT_BELOW`` or more has its mean in double
+    precision, so one junk value neither stops a query nor goes unnoticed.
+    """
+    units = to_units(values)
+    exact = mean_rounded(F.sum(units), F.count(units), digits=digits, mode=mode)
+    return F.when(F.count(units) == F.count(values), exact).otherwise(F.round(F.avg(values), digits))
+
+
 def tenths(c: str | Column) -> Column:
     """A one-decimal double as an exact integer number of tenths."""
     return to_units(c, 10)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import mean_rounded, round_ratio, round_value, to_units
+from cohortlens.functions.numbers import mean_of, round_ratio, round_value, to_units
 from cohortlens.functions.vocab import DONE_STATES
 
 
@@ -13,15 +13,14 @@ def _quality(tickets: DataFrame, hours: str, count_col: str | None, mode: str) -
     total = F.count(F.lit(1)) if count_col is None else F.count(count_col)
     return tickets.groupBy("cohort_month").agg(
         total.alias("_total"),
-        F.sum(to_units(hours)).alias("_u"),
-        F.count(hours).alias("_n"),
+        mean_of(hours, mode=mode).alias("_avg"),
         F.min(hours).alias("_min"),
         F.max(hours).alias("_max"),
         F.count_if(F.col("sla_breached") == "Yes").alias("_breaches"),
     ).select(
         "cohort_month",
         F.col("_total"),
-        mean_rounded(F.col("_u"), F.col("_n"), mode=mode).alias("_avg"),
+        F.col("_avg"),
         round_value("_min", 1, mode=mode).alias("min_hrs"),
         round_value("_max", 1, mode=mode).alias("max_hrs"),
         F.col("_breaches"),
@@ -99,8 +98,11 @@ def reported_vs_computed_hours(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("compared"),
         F.count_if(F.col("resolution_hrs") == calc_1dp).alias("agreeing"),
         F.sum(diff_units).alias("_u"),
+        F.count(diff_units).alias("_n"),
+        F.avg(F.abs(F.col("calc_resolution_hrs") - F.col("resolution_hrs"))).alias("_mean"),
     )
-    mean_abs = F.col("_u").cast("double") / (F.col("compared") * 1_000_000.0)
+    exact = F.col("_u").cast("double") / (F.col("compared") * 1_000_000.0)
+    mean_abs = F.when(F.col("_n") == F.col("compared"), exact).otherwise(F.col("_mean"))
     return agg.select("assignment_group", "compared", "agreeing", mean_abs.alias("mean_abs_diff_hrs"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import mean_rounded, round_ratio, tenths, to_units
+from cohortlens.functions.numbers import mean_of, round_ratio, tenths
 
 MONTH = "incident_month"
 
@@ -20,8 +20,10 @@ def _month_order() -> Window:
     return Window.orderBy(MONTH)
 
 
-def monthly_aggregates(tickets: DataFrame, hours: str, count_col: str | None = None) -> DataFrame:
-    """Per month: tickets, distinct users, breaches and exact hour sums.
+def monthly_aggregates(
+    tickets: DataFrame, hours: str, count_col: str | None = None, mode: str = "half_up"
+) -> DataFrame:
+    """Per month: tickets, distinct users, breaches and mean hours, rounded to tenths by ``mode``.
 
     ``count_col`` counts non-NULL values of that column instead of rows.
     """
@@ -33,8 +35,7 @@ def monthly_aggregates(tickets: DataFrame, hours: str, count_col: str | None = N
             total.alias("total"),
             F.count_distinct("user_id").alias("active_users"),
             F.count_if(F.col("sla_breached") == "Yes").alias("breached"),
-            F.sum(to_units(hours)).alias("_hours_units"),
-            F.count(hours).alias("_hours_n"),
+            mean_of(hours, mode=mode).alias("_avg_hours"),
         )
     )
 
@@ -43,11 +44,11 @@ def monthly_volume_change(clean: DataFrame) -> DataFrame:
     """Monthly volume with change from the previous month that has data (SQL preset)."""
     m = monthly_aggregates(clean, "calc_resolution_hrs")
     w = _month_order()
-    avg = mean_rounded(F.col("_hours_units"), F.col("_hours_n"), mode="half_up")
-    m = m.withColumn("avg_resolution_hrs", avg)
+    m = m.withColumnRenamed("_avg_hours", "avg_resolution_hrs")
     prev_total = F.lag("total").over(w)
     avg_t = tenths("avg_resolution_hrs")
-    delta = (avg_t - F.lag(avg_t).over(w)).cast("double") / 10.0
+    exact_delta = (avg_t - F.lag(avg_t).over(w)).cast("double") / 10.0
+    delta = F.coalesce(exact_delta, F.col("avg_resolution_hrs") - F.lag("avg_resolution_hrs").over(w))
     return m.select(
         MONTH,
         F.col("total").alias("total_incidents"),
@@ -79,11 +80,11 @@ def rolling_breach_rate(clean: DataFrame, months: int = 3) -> DataFrame:
 
 def monthly_trend(clean_export: DataFrame, months: int = 3) -> DataFrame:
     """The exported monthly trend of the export preset (ties to even on exact values)."""
-    m = monthly_aggregates(clean_export, "resolution_hrs_calc", count_col="incident_id")
+    m = monthly_aggregates(clean_export, "resolution_hrs_calc", count_col="incident_id", mode="half_even")
     w = _month_order()
     m = m.withColumns(
         {
-            "avg_resolution_hrs": mean_rounded(F.col("_hours_units"), F.col("_hours_n"), mode="half_even"),
+            "avg_resolution_hrs": F.col("_avg_hours"),
             "breach_rate_pct": round_ratio("breached", "total", digits=1, factor=100, mode="half_even"),
         }
     )
@@ -148,8 +149,7 @@ def monthly_trend_by_group(clean: DataFrame, group: str = "assignment_group") ->
         .agg(
             F.count(F.lit(1)).alias("total_incidents"),
             F.count_if(F.col("sla_breached") == "Yes").alias("sla_breached_count"),
-            F.sum(to_units("calc_resolution_hrs")).alias("_u"),
-            F.count("calc_resolution_hrs").alias("_n"),
+            mean_of("calc_resolution_hrs").alias("avg_resolution_hrs"),
         )
     )
     return m.select(
@@ -158,7 +158,7 @@ def monthly_trend_by_group(clean: DataFrame, group: str = "assignment_group") ->
         "total_incidents",
         "sla_breached_count",
         round_ratio("sla_breached_count", "total_incidents", digits=1, factor=100).alias("breach_rate_pct"),
-        mean_rounded(F.col("_u"), F.col("_n")).alias("avg_resolution_hrs"),
+        "avg_resolution_hrs",
     )
 
 

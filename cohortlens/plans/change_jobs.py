@@ -33,14 +33,11 @@ def _apply_batches(
     delta: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
     batches_per_commit: int,
-    stop_after: int | None,
 ) -> DataFrame:
     """Seed the table once, then append each pending file's reduced rows as one commit."""
     if table.latest() is None:
         table.commit(seed(), 0, [])
     todo = pending_batches(delta, table.applied_batches())
-    if stop_after is not None:
-        todo = todo[:stop_after]
     for i in range(0, len(todo), batches_per_commit):
         group = todo[i : i + batches_per_commit]
         rows = delta.where(F.col("export_batch").isin(group))
@@ -55,13 +52,11 @@ def incremental_clean_merge_job(
     delta: DataFrame,
     root: str,
     batches_per_commit: int = 1,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Keep-first ticket table: the full export, then each change file once.
 
     Each file's rows are committed as one part; reading keeps the earliest
-    arrival per non-blank id over the base and all parts.  ``stop_after`` limits how many files this run
-    applies (a planned stop, used to show that a later run resumes exactly).
+    arrival per non-blank id over the base and all parts.
     """
     table = VersionedTable(spark, root, merge=changes.merge_keep_first)
     return _apply_batches(
@@ -70,7 +65,6 @@ def incremental_clean_merge_job(
         delta,
         lambda rows: changes.tag_source(rows, "delta"),
         batches_per_commit,
-        stop_after,
     )
 
 
@@ -80,7 +74,6 @@ def ticket_current_state_job(
     delta: DataFrame,
     root: str,
     batches_per_commit: int = 1,
-    stop_after: int | None = None,
 ) -> DataFrame:
     """Current-state ticket table: newest exported record per ticket, upserted per file.
 
@@ -94,5 +87,4 @@ def ticket_current_state_job(
         delta,
         changes.delta_as_current_state,
         batches_per_commit,
-        stop_after,
     )

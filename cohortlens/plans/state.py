@@ -18,6 +18,7 @@ local disk, HDFS or an object store.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -72,11 +73,16 @@ class VersionedTable:
             stream.close()
 
     def _write_text(self, path: str, text: str) -> None:
-        stream = self._fs().create(self._jpath(path), True)
+        """Write a file that appears whole or not at all, and never in place of another one."""
+        fs, target, draft = self._fs(), self._jpath(path), self._jpath(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft, False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        if fs.exists(target) or not fs.rename(draft, target):
+            fs.delete(draft, False)
+            raise FileExistsError(f"{path} was committed by another run")
 
     # ---- commit records ---------------------------------------------------
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.sources.tables import spread_small_input
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -63,8 +62,8 @@ def read_text_csv(spark: SparkSession, path: str, with_position: bool = False) -
             F.col("_metadata.file_path").alias("_source_file"),
             F.monotonically_increasing_id().alias("_source_position"),
         )
-        return spread_small_input(positioned)
-    return spread_small_input(df.select(*text))
+        return positioned
+    return df.select(*text)
 
 
 def typed_raw_from_text(text: DataFrame) -> DataFrame:

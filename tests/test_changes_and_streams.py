@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import changes, cleaning
 from cohortlens.plans import change_jobs
+from cohortlens.plans.state import VersionedTable
 from cohortlens.streaming import change_streams
 from tests.helpers import rows_of
 from tests.rows import delta_table, raw_table
@@ -55,7 +57,20 @@ def test_keep_first_merge_equals_union_dedup(spark):
     assert got == {"A": (1, "raw"), "B": (3, "raw"), "C": (11, "delta"), "D": (22, "delta")}
 
 
-def test_batch_jobs_resume_and_ignore_batching(spark, work_dir):
+def _fail_in_second_append(monkeypatch):
+    """A job that dies after writing its second file's rows and before recording them."""
+    record, done = VersionedTable._record, []
+
+    def stopped(self, commit):
+        done.append(commit)
+        if len(done) == 3:  # the base, the first file, the second file
+            raise RuntimeError("stopped")
+        return record(self, commit)
+
+    monkeypatch.setattr(VersionedTable, "_record", stopped)
+
+
+def test_batch_jobs_resume_and_ignore_batching(spark, work_dir, monkeypatch):
     raw, delta = _fixture(spark)
     for job, one_shot in (
         (change_jobs.incremental_clean_merge_job, changes.incremental_clean_merge),
@@ -63,7 +78,10 @@ def test_batch_jobs_resume_and_ignore_batching(spark, work_dir):
     ):
         expected = rows_of(one_shot(raw, delta))
         root = os.path.join(work_dir, job.__name__)
-        job(spark, raw, delta, root, stop_after=1)  # a planned stop after the first file
+        with monkeypatch.context() as broken:
+            _fail_in_second_append(broken)
+            with pytest.raises(RuntimeError, match="stopped"):
+                job(spark, raw, delta, root)
         resumed = job(spark, raw, delta, root)
         assert rows_of(resumed) == expected
         again = job(spark, raw, delta, root)  # nothing left to apply

@@ -8,7 +8,7 @@ so no digest can collide.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.work import WorkTables
@@ -20,6 +20,11 @@ FIRST_BYTES = 48
 WIDEN = 16
 
 
+def comparable_text(text: Column) -> Column:
+    """The bytes by which texts are compared: A-Z lower-cased, null as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower()).cast("binary")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: the id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -36,8 +41,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     without an id counts in its group and stays only where no equal row has an id.
     """
     tables = WorkTables(docs.sparkSession, "exact-dedup")
-    text = F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, UPPER.lower()).cast("binary")
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("rest")).select(
+    rows = docs.select(F.col(id_col).alias("id"), comparable_text(F.col(text_col)).alias("rest")).select(
         "id", F.sha2("rest", 256).alias("sha"), F.octet_length("rest").cast("long").alias("grp"), "rest"
     )
     settled, width, step = [], FIRST_BYTES, 0

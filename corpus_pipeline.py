@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.exact_dedup import exact_duplicates
+from cohortlens.llm.exact_dedup import comparable_text, exact_duplicates
 from cohortlens.llm.packing import pack_documents
 from cohortlens.llm.secrets import redact_secrets
 from cohortlens.llm.simhash import simhash_groups
@@ -25,14 +25,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each set with equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each set with equal texts; of rows that repeat an id with its text, one.
+
+    Rows are told apart by id and text together, so ids may repeat or be null.
+    """
+    kept = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "text_sha256").alias("_copy")).distinct()
+    keyed = docs.withColumn("_copy", F.struct("doc_id", F.sha2(comparable_text(F.col("text")), 256)))
+    return keyed.dropDuplicates(["_copy"]).join(kept, "_copy", "left_semi").drop("_copy")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
+    """One document, the one with the smallest id, of each group of near duplicates.
+
+    Rows with one id share their fate, and so do those without an id.
+    """
     groups = simhash_groups(docs, words=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.text import is_blank
+from cohortlens.functions.text import is_blank, trim_spaces
 from cohortlens.functions.vocab import RAW_COLUMNS, TICKET_TEXT_COLUMNS
 from cohortlens.operators.cleaning import keep_first
 
@@ -114,3 +114,19 @@ def export_batch_audit(delta: DataFrame) -> DataFrame:
         "first_exported_at",
         "last_exported_at",
     )
+
+
+def without_withdrawn(state: DataFrame, notices: DataFrame) -> DataFrame:
+    """Current tickets without those withdrawn at or after their last export.
+
+    Ids are compared without leading and trailing spaces; blank notices match
+    nothing.  Only a ticket's last notice matters, so repeated and late notices
+    change nothing, and a ticket that is exported again later stays.
+    """
+    last = (
+        notices.where(~is_blank("incident_id"))
+        .groupBy(trim_spaces("incident_id").alias("_ticket"))
+        .agg(F.max("withdrawn_at").alias("_withdrawn_at"))
+    )
+    gone = F.col("exported_at").isNull() | (F.col("_withdrawn_at") >= F.col("exported_at"))
+    return state.join(last, (trim_spaces("incident_id") == F.col("_ticket")) & gone, "left_anti")

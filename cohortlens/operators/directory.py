@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIRECTORY_COLUMNS: tuple[str, ...] = (
@@ -32,6 +32,22 @@ def user_directory_current(directory: DataFrame) -> DataFrame:
     )
 
 
-def current_departments(directory: DataFrame) -> DataFrame:
-    """Caller id -> department of its current directory version."""
-    return user_directory_current(directory).select("user_id", "department")
+def ticket_caller_as_of(clean_export: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each ticket with its caller's department and site as they were when it was opened.
+
+    A version holds until the caller's next one, so a ticket meets one version at
+    most and a caller with very many tickets stays a plain join that Spark can split.
+    """
+    ordered = Window.partitionBy("caller").orderBy("version_at")
+    versions = directory.dropDuplicates(["user_id", "updated_at"]).select(
+        F.col("user_id").alias("caller"),
+        F.col("department").alias("caller_department"),
+        F.col("location").alias("caller_location"),
+        F.col("updated_at").alias("version_at"),
+    )
+    versions = versions.withColumn("_until", F.lead("version_at").over(ordered))
+    current = (F.col("opened_at") >= F.col("version_at")) & (F.col("_until").isNull() | (F.col("opened_at") < F.col("_until")))
+    tickets = clean_export.select("incident_id", "user_id", "opened_at")
+    return tickets.join(versions, (F.col("user_id") == F.col("caller")) & current, "left").select(
+        "incident_id", "user_id", "opened_at", "caller_department", "caller_location", "version_at"
+    )

@@ -661,3 +661,63 @@ SELECT (SELECT CAST(sum(total_incidents) AS BIGINT) FROM trend) AS total_inciden
   (SELECT {mean_tenths('v')} FROM {_UNPIVOT}) AS avg_retention_pct,
   (SELECT cohort_month FROM drops ORDER BY drop_pp, cohort_month LIMIT 1) AS best_cohort,
   (SELECT drop_pp FROM drops ORDER BY drop_pp, cohort_month LIMIT 1) AS best_cohort_drop_pp"""
+
+_DONE = "state IN ('Resolved', 'Closed')"
+RESOLUTION_SLA_BY_GROUP_MONTH_SQL = f"""{SQL_CLEAN}
+SELECT assignment_group, incident_month, count(*) AS total_resolved, count(*) FILTER (WHERE sla_breached = 'Yes') AS breaches,
+  {round_ratio("count(*) FILTER (WHERE sla_breached = 'Yes')", 'count(*)', 1, 100)} AS breach_rate_pct
+FROM clean_sql WHERE {_DONE} AND incident_month IS NOT NULL GROUP BY 1, 2"""
+
+OPEN_BACKLOG_BY_GROUP_SQL = f"""{SQL_CLEAN},
+t AS (SELECT assignment_group AS g, incident_month AS m, strftime(resolved_at, '%Y-%m') AS r, {_DONE} AS done,
+  {_DONE} AND (resolved_at IS NULL OR resolved_at < opened_at) AS lost FROM clean_sql WHERE opened_at IS NOT NULL),
+e AS (SELECT g, m, 1 AS o, 0 AS r, 0 AS u FROM t WHERE NOT lost UNION ALL SELECT g, r, 0, 1, 0 FROM t WHERE done AND NOT lost
+  UNION ALL SELECT g, m, 0, 0, 1 FROM t WHERE lost),
+c AS (SELECT g, m, sum(o)::BIGINT AS o, sum(r)::BIGINT AS r, sum(u)::BIGINT AS u FROM e GROUP BY 1, 2)
+SELECT a.g AS assignment_group, a.m AS month, a.o AS opened, a.r AS resolved, a.u AS unknown_end,
+  (SELECT sum(b.o - b.r)::BIGINT FROM c b WHERE b.g = a.g AND b.m <= a.m) AS backlog FROM c a"""
+
+USER_LIFECYCLE_BY_MONTH_SQL = f"""{SQL_CLEAN},
+a AS (SELECT DISTINCT user_id AS u, CAST(incident_month || '-01' AS DATE) AS m FROM clean_sql
+  WHERE user_id IS NOT NULL AND incident_month IS NOT NULL),
+f AS (SELECT u, min(m) AS first FROM a GROUP BY 1),
+months AS (SELECT m FROM a UNION SELECT CAST(m + INTERVAL 1 MONTH AS DATE) FROM a),
+x AS (SELECT c.m, f.u, f.first, EXISTS (SELECT 1 FROM a WHERE a.u = f.u AND a.m = c.m) AS here,
+  EXISTS (SELECT 1 FROM a WHERE a.u = f.u AND a.m = c.m - INTERVAL 1 MONTH) AS before FROM months c CROSS JOIN f)
+SELECT strftime(m, '%Y-%m') AS incident_month, count(*) FILTER (WHERE here) AS active_users,
+  count(*) FILTER (WHERE here AND first = m) AS new_users, count(*) FILTER (WHERE here AND before) AS retained_users,
+  count(*) FILTER (WHERE here AND NOT before AND first < m) AS returning_users, count(*) FILTER (WHERE before AND NOT here) AS lost_users
+FROM x WHERE m <= (SELECT max(m) FROM a) GROUP BY m"""
+
+RESOLUTION_HOURS_PERCENTILES_SQL = f"""{SQL_CLEAN}
+SELECT priority, incident_month, count(*) AS total_resolved, quantile_disc(calc_resolution_hrs, 0.5) AS p50_hrs,
+  quantile_disc(calc_resolution_hrs, 0.9) AS p90_hrs, quantile_disc(calc_resolution_hrs, 0.95) AS p95_hrs
+FROM clean_sql WHERE {_DONE} AND calc_resolution_hrs IS NOT NULL AND incident_month IS NOT NULL GROUP BY 1, 2"""
+
+
+def _period_measures(level: str, period: str, group: str) -> str:
+    rate = "CASE WHEN sum(total_incidents) > 0 THEN 100.0::DOUBLE * sum(sla_breached_count) / sum(total_incidents) ELSE 0.0::DOUBLE END"
+    incident, cohort = period.format("incident_month"), period.format("cohort_month")
+    return (
+        f"SELECT 'incident' AS axis, '{level}' AS level, {incident} AS period, sum(total_incidents)::BIGINT AS total_incidents, "
+        f"{rate} AS overall_breach_rate, NULL::DOUBLE AS avg_resolution_hrs FROM trend {group} UNION ALL "
+        f"SELECT 'cohort', '{level}', {cohort}, NULL, NULL, {mean_tenths('avg_hrs')} FROM quality {group}"
+    )
+
+
+DASHBOARD_MEASURES_BY_PERIOD_SQL = f"{EXPORT_ALL} " + " UNION ALL ".join(
+    (
+        _period_measures("month", "{}", "GROUP BY 3"),
+        _period_measures("year", "substr({}, 1, 4)", "GROUP BY 3"),
+        _period_measures("total", "'all'", ""),
+    )
+)
+
+TICKET_CALLER_AS_OF_SQL = f"""{EXPORT_CLEAN}
+SELECT c.incident_id, c.user_id, c.opened_at, d.department AS caller_department, d.location AS caller_location, d.updated_at AS version_at
+FROM clean_export c ASOF LEFT JOIN (SELECT DISTINCT ON (user_id, updated_at) * FROM user_directory) d
+  ON c.user_id = d.user_id AND c.opened_at >= d.updated_at"""
+
+TICKET_WITHDRAWAL_SYNC_SQL = f"""SELECT s.* FROM ({TICKET_CURRENT_STATE_UPSERT_SQL}) s WHERE NOT EXISTS (
+  SELECT 1 FROM incident_withdrawal w WHERE trim(w.incident_id, ' ') = trim(s.incident_id, ' ')
+  AND trim(w.incident_id, ' ') <> '' AND (s.exported_at IS NULL OR w.withdrawn_at >= s.exported_at))"""

@@ -32,19 +32,63 @@ def summary_headline(clean_export: DataFrame) -> DataFrame:
     )
 
 
-def measure_total_incidents(trend: DataFrame) -> DataFrame:
-    return trend.agg(F.sum("total_incidents").alias("total_incidents"))
+def _total_incidents() -> Column:
+    return F.sum("total_incidents")
 
 
-def measure_breach_rate(trend: DataFrame) -> DataFrame:
+def _breach_rate() -> Column:
+    n = _total_incidents()
+    return F.when(n > 0, F.lit(100.0) * F.sum("sla_breached_count") / n).otherwise(F.lit(0.0))
+
+
+def measure_total_incidents(trend: DataFrame, *by: str) -> DataFrame:
+    """Tickets of the monthly trend, in total or for each value of ``by``."""
+    return trend.groupBy(*by).agg(_total_incidents().alias("total_incidents"))
+
+
+def measure_breach_rate(trend: DataFrame, *by: str) -> DataFrame:
     """Breaches over tickets, weighted by volume; 0.0 when there are no tickets."""
-    b, n = F.sum("sla_breached_count"), F.sum("total_incidents")
-    rate = F.when(n > 0, F.lit(100.0) * b / n).otherwise(F.lit(0.0))
-    return trend.agg(rate.alias("overall_breach_rate"))
+    return trend.groupBy(*by).agg(_breach_rate().alias("overall_breach_rate"))
 
 
-def measure_resolution_hours(quality: DataFrame) -> DataFrame:
-    return quality.agg(exact_mean_of_tenths("avg_hrs").alias("avg_resolution_hrs"))
+def measure_resolution_hours(quality: DataFrame, *by: str) -> DataFrame:
+    """Mean of the cohorts' mean hours, each cohort weighing the same."""
+    return quality.groupBy(*by).agg(exact_mean_of_tenths("avg_hrs").alias("avg_resolution_hrs"))
+
+
+def _periods(table: DataFrame, month: str) -> DataFrame:
+    """Each row once for its month, its year and the total, which is there without rows too."""
+    total = F.struct(F.lit("total").alias("level"), F.lit("all").alias("period"))
+    levels = F.array(
+        F.struct(F.lit("month").alias("level"), F.col(month).alias("period")),
+        F.struct(F.lit("year").alias("level"), F.substring(month, 1, 4).alias("period")),
+        total,
+    )
+    rows = table.select("*", F.inline(levels))
+    empty = table.sparkSession.range(1).select(F.inline(F.array(total)))
+    return rows.unionByName(empty, allowMissingColumns=True)
+
+
+def dashboard_measures_by_period(trend: DataFrame, quality: DataFrame) -> DataFrame:
+    """The three measures per month, per year and in total, as a table with subtotals shows them.
+
+    Tickets and breach rate follow the month of the incident, hours the cohort's month.
+    """
+    by_incident = _periods(trend, "incident_month").groupBy("level", "period").agg(
+        _total_incidents().alias("total_incidents"),
+        _breach_rate().alias("overall_breach_rate"),
+        F.lit(None).cast("double").alias("avg_resolution_hrs"),
+    )
+    by_cohort = measure_resolution_hours(_periods(quality, "cohort_month"), "level", "period").select(
+        "level",
+        "period",
+        F.lit(None).cast("long").alias("total_incidents"),
+        F.lit(None).cast("double").alias("overall_breach_rate"),
+        "avg_resolution_hrs",
+    )
+    axes = (("incident", by_incident), ("cohort", by_cohort))
+    first, second = (df.select(F.lit(axis).alias("axis"), "*") for axis, df in axes)
+    return first.unionByName(second)
 
 
 def best_retained_cohort(drops: DataFrame) -> DataFrame:

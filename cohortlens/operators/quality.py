@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import mean_of, round_ratio, round_value, to_units
@@ -124,3 +124,24 @@ def reopen_rate_by_cohort(clean: DataFrame) -> DataFrame:
         round_ratio("reopened", "tickets", digits=1, factor=100).alias("reopen_rate_pct"),
         round_ratio("_reopens", "tickets", digits=2).alias("avg_reopen_count"),
     )
+
+
+def resolution_hours_percentiles(clean: DataFrame) -> DataFrame:
+    """Hours that half, 90 % and 95 % of finished tickets stay within, per priority and month (SQL preset).
+
+    Each is an actual ticket's hours.  Tickets are counted per value first, so
+    the ordered step sees each different value once, however many tickets have it.
+    """
+    group, hours = ["priority", "incident_month"], "calc_resolution_hrs"
+    done = clean.where(F.col("state").isin(list(DONE_STATES)) & F.col(hours).isNotNull() & F.col("incident_month").isNotNull())
+    values = done.groupBy(*group, hours).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = values.select(
+        *group,
+        hours,
+        F.sum("_n").over(Window.partitionBy(*group)).alias("_total"),
+        F.sum("_n").over(Window.partitionBy(*group).orderBy(hours).rowsBetween(Window.unboundedPreceding, 0)).alias("_within"),
+    )
+    return ranked.groupBy(*group).agg(
+        F.max("_total").alias("total_resolved"),
+        *(F.min(F.when(F.col("_within") * 100 >= F.col("_total") * p, F.col(hours))).alias(f"p{p}_hrs") for p in (50, 90, 95)),
+    )

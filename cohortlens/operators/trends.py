@@ -8,10 +8,11 @@ the previous month that has data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import mean_of, round_ratio, tenths
+from cohortlens.functions.vocab import DONE_STATES
 
 MONTH = "incident_month"
 
@@ -170,3 +171,77 @@ def breach_rate_by_priority_month(clean: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("sla_breached") == "Yes").alias("breached"))
     )
     return m.withColumn("breach_rate_pct", round_ratio("breached", "total", digits=1, factor=100))
+
+
+def _finished() -> Column:
+    return F.col("state").isin(list(DONE_STATES))
+
+
+def resolution_sla_by_group_month(clean: DataFrame) -> DataFrame:
+    """Breach rate of finished tickets per assignment group and month of opening (SQL preset)."""
+    m = (
+        clean.where(_finished() & F.col(MONTH).isNotNull())
+        .groupBy("assignment_group", MONTH)
+        .agg(F.count(F.lit(1)).alias("total_resolved"), F.count_if(F.col("sla_breached") == "Yes").alias("breaches"))
+    )
+    return m.withColumn("breach_rate_pct", round_ratio("breaches", "total_resolved", digits=1, factor=100))
+
+
+def open_backlog_by_group(clean: DataFrame) -> DataFrame:
+    """Tickets opened, resolved and still open at each month's end, per assignment group (SQL preset).
+
+    A finished ticket without a resolve time, or with one before its open time,
+    can't be placed; it only counts in ``unknown_end``.
+    """
+    placed = F.col("resolved_at") >= F.col("opened_at")
+    lost = _finished() & ~F.coalesce(placed, F.lit(False))
+    ended = F.date_format(F.to_date("resolved_at"), "yyyy-MM")
+
+    def event(month: Column, *counts: int) -> Column:
+        names = ("opened", "resolved", "unknown_end")
+        return F.struct(month.alias("month"), *(F.lit(n).alias(c) for c, n in zip(names, counts, strict=True)))
+
+    start = F.col(MONTH)
+    events = (
+        F.when(lost, F.array(event(start, 0, 0, 1)))
+        .when(_finished(), F.array(event(start, 1, 0, 0), event(ended, 0, 1, 0)))
+        .otherwise(F.array(event(start, 1, 0, 0)))
+    )
+    counted = (
+        clean.where(F.col("opened_at").isNotNull())
+        .select("assignment_group", F.inline(events))
+        .groupBy("assignment_group", "month")
+        .agg(*(F.sum(c).alias(c) for c in ("opened", "resolved", "unknown_end")))
+    )
+    so_far = Window.partitionBy("assignment_group").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return counted.withColumn("backlog", F.sum(F.col("opened") - F.col("resolved")).over(so_far))
+
+
+def user_lifecycle_by_month(clean: DataFrame) -> DataFrame:
+    """Active users per month: new, retained from the month before, returning, and lost since then (SQL preset).
+
+    Works on one row per user and active month, so a user's rows are bounded by the calendar.
+    """
+    active = clean.where(F.col("user_id").isNotNull() & F.col(MONTH).isNotNull()).select("user_id", MONTH).distinct()
+    per_user = Window.partitionBy("user_id").orderBy(MONTH)
+    following = F.date_format(F.add_months(F.to_date(F.concat(MONTH, F.lit("-01"))), 1), "yyyy-MM")
+    moves = active.withColumn("_following", following).select(
+        MONTH,
+        "_following",
+        F.lag("_following").over(per_user).alias("_expected"),
+        F.lead(MONTH).over(per_user).alias("_next"),
+    )
+    kind = F.when(F.col("_expected").isNull(), "new").when(F.col("_expected") == F.col(MONTH), "retained").otherwise("returning")
+    here = F.struct(F.col(MONTH), kind.alias("kind"))
+    gone = F.struct(F.col("_following").alias(MONTH), F.lit("lost").alias("kind"))
+    stays = F.col("_next").eqNullSafe(F.col("_following"))
+    counts = (
+        moves.select(F.inline(F.when(stays, F.array(here)).otherwise(F.array(here, gone))))
+        .groupBy(MONTH)
+        .agg(
+            F.count_if(F.col("kind") != "lost").alias("active_users"),
+            *(F.count_if(F.col("kind") == k).alias(f"{k}_users") for k in ("new", "retained", "returning", "lost")),
+        )
+    )
+    last = F.max(F.when(F.col("active_users") > 0, F.col(MONTH))).over(Window.partitionBy())
+    return counts.withColumn("_last", last).where(F.col(MONTH) <= F.col("_last")).drop("_last")

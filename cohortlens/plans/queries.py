@@ -25,7 +25,13 @@ from cohortlens.operators import (
 )
 from cohortlens.plans import batch_jobs, change_jobs
 from cohortlens.session import new_work_folder
-from cohortlens.sources.tables import read_incident_delta, read_incident_raw, read_user_directory, table_path
+from cohortlens.sources.tables import (
+    read_incident_delta,
+    read_incident_raw,
+    read_incident_withdrawal,
+    read_user_directory,
+    table_path,
+)
 from cohortlens.streaming import change_streams
 
 # Slicer selection used by the ticket-detail query: finished, urgent tickets.
@@ -381,3 +387,35 @@ def streaming_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     return change_streams.stream_cohort_activity(
         spark, read_incident_raw(spark, folder), table_path(folder, "incident_delta"), root
     )
+
+
+# ---- tickets and callers over time ------------------------------------------
+
+
+def resolution_sla_by_group_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.resolution_sla_by_group_month(_sql_clean(spark, folder))
+
+
+def open_backlog_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.open_backlog_by_group(_sql_clean(spark, folder))
+
+
+def user_lifecycle_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.user_lifecycle_by_month(_sql_clean(spark, folder))
+
+
+def resolution_hours_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.resolution_hours_percentiles(_sql_clean(spark, folder))
+
+
+def dashboard_measures_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.dashboard_measures_by_period(_trend(spark, folder), _quality_export(spark, folder))
+
+
+def ticket_caller_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return directory.ticket_caller_as_of(_export_clean(spark, folder), read_user_directory(spark, folder))
+
+
+def ticket_withdrawal_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The maintained current-state table without withdrawn tickets."""
+    return changes.without_withdrawn(ticket_current_state_upsert(spark, folder), read_incident_withdrawal(spark, folder))

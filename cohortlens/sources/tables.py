@@ -42,10 +42,20 @@ USER_DIRECTORY_SCHEMA = T.StructType(
     ]
 )
 
+INCIDENT_WITHDRAWAL_SCHEMA = T.StructType(
+    [
+        T.StructField("notice_seq", T.LongType()),
+        T.StructField("incident_id", _S),
+        T.StructField("withdrawn_at", T.TimestampNTZType()),
+        T.StructField("reason", _S),
+    ]
+)
+
 SCHEMAS = {
     "incident_raw": INCIDENT_RAW_SCHEMA,
     "incident_delta": INCIDENT_DELTA_SCHEMA,
     "user_directory": USER_DIRECTORY_SCHEMA,
+    "incident_withdrawal": INCIDENT_WITHDRAWAL_SCHEMA,
 }
 
 
@@ -69,3 +79,7 @@ def read_incident_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_user_directory(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "user_directory")
+
+
+def read_incident_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "incident_withdrawal")

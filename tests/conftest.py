@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("incident_raw", "incident_delta", "user_directory")
+TABLES = ("incident_raw", "incident_delta", "user_directory", "incident_withdrawal")
 
 
 @pytest.fixture(scope="session")

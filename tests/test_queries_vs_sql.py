@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows
 NAMES = sorted(
     n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n)) and hasattr(duckdb_sql, n.upper() + "_SQL")
 )
-SLOW = {"incremental_clean_merge", "ticket_current_state_upsert"}
+SLOW = {"incremental_clean_merge", "ticket_current_state_upsert", "ticket_withdrawal_sync"}
 
 
 @pytest.mark.parametrize("name", NAMES)

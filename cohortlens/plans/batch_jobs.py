@@ -223,6 +223,15 @@ def dataset_path(out_folder: str, name: str) -> str:
     return os.path.join(out_folder, f"{name}.csv")
 
 
+def _clean_export_path(out_folder: str) -> str:
+    return os.path.join(out_folder, "_clean.parquet")
+
+
+def read_clean_export(spark: SparkSession, out_folder: str) -> DataFrame:
+    """The clean tickets that an export run stored."""
+    return spark.read.parquet(_clean_export_path(out_folder))
+
+
 def run_counts(raw: DataFrame, clean: DataFrame, long: DataFrame, wide: DataFrame) -> DataFrame:
     """Run metrics: raw size and width, duplicates removed, clean rows, cohorts, oldest age tracked."""
     parts = [
@@ -250,9 +259,12 @@ def cohort_export_run(spark: SparkSession, raw_text: DataFrame, out_folder: str)
     long and wide retention matrices, the monthly trend and the resolution
     quality, writes the five datasets as CSV under their fixed names, writes
     the run reports, and returns (dataset, row_count) read from the files.
+    Columns that the raw export lacks are left out of the clean dataset.
     """
-    raw = typed_raw_from_text(raw_text.select(*RAW_COLUMNS))
-    clean = _stored(spark, cleaning.clean_incidents_export(raw), os.path.join(out_folder, "_clean.parquet"))
+    raw = typed_raw_from_text(raw_text)
+    missing = [c for c in RAW_COLUMNS if c not in raw_text.columns]
+    clean = _stored(spark, cleaning.clean_incidents_export(raw).drop(*missing), _clean_export_path(out_folder))
+    schemas = EXPORT_SCHEMAS | {"cohort_clean": T.StructType([f for f in EXPORT_SCHEMAS["cohort_clean"] if f.name not in missing])}
     long = _stored(spark, retention.retention_long_export(clean), os.path.join(out_folder, "_long.parquet"))
     wide = retention.retention_wide(long)
     trend = trends.monthly_trend(clean)
@@ -266,8 +278,8 @@ def cohort_export_run(spark: SparkSession, raw_text: DataFrame, out_folder: str)
         "resolution_quality": quality_table,
     }
     for name, df in results.items():
-        write_csv(df.select(*EXPORT_SCHEMAS[name].fieldNames()), dataset_path(out_folder, name), single_file=name != "cohort_clean")
-    written = {n: read_typed_csv(spark, dataset_path(out_folder, n), EXPORT_SCHEMAS[n]) for n in EXPORT_DATASETS}
+        write_csv(df.select(*schemas[name].fieldNames()), dataset_path(out_folder, name), single_file=name != "cohort_clean")
+    written = {n: read_typed_csv(spark, dataset_path(out_folder, n), schemas[n]) for n in EXPORT_DATASETS}
 
     # Reports read the small written results instead of recomputing them.
     w_wide, w_trend, w_quality = written["cohort_matrix_wide"], written["monthly_trend"], written["resolution_quality"]
@@ -276,7 +288,7 @@ def cohort_export_run(spark: SparkSession, raw_text: DataFrame, out_folder: str)
         "retention_drop_points": retention.retention_drop_points(w_wide),
         "recent_months": trends.recent_months(w_trend),
         "top_breach_cohorts": quality.top_breach_cohorts(w_quality),
-        "run_counts": run_counts(raw, clean, long, w_wide),
+        "run_counts": run_counts(raw.drop(*missing), clean, long, w_wide),
     }
     for name, df in reports.items():
         write_csv(df, os.path.join(out_folder, "report", name), single_file=True)

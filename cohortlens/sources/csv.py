@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions.vocab import TICKET_TEXT_COLUMNS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -67,8 +68,15 @@ def read_text_csv(spark: SparkSession, path: str, with_position: bool = False) -
 
 
 def typed_raw_from_text(text: DataFrame) -> DataFrame:
-    """Raw ticket rows read as text, with the arrival column typed back to a number."""
-    return text.withColumn("ingest_seq", F.col("ingest_seq").try_cast("long"))
+    """Raw ticket rows for the cleaning rules, from an export read as text.
+
+    An export without ``ingest_seq`` is ordered by file name and position in the
+    file, so it must be read with ``with_position``.  Other columns that it lacks
+    are NULL, and further ones are left out.
+    """
+    arrival = F.col("ingest_seq").try_cast("long") if "ingest_seq" in text.columns else F.struct("_source_file", "_source_position")
+    columns = (F.col(c) if c in text.columns else F.lit(None).cast("string").alias(c) for c in TICKET_TEXT_COLUMNS)
+    return text.select(arrival.alias("ingest_seq"), *columns)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

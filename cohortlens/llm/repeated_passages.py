@@ -85,6 +85,20 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     return text[first], hashes[anchor[first]], start[first], np.diff(np.append(first, len(anchor)))
 
 
+def _packed_ids(ids: np.ndarray) -> bytes:
+    """Ids in rising order as the first one and the steps between them, each in as few bytes as the widest takes."""
+    steps = np.diff(ids.astype(np.uint64))
+    narrow = steps.astype(np.min_scalar_type(steps.max(initial=0)))
+    return ids[:1].astype("<i8").tobytes() + bytes([narrow.itemsize]) + narrow.tobytes()
+
+
+def _unpacked_ids(packed: bytes) -> np.ndarray:
+    if len(packed) < 9:
+        return np.zeros(0, np.int64)
+    steps = np.frombuffer(packed, f"<u{packed[8]}", offset=9).astype(np.uint64)
+    return np.cumsum(np.append(np.frombuffer(packed[:8], "<u8"), steps), dtype=np.uint64).view(np.int64)
+
+
 def _chunks(batch: pa.RecordBatch, column: int = 1) -> Iterator[tuple[list[int], list[bytes]]]:
     """Row numbers and UTF-8 texts in chunks of bounded size; a text longer than a chunk is cut by the caller."""
     rows, texts, size = [], [], 0
@@ -144,7 +158,8 @@ def _shared_anchors(docs: DataFrame, length: int, total: int) -> DataFrame:
                 doc = ids[np.array(rows)[text]].astype(np.int64)
                 group = (anchor % np.uint64(groups)).astype(np.int64)
                 # those known here pass the next step as they are; the first of each still tells the others
-                out = [(-1 - int(ids[rows[0]] or 0) % groups, doc[shared], anchor[shared])]
+                known = np.flatnonzero(shared)[np.argsort(doc[shared], kind="stable")]
+                out = [(-1 - int(ids[rows[0]] or 0) % groups, doc[known], anchor[known])]
                 doc, anchor, group = doc[first], anchor[first], group[first]
                 order = np.lexsort((doc, group))
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
@@ -152,14 +167,14 @@ def _shared_anchors(docs: DataFrame, length: int, total: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([g for g, _, _ in out], pa.int64()),
-                        pa.array([d.tobytes() for _, d, _ in out], pa.binary()),
+                        pa.array([_packed_ids(d) for _, d, _ in out], pa.binary()),
                         pa.array([(a >> np.uint64(32)).astype("<u4").tobytes() for _, _, a in out], pa.binary()),
                     ],
                     ["grp", "docs", "anchors"],
                 )
 
     def unpacked(docs: pa.Array, anchors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        doc = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(d, np.int64) for d in docs)])
+        doc = np.concatenate([np.zeros(0, np.int64), *map(_unpacked_ids, docs)])
         anchor = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(a, "<u4") for a in anchors)]).astype(np.int64)
         return doc, anchor
 

@@ -122,6 +122,13 @@ def test_suffix_arrays():
         assert suffix_array(np.frombuffer(text, np.uint8), 42).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_packed_ids_come_back():
+    for ids in ([], [5], [-(1 << 63), -1, 0, 0, (1 << 63) - 1], [7, 7, 300, 70_000], list(range(100, 500, 3))):
+        packed = repeated_passages._packed_ids(np.array(ids, np.int64))
+        assert repeated_passages._unpacked_ids(packed).tolist() == ids
+    assert len(packed) == 9 + 133
+
+
 def test_repeated_passages(docs, no_docs, texts):
     raw = {i: (t or "").encode() for i, t in texts.items()}
     first: dict[bytes, int] = {}

@@ -4,20 +4,25 @@ A small network sees the words on both sides of a place and predicts the one in
 it.  Summed over all places, the log-probabilities are a document's pseudo
 log-likelihood: fluent text scores high, shuffled or garbled text low.
 
-The vocabulary comes from counts over the whole corpus.  Every task trains the
-network on all of its documents, masking some words of each, from the same first
-weights, and the results are averaged by the words they have seen.
+The network knows the most frequent words by themselves and the others by classes.
+A word of a class has the class's probability times the word's share of all
+occurrences of the class, from a table of the counts of every word in the corpus.
+
+Every task trains the network on all of its documents, masking some words of each,
+from the same first weights, and the results are averaged by the words they have seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +31,9 @@ from cohortlens.llm.work import WorkTables
 
 #: A word's id has two digits of this base; the network predicts one after the other.
 BASE = 32
-#: Ids for the most frequent words; the other words share the rest by their checksum.
+#: Ids for the most frequent words; the others fall into one class for each id left, by their checksum.
 FREQUENT = 800
+CLASSES = BASE * BASE - FREQUENT
 #: Words seen on either side.
 WINDOW = 2
 UNITS = 16
@@ -117,18 +123,21 @@ def _add_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray, scale: float
 
 
 class _WordIds(dict):
-    """Ids of the frequent words; any other word gets one of the shared ids."""
+    """Ids of the frequent words; any other word gets the id of its class."""
 
     def __missing__(self, word: str) -> int:
-        known = FREQUENT + crc32(word.encode("utf-8", "replace")) % (BASE * BASE - FREQUENT)
+        known = FREQUENT + crc32(word.encode("utf-8", "replace")) % CLASSES
         if len(self) < _REMEMBERED:
             self[word] = known
         return known
 
 
-def _gaps(texts: list[str], ids: _WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of all texts: the ids around each word, its own id, and the words of each text."""
-    words = [text.lower().split() for text in texts]
+def _words(texts: list[str]) -> list[list[str]]:
+    return [text.lower().split() for text in texts]
+
+
+def _gaps(words: list[list[str]], ids: _WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the words of all texts: the ids around each word, its own id, and the number of words of each text."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     flat = np.full(int(sizes.sum()) + WINDOW * (len(words) + 1), BASE * BASE, np.int32)  # the edge of a text
     place = np.arange(sizes.sum()) + WINDOW * (np.repeat(np.arange(len(words)), sizes) + 1)
@@ -137,7 +146,7 @@ def _gaps(texts: list[str], ids: _WordIds) -> tuple[np.ndarray, np.ndarray, np.n
     return around, flat[place], sizes
 
 
-def _in_parts(texts: pd.Series) -> Iterator[list[str]]:
+def _in_parts(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Lists of whole texts with about a million characters each."""
     part, size = [], 0
     for text in texts:
@@ -150,11 +159,28 @@ def _in_parts(texts: pd.Series) -> Iterator[list[str]]:
         yield part
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text") -> list[str]:
-    """The most frequent lower-cased words of all texts, most frequent first."""
-    words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
-    return [row["word"] for row in counts.collect()]
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` and ``n``, its occurrences, of every lower-cased word of all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in _in_parts(batch.column(0).to_pylist()):
+                found = Counter(chain.from_iterable(_words(texts)))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    return docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def frequent_words(counts: DataFrame) -> list[str]:
+    """The most frequent words, most frequent first."""
+    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+
+
+def class_shares(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``word`` and ``log_share``, the logarithm of its share of its class, of every word outside the vocabulary."""
+    others = counts.where(~F.col("word").isin(vocabulary)).withColumn("class", F.crc32(F.col("word").cast("binary")) % CLASSES)
+    totals = others.groupBy("class").agg(F.sum("n").alias("total"))
+    return others.join(F.broadcast(totals), "class").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
 
 
 def train(docs: DataFrame, vocabulary: list[str], tables: WorkTables, text_col: str = "text") -> WindowNetwork:
@@ -165,7 +191,7 @@ def train(docs: DataFrame, vocabulary: list[str], tables: WorkTables, text_col:
         rng = np.random.default_rng(5)
         for batch in batches:
             for texts in _in_parts(batch["text"]):
-                around, word, _ = _gaps(texts, ids)
+                around, word, _ = _gaps(_words(texts), ids)
                 order = np.flatnonzero(rng.random(len(word)) < MASKED)
                 rng.shuffle(order)
                 for at in range(0, len(order), _BATCH):
@@ -198,23 +224,41 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts without words, null ones included, have a sum of 0 and a null mean.
     """
     tables = WorkTables(docs.sparkSession, "masked-lm")
-    vocabulary = frequent_words(docs, text_col)
+    counts = tables.store(count_words(docs, text_col), "word-counts")
+    vocabulary = frequent_words(counts)
     weights = train(docs, vocabulary, tables, text_col).packed()
 
-    @F.pandas_udf("n_words long, log_likelihood double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, network = _WordIds(zip(vocabulary, range(len(vocabulary)), strict=True)), WindowNetwork.unpacked(weights)
+        frequent = frozenset(vocabulary)
         for batch in batches:
-            sizes, sums = [], []
-            for texts in _in_parts(batch):
-                around, word, size = _gaps(texts, ids)
+            done = 0
+            for texts in _in_parts(batch.column(1).to_pylist()):
+                words = _words(texts)
+                around, word, sizes = _gaps(words, ids)
                 parts = [network.log_probabilities(around[:, i : i + _BATCH], word[i : i + _BATCH]) for i in range(0, len(word), _BATCH)]
                 ends = np.append(0.0, np.cumsum(np.concatenate([np.zeros(0), *parts]), dtype=float))
-                at = np.cumsum(np.append(0, size))
-                sizes.append(size)
-                sums.append(ends[at[1:]] - ends[at[:-1]])
-            yield pd.DataFrame({"n_words": np.concatenate(sizes), "log_likelihood": np.concatenate(sums)})
-
-    scored = docs.select(F.col(id_col), score(F.col(text_col)).alias("s")).select(id_col, "s.*")
-    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return scored.withColumn("mean_log_likelihood", mean)
+                at = np.cumsum(np.append(0, sizes))
+                others = [Counter(w for w in text if w not in frequent) for text in words]
+                starts = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
+                names = pa.array(list(chain.from_iterable(others)), pa.string())
+                times = pa.array(list(chain.from_iterable(c.values() for c in others)), pa.int32())
+                pairs = pa.StructArray.from_arrays([names, times], ["word", "times"])
+                columns = [pa.array(sizes), pa.array(ends[at[1:]] - ends[at[:-1]]), pa.ListArray.from_arrays(starts, pairs)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], ["id", "n_words", "network", "others"])
+                done += len(texts)
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    id_type = source.schema["id"].dataType.simpleString()
+    columns = f"id {id_type}, n_words long, network double, others array<struct<word: string, times: int>>"
+    scored = source.mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id())
+    scored = tables.store(scored, "scored")  # ids may repeat, so rows keep a number of their own
+    shares = scored.select("row", F.inline("others")).join(class_shares(counts, vocabulary), "word")
+    shares = shares.groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("shares"))
+    total = F.col("network") + F.coalesce("shares", F.lit(0.0))
+    return scored.join(shares, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_words",
+        total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -266,3 +267,16 @@ def test_language_model_prefers_real_order(spark):
     got = {r["doc_id"]: r for r in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert min(got[i]["mean_log_likelihood"] for i in range(40)) > max(got[100 + i]["mean_log_likelihood"] for i in range(3))
     assert [(got[i]["n_words"], got[i]["log_likelihood"], got[i]["mean_log_likelihood"]) for i in (200, 201)] == [(0, 0.0, None)] * 2
+
+
+def test_rare_words_are_scored_by_their_own_counts(spark):
+    frequent = " ".join(f"w{i}" for i in range(masked_lm.FREQUENT))
+    by_class: dict[int, list[str]] = {}
+    for i in range(1000):
+        by_class.setdefault(crc32(f"rare{i}".encode()) % masked_lm.CLASSES, []).append(f"rare{i}")
+    known, typo = next(words for words in by_class.values() if len(words) > 1)[:2]  # made-up words of one class
+    rows = [(i, frequent) for i in range(20)] + [(50, f"w1 w2 {known} w3 w4")] * 9 + [(51, f"w1 w2 {typo} w3 w4")]
+    got = masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    scores = {i: [r["log_likelihood"] for r in got if r["doc_id"] == i] for i in (50, 51)}
+    assert (len(got), len(scores[50])) == (30, 9)
+    assert np.allclose(np.array(scores[50]) - scores[51][0], np.log(9), atol=1e-4)

@@ -46,9 +46,9 @@ _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)>""",
     re.DOTALL,
 )
-_HIDDEN = re.compile(
-    r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.IGNORECASE
-)
+_MAY_HIDE = re.compile(r"hidden|style", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""")
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -108,6 +108,25 @@ def parse(page: str) -> Element:
     return root
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))  # of repeated attributes the first counts
+    if "hidden" in values:
+        return True
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in _STYLE_COMMENT.sub(" ", unescape(values.get("style", ""))).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.partition("!")
+        name, important = name.strip(), bool(mark)
+        if important or not style.get(name, (False, ""))[0]:
+            style[name] = (important, value.strip())
+    return style.get("display", (False, ""))[1] == "none" or style.get("visibility", (False, ""))[1] == "hidden"
+
+
 class Box:
     """Lines of text collected for one block."""
 
@@ -190,7 +209,7 @@ def visible_text(page: str | None) -> str:
                 box.inline.append("\n" if box.keep_space else "\v")
             elif child.name == "hr":
                 box.end_line()
-            elif child.name not in NEVER_SHOWN and not (child.attributes and _HIDDEN.search(child.attributes)):
+            elif child.name not in NEVER_SHOWN and not _hides(child.attributes):
                 if child.name in BLOCKS:
                     box.end_line()
                     boxes.append(Box(child, box.keep_space))

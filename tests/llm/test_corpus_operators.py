@@ -190,6 +190,21 @@ def test_visible_text():
     assert html_text.visible_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_only_attributes_that_hide_an_element_hide_it():
+    shown = [
+        'style="overflow: hidden !important"',
+        'title="a hidden gem"',
+        "aria-label='show hidden items'",
+        'data-note="display:none"',
+        "class=hidden",
+        'style="display:none; display:block"',
+        'style="/* display:none */ color:red"',
+    ]
+    hidden = ["hidden", "HIDDEN=''", 'id="a"hidden', 'style="color:red; Display : NONE !important; display:block"', "style=visibility:hidden"]
+    assert [html_text.visible_text(f"<div {a}>text</div>") for a in shown] == ["text"] * len(shown)
+    assert [html_text.visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
+
+
 def test_secrets():
     # made-up credentials
     key = "q7Zp2Lx9Vb4Nc8Rt1Wd6Ks3"

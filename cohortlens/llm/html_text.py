@@ -164,19 +164,32 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
     return out
 
 
-def _finish(box: Box, parent: Box) -> None:
-    """Hand a closed block's lines to the block around it."""
+def _open_row(boxes: list[Box]) -> Box | None:
+    """The nearest open row of the innermost table, whatever lies between."""
+    for box in reversed(boxes):
+        if box.element.name == "tr":
+            return box
+        if box.element.name == "table":
+            return None
+    return None
+
+
+def _finish(box: Box, around: list[Box]) -> None:
+    """Hand a closed block's lines to the block around it, and a cell's to its row."""
     box.end_line()
+    parent = around[-1]
     name, lines = box.element.name, box.lines
     if name in ("td", "th"):
-        row = parent if parent.element.name == "tr" else box
-        row.rows.append([lines])
-        if row is box:
+        if row := _open_row(around):
+            row.rows.append([lines])
+        else:
             parent.add(lines, False)
         return
     if name == "tr":
         cells = [cell for row in box.rows for cell in row]
-        (parent.rows.append(cells) if cells else parent.add(lines, False))
+        if cells:
+            parent.rows.append(cells)
+        parent.add(lines, False)  # what stands in the row outside its cells
         return
     if name in ("thead", "tbody", "tfoot") and parent.element.name == "table":
         parent.rows += box.rows
@@ -218,7 +231,7 @@ def visible_text(page: str | None) -> str:
         else:
             work.pop()
             if element.name in BLOCKS:
-                _finish(boxes.pop(), boxes[-1])
+                _finish(boxes.pop(), boxes)
     boxes[0].end_line()
     if boxes[0].rows:
         boxes[0].add(_aligned(boxes[0].rows), False)

@@ -205,6 +205,13 @@ def test_only_attributes_that_hide_an_element_hide_it():
     assert [html_text.visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
 
 
+def test_rows_keep_all_their_text():
+    row = "<table><tr><form><td>a</td></form><td>b</td></tr><tr><td>c<td>d</table>"
+    assert html_text.visible_text(row) == "a  b\nc  d"
+    assert html_text.visible_text("<table><tr>loose<td>a</td><div>more</div><td>b</td></tr></table>") == "loose\nmore\na  b"
+    assert html_text.visible_text("<table><tr><td>x<table><td>in</table><td>y</table>") == "x   y\n\nin"
+
+
 def test_secrets():
     # made-up credentials
     key = "q7Zp2Lx9Vb4Nc8Rt1Wd6Ks3"

@@ -2,8 +2,8 @@
 
 Three formats are matched as written.  Beside them, long unbroken strings are
 searched with a sliding window whose character counts are updated one step at a
-time; a window with more entropy than words, numbers or names have marks a key
-whose format is unknown.  Strings known to be harmless are passed over.
+time; a window with as much entropy as random characters have marks the whole
+string as a key of unknown format.  Strings known to be harmless are passed over.
 """
 
 from __future__ import annotations
@@ -28,11 +28,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("password", "passwd", "secret", "token", "api")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings made of some characters, and the entropy in bits a character that no ordinary one reaches."""
+    """Strings made of some characters, and the entropy in bits a character of random ones.
+
+    Of random strings as long as the window, 99 in 100 reach it; longer ones have more windows that can.
+    """
 
     name: str
     members: re.Pattern
@@ -42,48 +46,59 @@ class CharacterClass:
 
 #: From the narrowest to the widest; a candidate is measured by the first that it fits.
 CLASSES = (
-    CharacterClass("hexadecimal", re.compile(r"[0-9A-Fa-f]+"), 20, 3.2),
-    CharacterClass("letters and digits", re.compile(r"[0-9A-Za-z]+"), 20, 3.9),
-    CharacterClass("base64", re.compile(r"[0-9A-Za-z+/_=-]+"), 20, 3.9),
+    CharacterClass("hexadecimal", re.compile(r"[0-9A-Fa-f]+"), 20, 2.9),
+    CharacterClass("upper case and digits", re.compile(r"[0-9A-Z]+"), 20, 3.34),
+    CharacterClass("lower case and digits", re.compile(r"[0-9a-z]+"), 20, 3.4),
+    CharacterClass("letters and digits", re.compile(r"[0-9A-Za-z]+"), 20, 3.64),
+    CharacterClass("base64", re.compile(r"[0-9A-Za-z+/_=-]+"), 20, 3.64),
 )
 
+#: One or more words written together, such as ``HTTPServerName``; random letters seldom alternate so slowly.
+_JOINED = r"[A-Z]*[a-z]{2,}(?:(?:[A-Z][a-z])?[A-Z]+[a-z]{2,})*[A-Z]*"
+_PART = rf"(?:{_JOINED}|[A-Z]+|[A-Za-z]{{1,3}}|[0-9]{{1,8}})"
+
 #: Strings that look random and are no secrets.
 ALLOWED = (
     re.compile(r"[0-9]+"),  # numbers
-    re.compile(r"[A-Z]?[a-z]+|[A-Z]+"),  # words
+    re.compile(rf"{_JOINED}[0-9]{{0,4}}|[A-Z]+"),  # words, joined ones and numbered ones
     re.compile(r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}"),  # UUIDs
-    re.compile(r"(?:[A-Za-z]+|[0-9]{1,8})(?:[-_/=+]+(?:[A-Za-z]+|[0-9]{1,8}))*[-_/=+]*"),  # names, dates and paths
+    re.compile(rf"[-_/=+]*{_PART}(?:[-_/=+]+{_PART})*[-_/=+]*"),  # names, dates and paths
     re.compile(r".*(?:example|sample|placeholder|abcdefgh|01234567|xxxx).*", re.IGNORECASE),  # stand-ins
 )
 
 
-def high_entropy_runs(text: str, window: int, least: float) -> list[tuple[int, int]]:
-    """The stretches covered by windows of at least ``least`` bits a character.
+def has_random_window(text: str, window: int, least: float) -> bool:
+    """Whether a window of the text has at least ``least`` bits a character.
 
     Sliding by one character changes two counts, so each step costs the same
     whatever the window's length.
     """
     if len(text) < window:
-        return []
+        return False
     part = [0.0, *(-n / window * log2(n / window) for n in range(1, window + 1))]
     counts: dict[str, int] = {}
-    total, found = 0.0, []
+    total = 0.0
     for i, c in enumerate(text):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += part[n + 1] - part[n] if n < window else 0.0
         if i >= window:
             old = text[i - window]
             n = counts[old]
             counts[old] = n - 1
             total += part[n - 1] - part[n]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += part[n + 1] - part[n]
         if i >= window - 1 and total >= least - 1e-9:
-            start = i - window + 1
-            if found and start <= found[-1][1]:
-                found[-1] = (found[-1][0], i + 1)
-            else:
-                found.append((start, i + 1))
-    return found
+            return True
+    return False
+
+
+def _looks_random(run: str) -> bool:
+    """Whether the run, or a stretch of letters and digits in it, is as random as its class can be."""
+    for part in {run, *_UNBROKEN.findall(run)}:
+        kind = next(c for c in CLASSES if c.members.fullmatch(part))
+        if has_random_window(part, kind.window, kind.entropy):
+            return True
+    return False
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -95,14 +110,11 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
     known = sorted((start, end) for _, start, end in spans)
     for m in _CANDIDATE.finditer(text):
-        candidate = m.group()
-        if any(allowed.fullmatch(candidate) for allowed in ALLOWED):
+        candidate, (start, end) = m.group(), m.span()
+        if any(allowed.fullmatch(candidate) for allowed in ALLOWED) or not _looks_random(candidate):
             continue
-        kind = next(c for c in CLASSES if c.members.fullmatch(candidate))
-        for start, end in high_entropy_runs(candidate, kind.window, kind.entropy):
-            start, end = start + m.start(), end + m.start()
-            if not any(a < end and start < b for a, b in known):
-                spans.append(("entropy", start, end))
+        if not any(a < end and start < b for a, b in known):
+            spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

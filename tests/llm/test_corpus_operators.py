@@ -228,6 +228,18 @@ def test_secrets():
     assert secrets.find_secrets("") == []
 
 
+def test_random_keys_of_every_alphabet_are_found_whole():
+    rng = random.Random(8)  # made-up keys
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for letters in (lower + digits, upper + "234567", lower + upper + digits, lower + upper + digits + "+/"):
+        for size, least in ((20, 0.97), (32, 0.98), (40, 0.98)):
+            keys = ["".join(rng.choices(letters, k=size)) for _ in range(500)]
+            whole = sum(secrets.redact(f"see {key} there") in ("see [entropy] there", "see [access] there") for key in keys)
+            assert whole >= least * len(keys), (letters, size, whole)
+    for harmless in ("internationalization2024", "getElementsByClassNameAndTag", "/home/user/reports/2024/summary-of-the-year"):
+        assert secrets.find_secrets(harmless) == []
+
+
 def test_packing_keeps_every_token_once(docs, no_docs):
     rows = packing.pack_documents(docs).collect()
     tokens = {r["doc_id"]: [*r["ids"], 1] for r in byte_bpe.encode_documents(docs).collect()}

@@ -27,8 +27,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("password", "passwd", "secret", "token", "api")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _UNBROKEN = re.compile(r"[A-Za-z0-9]{20,}")
+_SEPARATORS = "+/_-"
+#: Parts of paths and names, and UUIDs; a key can stand before or after them.
+_NAME = re.compile(
+    r"(?<![A-Za-z0-9+])(?:[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}|[A-Z]?[a-z]{4,}|[A-Z]{4,}|[0-9]{4,8})(?![A-Za-z0-9+])"
+)
 
 
 @dataclass(frozen=True)
@@ -101,6 +106,22 @@ def _looks_random(run: str) -> bool:
     return False
 
 
+def _runs(text: str, start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The stretches of a candidate between the names of a path and the secrets already known."""
+    breaks = [m.span() for m in _NAME.finditer(text, start, end)]
+    breaks += [(a, b) for a, b in known if a < end and start < b]
+    at = start
+    for a, b in [*sorted(breaks), (end, end)]:
+        low, high = at, a
+        while low < high and at > start and text[low] in _SEPARATORS:
+            low += 1
+        while low < high and a < end and text[high - 1] in _SEPARATORS:
+            high -= 1
+        if low < high:
+            yield low, high
+        at = max(at, b)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in code points, by start and then in the order of ``KINDS``."""
     spans = [("access", *m.span()) for m in _ACCESS.finditer(text)]
@@ -110,11 +131,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         spans += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
     known = sorted((start, end) for _, start, end in spans)
     for m in _CANDIDATE.finditer(text):
-        candidate, (start, end) = m.group(), m.span()
-        if any(allowed.fullmatch(candidate) for allowed in ALLOWED) or not _looks_random(candidate):
-            continue
-        if not any(a < end and start < b for a, b in known):
-            spans.append(("entropy", start, end))
+        for start, end in _runs(text, *m.span(), known):
+            run = text[start:end]
+            if _looks_random(run) and not any(allowed.fullmatch(run) for allowed in ALLOWED):
+                spans.append(("entropy", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -240,6 +240,14 @@ def test_random_keys_of_every_alphabet_are_found_whole():
         assert secrets.find_secrets(harmless) == []
 
 
+def test_names_before_a_key_do_not_excuse_it():
+    key = "q7Zp2Lx9Vb4Nc8Rt1Wd6Ks3"  # made-up credential
+    for before in ("example_key=", "/sample/", "/sample/placeholder/", "example-", "placeholder_"):
+        assert secrets.redact(f"see {before}{key} there") == f"see {before}[entropy] there"
+    assert key not in secrets.redact(f"see /sample/app/{key} there")
+    assert secrets.find_secrets(f"see {key}EXAMPLE there") == []
+
+
 def test_packing_keeps_every_token_once(docs, no_docs):
     rows = packing.pack_documents(docs).collect()
     tokens = {r["doc_id"]: [*r["ids"], 1] for r in byte_bpe.encode_documents(docs).collect()}

@@ -4,7 +4,8 @@ Terms are learned from labelled documents.  They form a trie, and the Levenshtei
 automata of its terms are run over it together: the states that a word's letters
 can be in, each a trie node with the edits spent, are followed as one set and
 remembered, so most words end after a letter or two.  A term that starts a word
-matches it, which covers inflected and compound forms.
+matches it, which covers inflected and compound forms.  Digits and symbols beside
+letters are also read as part of the word, as in disguised spellings.
 
 Every match is weighed by the words around it: one inside quotation marks or
 beside a word of mention counts less, one near other matches counts more.  The
@@ -36,35 +37,51 @@ SAMPLE_CLEAN = 4000
 TERM_LETTERS = (4, 10)
 #: A term with fewer letters is matched as written only.
 FUZZY_LETTERS = 5
+#: A term with fewer letters keeps its first letter, unless a digit or symbol stands for it.
+FIRST_LETTERS = 6
 #: Words on either side of a match that are its context.
 WINDOW = 5
 #: Letters of a word that are remembered with whether a term can start so.
 START = 5
 
 MENTIONS = frozenset("word words term terms called quote quoted quotes said says wrote slur meaning means phrase".split())
+#: How a word differs from its term: not at all, by a letter after the first, at the first, or by a digit or symbol.
+WRITTEN, EDITED, FIRST, DISGUISED = range(4)
 _WORD = re.compile(r"[^\W\d_]+")
+_MARK_INSIDE = re.compile(r"(?<![^\W\d_])(?=([^\W\d_]++(?:(?:[^\w\s]|[\d_])[^\W\d_]++|[\d@$*#+|])))[^\W\d_]++")
+_MARK_BEFORE = re.compile(r"[\d@$*#+|!][^\W\d_]++")
 _QUOTES = re.compile(r"[\"“”„«»‹›]")
 
 
 class LexiconAutomaton:
-    """Finds the term that a word starts with, allowing one edit after the first letter."""
+    """Finds the term that a word starts with, allowing one edit.
 
-    def __init__(self, terms: list[str], fuzzy: frozenset[str]):
+    ``fuzzy`` terms may differ by a letter after the first and ``first`` ones at the
+    first; any term that is long enough may have a digit or symbol in it.
+    """
+
+    def __init__(self, terms: list[str], fuzzy: frozenset[str], first: frozenset[str] = frozenset()):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
-        self.may_edit: set[int] = set()
+        self.allowed = {
+            WRITTEN: frozenset(terms),
+            EDITED: fuzzy,
+            FIRST: first,
+            DISGUISED: frozenset(t for t in terms if len(t) >= FUZZY_LETTERS),
+        }
+        self.may: dict[int, set[int]] = {change: set() for change in self.allowed}
         for term in terms:
             node = 0
             for letter in term:
                 node = self.children[node].setdefault(letter, len(self.children))
                 if node == len(self.children):
                     self.children.append({})
-                if term in fuzzy:
-                    self.may_edit.add(node)
+                for change, changeable in self.allowed.items():
+                    if term in changeable:
+                        self.may[change].add(node)
             self.ends[node] = term
-        self.fuzzy = fuzzy
-        self.states: dict[frozenset, int] = {frozenset({(0, 0)}): 0}
-        self.sets = [frozenset({(0, 0)})]
+        self.states: dict[frozenset, int] = {frozenset({(0, WRITTEN)}): 0}
+        self.sets = [frozenset({(0, WRITTEN)})]
         self.steps: list[dict[str, int]] = [{}]
         self.found: list[tuple[str, int] | None] = [None]
         self.starts = _Starts(self)
@@ -72,17 +89,21 @@ class LexiconAutomaton:
     def _step(self, state: int, letter: str) -> int:
         """The state after a letter, worked out at its first use; -1 if no term is left."""
         after = set()
-        for node, edits in self.sets[state]:
+        for node, change in self.sets[state]:
             children = self.children[node]
-            if letter in children:
-                after.add((children[letter], edits))
-            if not edits and node in self.may_edit:
-                after.add((node, 1))  # a letter too many
+            if letter in children and children[letter] in self.may[change]:
+                after.add((children[letter], change))
+            if change != WRITTEN:
+                continue
+            change = DISGUISED if not letter.isalpha() else EDITED if node else FIRST
+            may = self.may[change]
+            if node in may or not node and may:
+                after.add((node, change))  # a letter too many
                 for child in children.values():
-                    if child in self.may_edit:
-                        after.add((child, 1))  # another letter
-                        if letter in self.children[child]:
-                            after.add((self.children[child][letter], 1))  # a letter missing
+                    if child in may:
+                        after.add((child, change))  # another letter
+                        if self.children[child].get(letter) in may:
+                            after.add((self.children[child][letter], change))  # a letter missing
         key = frozenset(after)
         if not key:
             target = -1
@@ -92,13 +113,13 @@ class LexiconAutomaton:
             target = self.states[key] = len(self.sets)
             self.sets.append(key)
             self.steps.append({})
-            hits = [(edits, self.ends[n]) for n, edits in key if n in self.ends and (not edits or self.ends[n] in self.fuzzy)]
+            hits = [(change, self.ends[n]) for n, change in key if n in self.ends and self.ends[n] in self.allowed[change]]
             self.found.append((min(hits)[1], min(hits)[0]) if hits else None)
         self.steps[state][letter] = target
         return target
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term and its edits, as written if possible."""
+        """The term and how the word differs from it, as written if possible."""
         state, best = 0, None
         for letter in word:
             following = self.steps[state].get(letter)
@@ -136,19 +157,22 @@ class _Starts(dict):
 
 
 def matches(text: str, automaton: LexiconAutomaton) -> list[tuple[str, int, float]]:
-    """(term, edits, weight in its context) of every match in a text."""
+    """(term, how it is changed, weight in its context) of every match in a text."""
     text = text.lower()
     can_start = automaton.starts.__getitem__
-    likely = {w for w in set(_WORD.findall(text)) if can_start(w[:START])}
+    spellings = {*_WORD.findall(text), *_MARK_INSIDE.findall(text), *_MARK_BEFORE.findall(text)}
+    likely = {w for w in spellings if can_start(w[:START])}
     found = {w: hit for w in likely if (hit := automaton.match(w))}
     if not found:
         return []
     words = [(m.group(), m.start()) for m in _WORD.finditer(text)]
-    hits = [(i, found[w]) for i, (w, _) in enumerate(words) if w in found]
+    marked = {m.start() + 1: found[m.group()] for m in _MARK_BEFORE.finditer(text) if m.group() in found}
+    marked |= {m.start(): found[m[1]] for m in _MARK_INSIDE.finditer(text) if m[1] in found}
+    hits = [(i, hit) for i, (w, start) in enumerate(words) if (hit := found.get(w) or marked.get(start))]
     quotes = np.array([m.start() for m in _QUOTES.finditer(text)])
     at = [i for i, _ in hits]
     out = []
-    for k, (i, (term, edits)) in enumerate(hits):
+    for k, (i, (term, change)) in enumerate(hits):
         low, high = max(0, i - WINDOW), min(len(words), i + WINDOW + 1)
         weight = 1.0
         begin, end = words[low][1], words[high - 1][1] + len(words[high - 1][0])
@@ -159,16 +183,17 @@ def matches(text: str, automaton: LexiconAutomaton) -> list[tuple[str, int, floa
             weight *= 0.5
         if (k and at[k - 1] >= low) or (k + 1 < len(at) and at[k + 1] < high):
             weight *= 1.5
-        out.append((term, edits, weight))
+        out.append((term, change, weight))
     return out
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms, those of them that are also matched with an edit, and the curve's weights."""
+    """Terms, those also matched with an edit after the first letter and at the first, and the curve's weights."""
 
     terms: tuple[str, ...]
     fuzzy: frozenset[str]
+    first: frozenset[str]
     weights: tuple[float, float, float]
 
     def score(self, found: list[tuple[str, int, float]]) -> float:
@@ -223,9 +248,13 @@ def _choose_terms(counts: list, share: float) -> list[str]:
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression with a light penalty, by Newton's method."""
+    """Logistic regression with a light penalty, by Newton's method.
+
+    The penalty draws the weight of changed terms to that of written ones, so they
+    count alike where the labelled documents have none.
+    """
     x = np.column_stack((np.ones(len(x)), x))
-    weights, penalty = np.zeros(3), np.diag([1e-3, 1e-2, 1e-2])
+    weights, penalty = np.zeros(3), np.array([[1e-3, 0, 0], [0, 2e-2, -1e-2], [0, -1e-2, 1e-2]])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, x.T @ (y - p) - penalty @ weights)
@@ -251,28 +280,30 @@ def learn_toxicity(
     sample = tables.store(_sample(docs, labels, id_col, text_col, label_col), "sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel((), frozenset(), (-5.0, 0.0, 0.0))
+        return ToxicityModel((), frozenset(), frozenset(), (-5.0, 0.0, 0.0))
     share = sizes[1] / (sizes[0] + sizes[1])
     ranked = _term_counts(sample).where("bad >= 3 AND good <= 0.02 * bad").orderBy(F.desc("bad"), "term").limit(20_000)
     terms = _choose_terms(ranked.collect(), share)
-    fuzzy = frozenset(t for t in terms if len(t) >= FUZZY_LETTERS)
+    fuzzy, first = (frozenset(t for t in terms if len(t) >= least) for least in (FUZZY_LETTERS, FIRST_LETTERS))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LexiconAutomaton(terms, fuzzy)
-        kind = pa.list_(pa.struct([("term", pa.string()), ("edits", pa.int32()), ("weight", pa.float64())]))
+        automaton = LexiconAutomaton(terms, fuzzy, first)
+        kind = pa.list_(pa.struct([("term", pa.string()), ("change", pa.int32()), ("weight", pa.float64())]))
         for batch in batches:
-            hits = [[dict(zip(("term", "edits", "weight"), m, strict=True)) for m in matches(t.as_py(), automaton)] for t in batch.column(0)]
+            hits = [[dict(zip(("term", "change", "weight"), m, strict=True)) for m in matches(t.as_py(), automaton)] for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(hits, kind)], ["toxic", "hits"])
 
     rows = sample.select("text", F.col("toxic").cast("int")).mapInArrow(
-        found, "toxic int, hits array<struct<term: string, edits: int, weight: double>>"
+        found, "toxic int, hits array<struct<term: string, change: int, weight: double>>"
     )
     rows = [(r["toxic"], [tuple(h) for h in r["hits"]]) for r in rows.collect()]
-    ordinary = {term for toxic, hits in rows if not toxic for term, edits, _ in hits if edits}
-    fuzzy -= ordinary
-    rows = [(toxic, [h for h in hits if not h[1] or h[0] in fuzzy]) for toxic, hits in rows]
+    ordinary = {(term, change) for toxic, hits in rows if not toxic for term, change, _ in hits}
+    fuzzy = frozenset(t for t in fuzzy if (t, EDITED) not in ordinary)
+    first = frozenset(t for t in first if (t, FIRST) not in ordinary)
+    kept = {WRITTEN: terms, EDITED: fuzzy, FIRST: first, DISGUISED: terms}
+    rows = [(toxic, [h for h in hits if h[0] in kept[h[1]]]) for toxic, hits in rows]
     x = np.array([[log1p(sum(w for _, e, w in h if bool(e) == edited)) for edited in (False, True)] for _, h in rows])
-    return ToxicityModel(tuple(terms), fuzzy, _fit_curve(x, np.array([toxic for toxic, _ in rows], float)))
+    return ToxicityModel(tuple(terms), fuzzy, first, _fit_curve(x, np.array([toxic for toxic, _ in rows], float)))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -280,7 +311,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = LexiconAutomaton(list(model.terms), model.fuzzy)
+        automaton = LexiconAutomaton(list(model.terms), model.fuzzy, model.first)
         for texts in batches:
             yield pd.Series([model.score(matches(t or "", automaton)) for t in texts], dtype="float64")
 

@@ -294,6 +294,10 @@ def test_toxicity_of_held_out_documents(spark):
     held_out = [(r["score"] >= 0.5) == bool(r["toxic"]) for r in scored if r["doc_id"] >= 300]
     assert sum(held_out) >= 0.98 * len(held_out)
     assert toxicity.LexiconAutomaton(["zworgle"], frozenset({"zworgle"})).match("zwargle") == ("zworgle", 1)
+    disguised = ["zw0rgle", "zw*rgle", "2worgle", "$worgle", "xworgle", "worgle", "zwor.gle", "non-zw0rgle"]  # made-up spellings
+    texts = [f"{prose(5000 + i, 30)} {word}, {word} {prose(6000 + i, 30)}" for i, word in enumerate(disguised)]
+    spelled = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert spelled.where(toxicity.toxicity_score(spelled.text, model) < 0.5).count() == 0
     plain = toxicity.LexiconAutomaton(["zworgle"], frozenset())
     said = toxicity.matches('they wrote "zworgle" there', plain)[0][2]
     assert said < toxicity.matches("they are a zworgle there", plain)[0][2]

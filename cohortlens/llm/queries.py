@@ -16,6 +16,7 @@ from cohortlens.llm import (
     exact_dedup,
     html_text,
     masked_lm,
+    mixing,
     packing,
     repeated_passages,
     secrets,
@@ -108,3 +109,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(documents, _table(spark, folder, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return mixing.SourceMix(_table(spark, folder, "documents")).taken()

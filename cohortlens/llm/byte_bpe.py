@@ -29,7 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BLOCK_BITS = 8
 #: Bytes of pre-tokens merged with one queue.
-_QUEUE_BYTES = 4_000_000
+_QUEUE_BYTES = 500_000
+#: Characters of text encoded at once.
+_TEXT_CHARS = 500_000
 
 
 class RankQueue:
@@ -174,39 +176,67 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The byte strings of a rank file with their ranks."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def _worker_bpe(path: str) -> tuple[ByteBpe, Remembered]:
-    with open(path, "rb") as lines:
-        bpe = ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    bpe = ByteBpe(read_ranks(path))
     return bpe, Remembered(bpe.encode_many)
 
 
+@lru_cache(maxsize=2)
+def _worker_tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _in_parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The ids and texts of a batch, few enough at once for their size."""
+    start, size, texts = 0, 0, []
+    for text in batch.column(1):
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size > _TEXT_CHARS:
+            yield batch.column(0).slice(start, len(texts)), texts
+            start, size, texts = start + len(texts), 0, []
+    if texts:
+        yield batch.column(0).slice(start, len(texts)), texts
+
+
 def encode_documents(
-    docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
 ) -> DataFrame:
     """The id and ``ids`` (array of int) of every row's whole text.
 
     Null and empty texts have an empty array; repeated rows are encoded each.
-    ``ranks_path`` names a rank file that every executor can open.
+    ``ranks_path`` names a rank file that every executor can open.  With
+    ``decoded``, the bytes that the ids stand for follow, found in the same pass.
     """
     path = ranks_path or default_ranks_path()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known = _worker_bpe(path)
+        bpe, known = _worker_bpe(path)
         for batch in batches:
-            packed = known.encode([text or "" for text in batch.column(1).to_pylist()])
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["id", "ids"])
+            for keys, texts in _in_parts(batch):
+                packed = known.encode(texts)
+                ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+                columns = [keys, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)]
+                if decoded:
+                    columns.append(pa.array([bpe.decode(np.frombuffer(p, "<i4").tolist()) for p in packed], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"][: len(columns)])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    columns = f"id {kind}, ids array<int>" + ", decoded binary" * decoded
+    return source.mapInArrow(encode, columns).withColumnRenamed("id", id_col)
 
 
 def decode_documents(
@@ -216,10 +246,10 @@ def decode_documents(
     path = ranks_path or default_ranks_path()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, _ = _worker_bpe(path)
+        token = _worker_tokens(path).__getitem__
         for batch in batches:
             ids = batch.column(1)
-            decoded = pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in ids], pa.binary())
+            decoded = pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, decoded], ["id", "ids", "decoded"])
 
     source = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))

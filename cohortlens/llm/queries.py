@@ -56,7 +56,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and checksums of every document's ids and of the bytes they decode to."""
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(_table(spark, folder, "documents")))
+    decoded = byte_bpe.encode_documents(_table(spark, folder, "documents"), decoded=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

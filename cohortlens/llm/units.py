@@ -22,14 +22,16 @@ def split_units(text: str) -> tuple[str, list[str]]:
     first, *rest = text.split(" ")
     if not _RUN.search(text):
         return first, rest
-    units = [first]
+    units, run = [], [first]
     after_space = first[-1:].isspace()
     for piece in rest:
         if after_space and (not piece or piece[0].isspace()):
-            units[-1] += " " + piece
+            run.append(piece)
         else:
-            units.append(piece)
+            units.append(" ".join(run))
+            run = [piece]
         after_space = not piece or piece[-1].isspace()
+    units.append(" ".join(run))
     return units[0], units[1:]
 
 
@@ -38,11 +40,12 @@ class Remembered:
 
     ``encode_many`` gives the packed ids of a list of texts.  When ``size``
     pieces are known, the older half is kept aside and dropped at the next such
-    time unless a text asked for it again.
+    time unless a text asked for it again.  Pieces of more than ``longest``
+    characters are known for the current texts only.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], size: int = 400_000):
-        self.encode_many, self.size = encode_many, size
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], size: int = 200_000, longest: int = 100):
+        self.encode_many, self.size, self.longest = encode_many, size, longest
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -61,4 +64,8 @@ class Remembered:
         del missing
         new.update(zip(ask, self.encode_many([" " + piece for piece in ask]), strict=True))
         firsts = self.encode_many([first for first, _ in cut])
-        return [first + b"".join(map(new.__getitem__, rest)) for first, (_, rest) in zip(firsts, cut, strict=True)]
+        packed = [first + b"".join(map(new.__getitem__, rest)) for first, (_, rest) in zip(firsts, cut, strict=True)]
+        for piece in ask:
+            if len(piece) > self.longest:
+                del new[piece]
+        return packed

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.byte_bpe import SPLIT_PATTERN
+from cohortlens.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 
 #: Examples that a task holds back to choose from.
 POOL = 1024
@@ -30,6 +31,9 @@ POOL = 1024
 #: Rows that a task gives back at once.
 ROWS_OUT = 2048
 
+# White space that the fast tokenizer's pattern matcher has no stack for, at several times this length.
+_LONG_SPACE = re.compile(r"\s{100000}")
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -135,14 +139,31 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def _worker_tokenizer(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a byte-level file, run by the faster of the two libraries that give its ids."""
+def _ranks(path: str) -> dict[bytes, int]:
+    """The byte strings of a byte-level tokenizer file with their ids."""
     symbols = _byte_of_symbol()
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     special = {token["content"] for token in spec["added_tokens"]}
-    ranks = {bytes(symbols[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return {bytes(symbols[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+
+
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a byte-level file, run by the faster of the two libraries that give its ids."""
+    return tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(path), special_tokens={})
+
+
+@lru_cache(maxsize=1)
+def _worker_long_tokenizer(path: str) -> ByteBpe:
+    return ByteBpe(_ranks(path))
+
+
+def encode(text: str, path: str) -> list[int]:
+    """A text's ids by the tokenizer file, whatever its length."""
+    if len(text) >= 100_000 and _LONG_SPACE.search(text):
+        return _worker_long_tokenizer(path).encode(text)
+    return _worker_tokenizer(path).encode_ordinary(text)
 
 
 def default_tokenizer_path() -> str:
@@ -173,10 +194,10 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = VectorPacker(limits, cut=True, first_id=TaskContext.get().partitionId() << 32)
-        encode, rows = _worker_tokenizer(path).encode_ordinary, []
+        rows = []
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = array("I", encode(text.as_py() or "", path))
                 ids.append(end_id)
                 rows.extend(packer.add((doc, len(ids)), 0, ids.tobytes(), len(ids)))
                 if len(rows) >= ROWS_OUT:

@@ -104,7 +104,8 @@ def shard_nodes(path: list[bytes], chars: np.ndarray, n: np.ndarray, first: np.n
 
     Nodes on the way to the first or last sequence have a ``node`` name, and
     count only what lies below them beside these ways; ``way`` is the first id of
-    that sequence.  A node on both ways counts on the first.
+    that sequence.  A node on both ways counts on the first.  Their children beside
+    the ways have the ``parent``'s name and a ``way`` that it lies on.
     """
     turns = np.frombuffer(b"".join(path), f"S{WIDTH}")
     lengths = np.fromiter((len(p) // WIDTH for p in path), np.int64, len(path))
@@ -156,7 +157,8 @@ def shard_nodes(path: list[bytes], chars: np.ndarray, n: np.ndarray, first: np.n
             name = named[above] + path[i][(depth[node] - 1) * WIDTH : depth[node] * WIDTH]
             named[node] = hashlib.sha256(name).digest()[:WIDTH]
     at = np.append(closed, [node for node, *_ in open_rows]).astype(np.int64)
-    way_of = [None] * len(closed) + [way for _, way, _ in open_rows]
+    way_through = {node: way for node, way, _ in open_rows}
+    way_of = [way_through.get(p) for p in trie.check[closed].tolist()] + [way for _, way, _ in open_rows]
     again = np.array([False] * len(closed) + [repeated for *_, repeated in open_rows])
     above = trie.check[at]
     under_open = open_nodes[above] & (at != ROOT)
@@ -235,7 +237,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     nodes = tables.store(in_order.mapInArrow(_shards, _SHARD_COLUMNS), "nodes")
 
     # nodes that may lie in several shards: merge their parts, then add up what lies below them on the ways
-    ways = nodes.where("way IS NOT NULL")
+    ways = nodes.where("node IS NOT NULL")
     merged = ways.groupBy("node").agg(
         F.min("conv_id").alias("conv_id"),
         F.max("depth").alias("depth"),
@@ -258,12 +260,14 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     sums = ways.select("node", "way", "depth").join(counted, ["node", "way"], "left")
     sums = sums.select("node", *(F.coalesce(F.sum(f"own_{c}").over(below), F.lit(0)).alias(c) for c in ("leaves", "saved")))
     sums = sums.groupBy("node").agg(F.sum("leaves").alias("n_leaves"), F.sum("saved").alias("saved_tokens"))
-    merged = merged.drop("n_leaves", "saved_tokens").join(sums, "node").withColumn("parent_conv_id", F.lit(None).cast("long"))
+    merged = merged.drop("n_leaves", "saved_tokens").join(sums, "node")
 
+    # a parent's id is looked up by way too, so no task gets the children of all shards
     columns = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
-    all_nodes = nodes.where("way IS NULL").select(*columns, "parent").unionByName(merged.select(*columns, "parent"))
-    names = merged.select(F.col("node").alias("parent"), F.col("conv_id").alias("named_parent"))
-    filled = all_nodes.join(names, "parent", "left").withColumns(
-        {"parent_conv_id": F.coalesce("parent_conv_id", "named_parent"), "ends_sha256": F.coalesce("ends_sha256", F.lit(NOTHING))}
-    )
+    closed, named = nodes.where("node IS NULL"), merged.select("node", F.col("conv_id").alias("named"))
+    on_ways = ways.select("node", "way").join(named, "node").withColumnRenamed("node", "parent")
+    below_ways = closed.where("parent IS NOT NULL").join(on_ways, ["parent", "way"]).withColumn("parent_conv_id", F.col("named"))
+    shared = merged.join(named.withColumnRenamed("node", "parent"), "parent", "left").withColumn("parent_conv_id", F.col("named"))
+    filled = closed.where("parent IS NULL").select(*columns).unionByName(below_ways.select(*columns)).unionByName(shared.select(*columns))
+    filled = filled.withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(NOTHING)))
     return filled.select(*columns)

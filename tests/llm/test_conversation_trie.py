@@ -76,9 +76,9 @@ def test_no_leaf_is_lost_or_doubled_wherever_shards_are_cut():
             n = np.ones(len(part), np.int64)
             ids = np.arange(len(part), dtype=np.int64)
             nodes = conversation_trie.shard_nodes(part, np.ones(3 * len(part), np.int64), n, ids, ["x"] * len(part)).to_pylist()
-            total += sum(r["n_leaves"] for r in nodes if r["way"] is not None)
-            assert all((r["node"] is None) == (r["way"] is None) for r in nodes)
-            total += len({r["node"] for r in nodes if r["way"] is not None and r["depth"] == 3})
+            total += sum(r["n_leaves"] for r in nodes if r["node"] is not None)
+            assert all(r["way"] is not None for r in nodes if r["node"] is not None or r["parent"] is not None)
+            total += len({r["node"] for r in nodes if r["node"] is not None and r["depth"] == 3})
         assert total == 8
 
 

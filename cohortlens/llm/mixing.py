@@ -37,7 +37,7 @@ REPEATS = 2
 BLOCK = 1024
 
 #: Slots or documents that one task ranks together.
-CHUNK = 100_000
+CHUNK = 10_000
 
 # Binary digits of a point.
 _BITS = 48

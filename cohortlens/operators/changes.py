@@ -130,3 +130,36 @@ def without_withdrawn(state: DataFrame, notices: DataFrame) -> DataFrame:
     )
     gone = F.col("exported_at").isNull() | (F.col("_withdrawn_at") >= F.col("exported_at"))
     return state.join(last, (trim_spaces("incident_id") == F.col("_ticket")) & gone, "left_anti")
+
+
+def as_tickets(state: DataFrame) -> DataFrame:
+    """Current-state rows in the layout of a table that also holds withdrawal marks."""
+    return state.select(*CURRENT_STATE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("withdrawn_at"))
+
+
+def as_marks(notices: DataFrame) -> DataFrame:
+    """Withdrawal notices as marks in a current-state table: the ticket's id and the time, all else NULL."""
+    return _marks(notices.where(~is_blank("incident_id")).select(trim_spaces("incident_id").alias("incident_id"), "withdrawn_at"))
+
+
+def _marks(marks: DataFrame) -> DataFrame:
+    typed = {"ingest_seq": "bigint", "exported_at": "timestamp_ntz"}
+    empty = {c: F.lit(None).cast(typed.get(c, "string")) for c in CURRENT_STATE_COLUMNS if c != "incident_id"}
+    return marks.withColumns(empty).select(*CURRENT_STATE_COLUMNS, "withdrawn_at")
+
+
+def merge_with_marks(rows: DataFrame) -> DataFrame:
+    """The newest record of every ticket that its mark leaves, and the last mark of every withdrawn ticket.
+
+    Like the other merges it may be applied again and in any order: a ticket that
+    a mark removed could only have come back by a newer export, which the mark
+    leaves too.
+    """
+    marks = rows.where(F.col("withdrawn_at").isNotNull()).groupBy("incident_id").agg(F.max("withdrawn_at").alias("withdrawn_at"))
+    tickets = merge_newest(rows.where(F.col("withdrawn_at").isNull()).drop("withdrawn_at"))
+    return as_tickets(without_withdrawn(tickets, marks)).unionByName(_marks(marks))
+
+
+def tickets_without_marks(table: DataFrame) -> DataFrame:
+    """The tickets of a merged table with marks."""
+    return table.where(F.col("withdrawn_at").isNull()).select(*CURRENT_STATE_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.trends import month_index
+
 DIRECTORY_COLUMNS: tuple[str, ...] = (
     "user_id",
     "user_name",
@@ -51,3 +53,19 @@ def ticket_caller_as_of(clean_export: DataFrame, directory: DataFrame) -> DataFr
     return tickets.join(versions, (F.col("user_id") == F.col("caller")) & current, "left").select(
         "incident_id", "user_id", "opened_at", "caller_department", "caller_location", "version_at"
     )
+
+
+def cohort_labels(clean_export: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each ticket with its caller's onboarding month from the directory, and its age in calendar months.
+
+    For exports that lack both columns, or where they can't be trusted.  The month
+    is that of the directory's latest version of the exact caller id.  The age is
+    negative for tickets opened in a month before it.  Callers are one row each on
+    the directory's side, so one with very many tickets stays a join that Spark can split.
+    """
+    latest = F.max(F.struct("updated_at", "onboarded_at"))["onboarded_at"]
+    callers = directory.groupBy(F.col("user_id").alias("caller")).agg(F.date_format(F.to_date(latest), "yyyy-MM").alias("cohort_month"))
+    tickets = clean_export.select("incident_id", "user_id", "incident_month")
+    labelled = tickets.join(callers, F.col("user_id") == F.col("caller"), "left")
+    age = month_index("incident_month") - month_index("cohort_month")
+    return labelled.select("incident_id", "user_id", "incident_month", "cohort_month", age.alias("months_since_onboard"))

@@ -721,3 +721,86 @@ FROM clean_export c ASOF LEFT JOIN (SELECT DISTINCT ON (user_id, updated_at) * F
 TICKET_WITHDRAWAL_SYNC_SQL = f"""SELECT s.* FROM ({TICKET_CURRENT_STATE_UPSERT_SQL}) s WHERE NOT EXISTS (
   SELECT 1 FROM incident_withdrawal w WHERE trim(w.incident_id, ' ') = trim(s.incident_id, ' ')
   AND trim(w.incident_id, ' ') <> '' AND (s.exported_at IS NULL OR w.withdrawn_at >= s.exported_at))"""
+
+_LABELS = f"""{case_map(lower("trim(coalesce(state, ''))"), STATE_ALIASES, 'Unknown')} AS state,
+    {case_map(upper("trim(coalesce(priority, ''))"), PRIORITY_ALIASES, 'Unknown')} AS priority,
+    trim(coalesce(assignment_group, 'Unknown')) AS assignment_group"""
+TICKET_HISTORY_BUILD_SQL = f"""WITH
+u AS (SELECT incident_id, NULL::TIMESTAMP AS t, ingest_seq, state, priority, assignment_group FROM incident_raw
+  UNION ALL SELECT incident_id, exported_at, ingest_seq, state, priority, assignment_group FROM incident_delta),
+r AS (SELECT incident_id, t, {_LABELS}, row_number() OVER (PARTITION BY incident_id, t ORDER BY ingest_seq DESC) AS k
+  FROM u WHERE NOT {blank('incident_id')}),
+c AS (SELECT *, concat_ws(chr(0), state, priority, assignment_group) AS labels FROM r WHERE k = 1),
+s AS (SELECT *, lag(labels) OVER (PARTITION BY incident_id ORDER BY t NULLS FIRST) AS earlier FROM c)
+SELECT incident_id, CAST(row_number() OVER w AS INTEGER) AS version, state, priority, assignment_group, t AS valid_from,
+  lead(t) OVER w AS valid_to
+FROM s WHERE labels IS DISTINCT FROM earlier WINDOW w AS (PARTITION BY incident_id ORDER BY t NULLS FIRST)"""
+
+
+def _over_current(statement: str) -> str:
+    """A statement over the clean table, with the current tickets in place of the full export's."""
+    assert KEPT_CTE in statement
+    return statement.replace(KEPT_CTE, f"kept AS ({TICKET_WITHDRAWAL_SYNC_SQL})")
+
+
+_CLEAN_OTHERS = [
+    "number", "user_id", "cohort_month", "months_since_onboard", "opened_at", "resolved_at", "priority", "state", "category",
+    "assignment_group", "location", "resolution_hrs", "sla_breached", "reopen_count", "incident_month", "incident_year",
+    "incident_month_num", "calc_resolution_hrs",
+]
+_CHANGED = ", ".join(f"CASE WHEN e.{c} IS DISTINCT FROM n.{c} THEN {_q(c)} END" for c in sorted(_CLEAN_OTHERS))
+CLEAN_TABLE_RELEASE_SQL = f"""WITH e AS ({CLEAN_INCIDENTS_SQL_SQL}), n AS ({_over_current(CLEAN_INCIDENTS_SQL_SQL)})
+SELECT coalesce(e.incident_id, n.incident_id) AS incident_id, 'changed' AS change,
+  list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed_columns
+FROM e JOIN n ON e.incident_id = n.incident_id WHERE len(changed_columns) > 0
+UNION ALL SELECT incident_id, 'added', [] FROM n WHERE incident_id NOT IN (SELECT incident_id FROM e)
+UNION ALL SELECT incident_id, 'removed', [] FROM e WHERE incident_id NOT IN (SELECT incident_id FROM n)"""
+
+
+def _changed_figures(report: str, statement: str, period: str, number: str, columns: str) -> str:
+    match = f"p.{period} IS NOT DISTINCT FROM r.{period}" + (f" AND p.{number} = r.{number}" if number else "")
+    month = f"coalesce(p.{number}, r.{number})" if number else "NULL::INTEGER"
+    return " UNION ALL ".join(
+        f"SELECT {_q(report)} AS report, coalesce(p.{period}, r.{period}) AS period, {month} AS month_number, {_q(c)} AS figure, "
+        f"p.{c}::DOUBLE AS published, r.{c}::DOUBLE AS refreshed FROM ({statement}) p FULL JOIN ({_over_current(statement)}) r ON {match} "
+        f"WHERE p.{c} IS DISTINCT FROM r.{c}"
+        for c in columns.split()
+    )
+
+
+REFRESHED_ANALYSIS_RUN_SQL = " UNION ALL ".join(
+    (
+        _changed_figures(
+            "monthly_volume_change", MONTHLY_VOLUME_CHANGE_SQL, "incident_month", "",
+            "total_incidents active_users sla_breached_count avg_resolution_hrs mom_change_pct resolution_hrs_delta",
+        ),
+        _changed_figures("retention_long", RETENTION_LONG_SQL, "cohort_month", "month_number", "cohort_size active_users retention_pct"),
+        _changed_figures(
+            "resolution_quality_sql", RESOLUTION_QUALITY_SQL_SQL, "cohort_month", "",
+            "total_resolved avg_resolution_hrs min_hrs max_hrs breaches breach_rate_pct",
+        ),
+    )
+)
+
+COHORT_LABELS_BUILD_SQL = f"""{EXPORT_CLEAN},
+d AS (SELECT user_id, arg_max(struct_pack(at := onboarded_at), updated_at).at AS onboarded_at FROM user_directory GROUP BY 1)
+SELECT c.incident_id, c.user_id, c.incident_month, strftime(d.onboarded_at, '%Y-%m') AS cohort_month,
+  CAST(date_diff('month', date_trunc('month', d.onboarded_at), CAST(c.incident_month || '-01' AS DATE)) AS INTEGER) AS months_since_onboard
+FROM clean_export c LEFT JOIN d ON c.user_id = d.user_id"""
+
+_NEXT_WEEK = "date_diff('second', f.resolved_at, n.opened_at) BETWEEN 1 AND 604800"
+REPEAT_CONTACT_RATE_SQL = f"""{SQL_CLEAN},
+f AS (SELECT *, EXISTS (SELECT 1 FROM clean_sql n WHERE n.user_id = f.user_id AND n.category = f.category AND {_NEXT_WEEK}) AS again
+  FROM clean_sql f WHERE {_DONE} AND user_id IS NOT NULL AND resolved_at >= opened_at)
+SELECT assignment_group, incident_month, count(*) AS fixed_tickets, count(*) FILTER (WHERE again) AS repeated_tickets,
+  {round_ratio('count(*) FILTER (WHERE again)', 'count(*)', 1, 100)} AS repeat_rate_pct FROM f GROUP BY 1, 2"""
+
+OPEN_SHARE_BY_HOURS_SQL = f"""{SQL_CLEAN},
+d AS (SELECT priority, {_DONE} AS done, floor(CASE WHEN {_DONE} THEN coalesce(calc_resolution_hrs, resolution_hrs)
+    ELSE date_diff('second', opened_at, (SELECT max(opened_at) FROM clean_sql)) / 3600.0 END) AS hours,
+    CASE WHEN {_DONE} THEN coalesce(calc_resolution_hrs, resolution_hrs) ELSE 0 END AS lasted
+  FROM clean_sql WHERE opened_at IS NOT NULL),
+c AS (SELECT priority, hours, count(*) AS n, count(*) FILTER (WHERE done) AS finished FROM d WHERE lasted >= 0 GROUP BY 1, 2),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY priority ORDER BY hours DESC) AS BIGINT) AS at_risk FROM c)
+SELECT priority, hours, at_risk, finished, product(1 - finished / at_risk) OVER (PARTITION BY priority ORDER BY hours) AS open_share
+FROM r WHERE finished > 0"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import mean_of, round_ratio, round_value, to_units
+from cohortlens.functions.times import seconds_between
 from cohortlens.functions.vocab import DONE_STATES
 
 
@@ -145,3 +146,56 @@ def resolution_hours_percentiles(clean: DataFrame) -> DataFrame:
         F.max("_total").alias("total_resolved"),
         *(F.min(F.when(F.col("_within") * 100 >= F.col("_total") * p, F.col(hours))).alias(f"p{p}_hrs") for p in (50, 90, 95)),
     )
+
+
+WEEK = 7 * 24 * 3600
+
+
+def repeat_contact_rate(clean: DataFrame) -> DataFrame:
+    """Share of fixed tickets whose caller was back with the same category within a week (SQL preset).
+
+    Time is cut into weeks.  The week after a fix lies in the fix's own week and
+    the next one, so a caller was back if the last ticket opened in the own week
+    is later than the fix, or the first one of the next week is early enough.
+    Two times per caller, category and week are all that the tickets are compared with.
+    """
+    epoch, person = F.lit("1970-01-01").cast("timestamp_ntz"), ["user_id", "category"]
+    opened, fixed = seconds_between(epoch, "opened_at"), seconds_between(epoch, "resolved_at")
+    weeks = (
+        clean.where(F.col("user_id").isNotNull() & F.col("opened_at").isNotNull())
+        .select(*person, opened.alias("_opened"))
+        .groupBy(*person, F.floor(F.col("_opened") / WEEK).alias("_week"))
+        .agg(F.min("_opened").alias("_first"), F.max("_opened").alias("_last"))
+    )
+    own = weeks.select(*person, "_week", "_last")
+    following = weeks.select(*person, (F.col("_week") - 1).alias("_week"), "_first")
+    done = clean.where(F.col("state").isin(list(DONE_STATES)) & F.col("user_id").isNotNull() & (F.col("resolved_at") >= F.col("opened_at")))
+    done = done.select(*person, "assignment_group", "incident_month", fixed.alias("_fixed")).withColumn("_week", F.floor(F.col("_fixed") / WEEK))
+    met = done.join(own, [*person, "_week"], "left").join(following, [*person, "_week"], "left")
+    back = F.coalesce(F.col("_last") > F.col("_fixed"), F.lit(False)) | F.coalesce(F.col("_first") <= F.col("_fixed") + WEEK, F.lit(False))
+    counted = met.groupBy("assignment_group", "incident_month").agg(
+        F.count(F.lit(1)).alias("fixed_tickets"), F.count_if(back).alias("repeated_tickets")
+    )
+    return counted.withColumn("repeat_rate_pct", round_ratio("repeated_tickets", "fixed_tickets", digits=1, factor=100))
+
+
+def open_share_by_hours(clean: DataFrame) -> DataFrame:
+    """Share of tickets still open after so many hours, per priority (SQL preset).
+
+    Unfinished tickets count for as long as they were seen open, up to the latest
+    open time of all (the Kaplan-Meier estimate).  Tickets are counted per whole
+    hour first, so the ordered steps see a row per hour, however many tickets there are.
+    """
+    done, opened = F.col("state").isin(list(DONE_STATES)), F.col("opened_at")
+    tickets = clean.where(opened.isNotNull())
+    seen = tickets.agg(F.max("opened_at")).scalar()
+    lasted = F.when(done, F.coalesce("calc_resolution_hrs", "resolution_hrs")).otherwise(seconds_between(opened, seen) / 3600)
+    timed = tickets.select("priority", done.alias("_done"), lasted.alias("_lasted")).where("_lasted >= 0")
+    hours = timed.groupBy("priority", F.floor("_lasted").cast("double").alias("hours")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_done").alias("finished")
+    )
+    longest_first = Window.partitionBy("priority").orderBy(F.col("hours").desc())
+    shares = hours.withColumn("at_risk", F.sum("_n").over(longest_first)).where("finished > 0")
+    so_far = Window.partitionBy("priority").orderBy("hours").rowsBetween(Window.unboundedPreceding, 0)
+    share = F.product(1 - F.col("finished") / F.col("at_risk")).over(so_far)
+    return shares.select("priority", "hours", "at_risk", "finished", share.alias("open_share"))

@@ -76,20 +76,29 @@ def approx_cohort_sizes(clean: DataFrame) -> DataFrame:
 
 
 def approx_retention_long(clean: DataFrame) -> DataFrame:
-    """Retention cells from approximate distinct counts; the set of cells is exact."""
-    tickets = clean.where(F.col("cohort_month").isNotNull())
-    sizes = tickets.groupBy("cohort_month").agg(approx_distinct("user_id").alias("approx_cohort_size"))
-    active = (
-        tickets.where(F.col("months_since_onboard").between(FIRST_AGE, LAST_AGE))
-        .groupBy("cohort_month", F.col("months_since_onboard").alias("month_number"))
-        .agg(approx_distinct("user_id").alias("approx_active_users"))
-    )
-    cells = active.join(sizes, on="cohort_month", how="inner")
-    pct = F.when(
-        F.col("approx_cohort_size") > 0, F.lit(100.0) * F.col("approx_active_users") / F.col("approx_cohort_size")
+    """Retention cells from approximate distinct counts; the set of cells is exact.
+
+    Tickets are read once, into one sketch per cohort and age.  A cohort's size
+    comes from its sketches merged, tickets outside the tracked ages included.
+    """
+    age = F.when(F.col("months_since_onboard").between(FIRST_AGE, LAST_AGE), F.col("months_since_onboard"))
+    sketch = F.hll_sketch_agg(F.concat(F.lit("#"), F.col("user_id")), SKETCH_LG_K)
+    cells = clean.where(F.col("cohort_month").isNotNull()).groupBy("cohort_month", age.alias("month_number")).agg(sketch.alias("_users"))
+    active = F.struct("month_number", F.hll_sketch_estimate("_users").cast("double").alias("approx_active_users"))
+    cohorts = cells.groupBy("cohort_month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_users")).cast("double").alias("approx_cohort_size"), F.collect_list(active).alias("_cells")
     )
-    return cells.select(
-        "cohort_month", "month_number", "approx_active_users", "approx_cohort_size", pct.alias("approx_retention_pct")
+    size, users = F.col("approx_cohort_size"), F.col("approx_active_users")
+    return (
+        cohorts.select("cohort_month", "approx_cohort_size", F.inline("_cells"))
+        .where(F.col("month_number").isNotNull())
+        .select(
+            "cohort_month",
+            "month_number",
+            "approx_active_users",
+            "approx_cohort_size",
+            F.when(size > 0, F.lit(100.0) * users / size).alias("approx_retention_pct"),
+        )
     )
 
 

@@ -113,13 +113,13 @@ def recent_months(trend: DataFrame, n: int = 6) -> DataFrame:
     return last.select(MONTH, "total_incidents", "breach_rate_pct", "avg_resolution_hrs").orderBy(MONTH)
 
 
-def _month_index(c: str = MONTH):
+def month_index(c: str = MONTH):
     """Months since year 0 for a ``yyyy-MM`` text, so calendar offsets are integer steps."""
     return F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 6, 2).try_cast("int")
 
 
 def _value_months_ago(c: str, months: int):
-    w = Window.orderBy(_month_index()).rangeBetween(-months, -months)
+    w = Window.orderBy(month_index()).rangeBetween(-months, -months)
     return F.first(c).over(w)
 
 

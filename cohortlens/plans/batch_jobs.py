@@ -10,7 +10,7 @@ read back, which also cuts the lineage before the job fans out.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from cohortlens.functions.text import is_blank
 from cohortlens.functions.times import SQL_OPENED_LAYOUTS, parse_first
 from cohortlens.functions.vocab import RAW_COLUMNS
-from cohortlens.operators import cleaning, measures, profiling, quality, retention, trends
+from cohortlens.operators import cleaning, compare, directory, measures, profiling, quality, retention, trends
 from cohortlens.operators.retention import age_columns
 from cohortlens.operators.verify import verify_clean
+from cohortlens.plans.state import VersionedTable
 from cohortlens.sources.csv import read_typed_csv, typed_raw_from_text, write_csv
 from cohortlens.sources.tables import INCIDENT_RAW_SCHEMA
 
@@ -66,22 +67,43 @@ def _one_row(parts: list[DataFrame], columns: list[tuple[str, str]]) -> DataFram
 # ---------------------------------------------------------------------------
 
 
-def store_clean_sql(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
-    """Replace the clean table at ``table_path`` as a whole and return it as stored.
+def clean_table(spark: SparkSession, table_path: str) -> VersionedTable:
+    """The stored clean table.
 
-    Overwriting the whole folder makes a rerun on the same input give the same
-    table.  The stored table is partitioned by ticket month, so month-bounded
-    reads prune whole folders.
+    A new version is written in full before readers switch to it in one step, and
+    earlier versions stay readable.  Versions are stored by ticket month, so
+    month-bounded reads open only those folders.
     """
-    clean = cleaning.clean_incidents_sql(raw)
-    clean.write.mode("overwrite").partitionBy("incident_month").parquet(table_path)
-    # Drop any file listing of the old table that this session still holds.
-    spark.catalog.refreshByPath(table_path)
+    return VersionedTable(spark, table_path, folders_by="incident_month")
+
+
+def store_clean_sql(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
+    """Replace the clean table at ``table_path`` as a whole and return it as stored."""
+    clean_table(spark, table_path).replace(cleaning.clean_incidents_sql(raw))
     return read_clean_sql(spark, table_path)
 
 
-def read_clean_sql(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*cleaning.SQL_CLEAN_COLUMNS)
+def read_clean_sql(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
+    """The clean table at ``version`` (default: newest)."""
+    return clean_table(spark, table_path).read(version).select(*cleaning.SQL_CLEAN_COLUMNS)
+
+
+def release_clean_table(spark: SparkSession, tickets: DataFrame, table_path: str, release: str) -> int:
+    """Publish the records of ``tickets``, one per id, as the clean table's next version and return its number.
+
+    ``release`` names it: a rerun after a stop completes the release, and one
+    after its end changes nothing.
+    """
+    table = clean_table(spark, table_path)
+    if release not in table.applied_batches():
+        table.replace(cleaning.clean_kept_sql(tickets), [release])
+    return next(c.version for c in table.commits() if release in c.batches)
+
+
+def released_changes(spark: SparkSession, table_path: str, version: int) -> DataFrame:
+    """Every ticket that differs between a version of the clean table and the one before."""
+    earlier, later = (read_clean_sql(spark, table_path, v) for v in (version - 1, version))
+    return compare.changed_rows(earlier, later, "incident_id", [c for c in cleaning.SQL_CLEAN_COLUMNS if c != "incident_id"])
 
 
 def clean_incidents_sql_job(spark: SparkSession, raw: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
@@ -127,15 +149,48 @@ SQL_ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def sql_analysis_run(spark: SparkSession, clean_table_path: str, out_folder: str) -> DataFrame:
-    """The seven SQL-preset analyses, read from the stored clean table and written by name."""
-    clean = read_clean_sql(spark, clean_table_path)
-    written = {}
-    for name, analysis in SQL_ANALYSES.items():
-        written[name] = _stored(spark, analysis(clean), os.path.join(out_folder, name))
+def sql_analysis_run(
+    spark: SparkSession,
+    clean_table_path: str,
+    out_folder: str,
+    version: int | None = None,
+    names: Iterable[str] = tuple(SQL_ANALYSES),
+) -> DataFrame:
+    """The SQL-preset analyses, read from the stored clean table and written by name."""
+    clean = read_clean_sql(spark, clean_table_path, version)
+    written = {name: _stored(spark, SQL_ANALYSES[name](clean), os.path.join(out_folder, name)) for name in names}
     return _counts(written, "query")
 
 
+# Published results whose figures are compared after a refresh, with their key columns.
+PUBLISHED_REPORTS: dict[str, tuple[str, ...]] = {
+    "monthly_volume_change": ("incident_month",),
+    "retention_long": ("cohort_month", "month_number"),
+    "resolution_quality_sql": ("cohort_month",),
+}
+
+
+def refreshed_analysis_run(spark: SparkSession, tickets: DataFrame, table_path: str, out_folder: str, release: str) -> DataFrame:
+    """Run all analyses again over refreshed tickets and list every published figure that changed.
+
+    ``tickets`` become the clean table's next version, as in ``release_clean_table``.
+    The results go to ``refreshed`` under ``out_folder``, those of the version
+    before to ``published``.
+    """
+    version = release_clean_table(spark, tickets, table_path, release)
+    sql_analysis_run(spark, table_path, os.path.join(out_folder, "refreshed"), version)
+    sql_analysis_run(spark, table_path, os.path.join(out_folder, "published"), version - 1, PUBLISHED_REPORTS)
+
+    def figures(side: str) -> DataFrame:
+        parts = [
+            compare.figures(spark.read.parquet(os.path.join(out_folder, side, name)), name, *keys)
+            for name, keys in PUBLISHED_REPORTS.items()
+        ]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    return compare.changed_figures(figures("published"), figures("refreshed"))
+
+
 # ---------------------------------------------------------------------------
 # raw ingest validation
 # ---------------------------------------------------------------------------
@@ -295,6 +350,13 @@ def cohort_export_run(spark: SparkSession, raw_text: DataFrame, out_folder: str)
     return _counts(written, "dataset")
 
 
+def cohort_labels_job(spark: SparkSession, clean: DataFrame, callers: DataFrame, out_folder: str) -> DataFrame:
+    """Derive every ticket's cohort and age from the user directory; writes them and the retention matrix over them."""
+    labels = _stored(spark, directory.cohort_labels(clean, callers), os.path.join(out_folder, "cohort_labels"))
+    _stored(spark, retention.retention_long_export(labels), os.path.join(out_folder, "cohort_matrix_long"))
+    return labels
+
+
 def dashboard_refresh(spark: SparkSession, out_folder: str) -> DataFrame:
     """Reload the exported datasets with typed schemas and compute the dashboard cards."""
     trend = read_typed_csv(spark, dataset_path(out_folder, "monthly_trend"), EXPORT_SCHEMAS["monthly_trend"])

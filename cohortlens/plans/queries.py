@@ -15,6 +15,7 @@ from cohortlens.operators import (
     cleaning,
     compare,
     directory,
+    history,
     measures,
     profiling,
     quality,
@@ -46,6 +47,20 @@ def _export_clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_incidents_export(read_incident_raw(spark, folder))
 
 
+# Columns of the export preset's clean tickets that the published results are computed from.
+_RESULT_COLUMNS = (
+    "incident_id", "user_id", "cohort_month", "months_since_onboard", "incident_month", "state", "sla_breached", "resolution_hrs_calc",
+)
+
+
+def _stored_export_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean tickets, computed once and stored, for queries that build several results from them."""
+    path = f"{new_work_folder(spark, 'clean-tickets')}/cohort_clean"
+    clean = _export_clean(spark, folder).select(*_RESULT_COLUMNS)
+    clean.write.parquet(path)
+    return spark.read.schema(clean.schema).parquet(path)
+
+
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
     return retention.retention_wide(retention.retention_long_export(_export_clean(spark, folder)))
 
@@ -294,7 +309,7 @@ def sliced_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_findings(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _export_clean(spark, folder)
+    clean = _stored_export_clean(spark, folder)
     wide = retention.retention_wide(retention.retention_long_export(clean))
     drops = retention.retention_drop_points(wide)
     return measures.key_findings(wide, drops, trends.monthly_trend(clean), quality.resolution_quality_export(clean))
@@ -337,7 +352,7 @@ def clean_incidents_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_incident_raw(spark, folder)
-    clean = cleaning.clean_incidents_export(raw)
+    clean = _stored_export_clean(spark, folder)
     long = retention.retention_long_export(clean)
     return batch_jobs.run_counts(raw, clean, long, retention.retention_wide(long))
 
@@ -409,7 +424,8 @@ def resolution_hours_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_measures_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.dashboard_measures_by_period(_trend(spark, folder), _quality_export(spark, folder))
+    clean = _stored_export_clean(spark, folder)
+    return measures.dashboard_measures_by_period(trends.monthly_trend(clean), quality.resolution_quality_export(clean))
 
 
 def ticket_caller_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,5 +433,54 @@ def ticket_caller_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_withdrawal_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """The maintained current-state table without withdrawn tickets."""
-    return changes.without_withdrawn(ticket_current_state_upsert(spark, folder), read_incident_withdrawal(spark, folder))
+    """The maintained current-state table, from which withdrawn tickets are removed."""
+    return change_jobs.ticket_withdrawal_job(
+        spark,
+        read_incident_raw(spark, folder),
+        read_incident_delta(spark, folder),
+        read_incident_withdrawal(spark, folder),
+        new_work_folder(spark, "withdrawals"),
+    )
+
+
+def _current_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The current record of every ticket that is not withdrawn, in one pass over all exports."""
+    state = changes.ticket_current_state_upsert(read_incident_raw(spark, folder), read_incident_delta(spark, folder))
+    return changes.without_withdrawn(state, read_incident_withdrawal(spark, folder))
+
+
+def ticket_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Which state, priority and group every ticket had when."""
+    return history.ticket_history(read_incident_raw(spark, folder), read_incident_delta(spark, folder))
+
+
+def clean_table_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the current tickets as the clean table's next version; returns the tickets that differ."""
+    table = f"{new_work_folder(spark, 'release')}/cohort_clean"
+    batch_jobs.store_clean_sql(spark, read_incident_raw(spark, folder), table)
+    version = batch_jobs.release_clean_table(spark, _current_tickets(spark, folder), table, "refresh")
+    return batch_jobs.released_changes(spark, table, version)
+
+
+def refreshed_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Analyse the current tickets again; returns the published figures that changed."""
+    work = new_work_folder(spark, "refreshed-analysis")
+    batch_jobs.store_clean_sql(spark, read_incident_raw(spark, folder), f"{work}/cohort_clean")
+    return batch_jobs.refreshed_analysis_run(
+        spark, _current_tickets(spark, folder), f"{work}/cohort_clean", f"{work}/results", "refresh"
+    )
+
+
+def cohort_labels_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort and age of every ticket from the user directory, with the retention matrix over them."""
+    return batch_jobs.cohort_labels_job(
+        spark, _export_clean(spark, folder), read_user_directory(spark, folder), new_work_folder(spark, "cohort-labels")
+    )
+
+
+def repeat_contact_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeat_contact_rate(_sql_clean(spark, folder))
+
+
+def open_share_by_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.open_share_by_hours(_sql_clean(spark, folder))

@@ -9,37 +9,50 @@ idempotent and do not depend on order, merge-on-read gives the same table as
 rewriting it on every batch, while a commit costs only the batch's size.
 Every ``compact_every`` parts the merged table is written as a new base.
 
-A step that stops half-way leaves at most an uncommitted folder, which the
-retry overwrites.  Readers and restarts use the newest commit record.  Files
-are handled through Hadoop's FileSystem API, so the same code runs against
-local disk, HDFS or an object store.
+Every folder is written once, under a name of its own, and in use only from the
+commit record on.  A step that stops half-way thus leaves the last version as it
+was, and at most a folder that nothing names; the retry writes another one.
+Readers and restarts use the newest commit record, and earlier versions stay
+readable.  Files are handled through Hadoop's FileSystem API, so the same code
+runs against local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
+#: Folder column of bases that are stored by a hash, and how many folders they have.
+BUCKET = "_bucket"
+BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class Commit:
     version: int
     batches: tuple[str, ...]
     base: str
-    parts: tuple[str, ...] = field(default=())
+    parts: tuple[str, ...]
+    schema: str
 
 
 class VersionedTable:
     """Versions of one table under ``root``.
 
     ``merge`` turns the union of a base and its parts into the table; it must
-    be idempotent and insensitive to order and grouping.
+    be idempotent and insensitive to order and grouping.  With ``folders_by``,
+    bases are stored in a folder for each value of that column, each in as many
+    files as its size needs, and reads for some values open only their folders.
+    With ``hash_by``, the folders are ranges of a hash of these columns, and a read
+    for some keys opens only those that can hold them.
     """
 
     def __init__(
@@ -48,11 +61,15 @@ class VersionedTable:
         root: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_every: int = 16,
+        folders_by: str | None = None,
+        hash_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.merge = merge
         self.compact_every = compact_every
+        self.folders_by = BUCKET if hash_by else folders_by
+        self.hash_by = tuple(hash_by)
         self._commits: list[Commit] | None = None
 
     # ---- file system ------------------------------------------------------
@@ -95,7 +112,7 @@ class VersionedTable:
                 for status in fs.listStatus(folder):
                     if status.getPath().getName().endswith(".json"):
                         r = json.loads(self._read_text(status.getPath()))
-                        found.append(Commit(int(r["version"]), tuple(r["batches"]), r["base"], tuple(r.get("parts", ()))))
+                        found.append(Commit(int(r["version"]), tuple(r["batches"]), r["base"], tuple(r["parts"]), r["schema"]))
             self._commits = sorted(found, key=lambda c: c.version)
         return list(self._commits)
 
@@ -107,8 +124,7 @@ class VersionedTable:
         return {b for c in self.commits() for b in c.batches}
 
     def _record(self, commit: Commit) -> Commit:
-        record = {"version": commit.version, "batches": list(commit.batches), "base": commit.base, "parts": list(commit.parts)}
-        self._write_text(f"{self.root}/{COMMITS}/{commit.version:08d}.json", json.dumps(record))
+        self._write_text(f"{self.root}/{COMMITS}/{commit.version:08d}.json", json.dumps(asdict(commit)))
         self.commits()
         self._commits = [c for c in self._commits if c.version != commit.version] + [commit]
         self._commits.sort(key=lambda c: c.version)
@@ -116,26 +132,55 @@ class VersionedTable:
 
     # ---- reading and writing ----------------------------------------------
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table at ``version`` (default: newest), its parts merged into its base."""
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.hash_by), F.lit(BUCKETS)).cast("int")
+
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table at ``version`` (default: newest), its parts merged into its base.
+
+        With ``keys`` (rows with the ``hash_by`` columns), only folders of the base
+        that can hold them are read; the result has these keys' rows and others.
+        """
         commits = {c.version: c for c in self.commits()}
         if not commits:
             raise FileNotFoundError(f"no committed version under {self.root}")
         c = commits[max(commits) if version is None else version]
-        df = self.spark.read.parquet(f"{self.root}/{c.base}")
+        schema = T.StructType.fromJson(json.loads(c.schema))
+        stored = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]) if self.hash_by else schema
+        df = self.spark.read.schema(stored).parquet(f"{self.root}/{c.base}")
+        if keys is not None:
+            # at most one number per folder reaches the driver
+            touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+            df = df.where(F.col(BUCKET).isin(touched))
+        df = df.select(*schema.fieldNames())
         if not c.parts:
             return df
         for p in c.parts:
-            df = df.unionByName(self.spark.read.parquet(f"{self.root}/{p}"))
+            df = df.unionByName(self.spark.read.schema(schema).parquet(f"{self.root}/{p}"))
         return self.merge(df) if self.merge else df
 
+    def _write(self, df: DataFrame, kind: str, version: int) -> str:
+        """Write rows to a new folder and return its name.  Parts are small and stay in one folder."""
+        name = f"{kind}{version:08d}-{uuid.uuid4().hex[:8]}"
+        if self.folders_by is None or kind == "p":
+            df.write.parquet(f"{self.root}/{name}")
+            return name
+        if self.hash_by:
+            df = df.withColumn(BUCKET, self._bucket())
+        # rows are dealt by folder, large ones to several tasks and small ones together, so files follow size
+        df.hint("rebalance", F.col(self.folders_by)).write.partitionBy(self.folders_by).parquet(f"{self.root}/{name}")
+        return name
+
     def commit(self, df: DataFrame, version: int, batches: Iterable[str]) -> Commit:
         """Write ``df`` as the whole table (a new base) and record it."""
-        name = f"v{version:08d}"
-        df.write.mode("overwrite").parquet(f"{self.root}/{name}")
-        self.spark.catalog.refreshByPath(f"{self.root}/{name}")
+        name = self._write(df, "v", version)
         applied = tuple(self.latest().batches) if self.latest() else ()
-        return self._record(Commit(version, applied + tuple(b for b in batches if b not in applied), name))
+        return self._record(Commit(version, applied + tuple(b for b in batches if b not in applied), name, (), df.schema.json()))
+
+    def replace(self, df: DataFrame, batches: Iterable[str] = ()) -> Commit:
+        """Write ``df`` as the next version; readers see the one before until it is complete."""
+        last = self.latest()
+        return self.commit(df, 0 if last is None else last.version + 1, batches)
 
     def append(self, rows: DataFrame, batches: Iterable[str]) -> Commit:
         """Add one batch's rows as a part of the next version; compact when parts pile up."""
@@ -143,14 +188,14 @@ class VersionedTable:
         if last is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         version = last.version + 1
-        name = f"p{version:08d}"
-        rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
-        self.spark.catalog.refreshByPath(f"{self.root}/{name}")
-        commit = self._record(Commit(version, last.batches + tuple(batches), last.base, last.parts + (name,)))
-        if len(commit.parts) >= self.compact_every:
-            merged = self.read(version)
-            return self.commit(merged, version + 1, ())
-        return commit
+        name = self._write(rows, "p", version)
+        commit = self._record(Commit(version, last.batches + tuple(batches), last.base, last.parts + (name,), last.schema))
+        return self.compact() if len(commit.parts) >= self.compact_every else commit
+
+    def compact(self) -> Commit:
+        """Write the merged table as a new base, unless it is one already."""
+        last = self.latest()
+        return self.commit(self.read(last.version), last.version + 1, ()) if last.parts else last
 
     def advance(self, step: Callable[[DataFrame], DataFrame], batches: Iterable[str]) -> Commit:
         """Apply ``step`` to the newest table and commit the result as a new base."""

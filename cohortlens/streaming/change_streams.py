@@ -178,8 +178,9 @@ def stream_keep_first_aggregate(
     was done.  The updated result rows of each micro-batch are also written
     under ``updates/epoch=<n>``.  Returns the final aggregate.
     """
-    kept = VersionedTable(spark, f"{root}/kept", merge=changes.merge_keep_first)
-    pairs = VersionedTable(spark, f"{root}/pair_counts", merge=spec.merge_pairs)
+    # both are read for the tickets or keys of a micro-batch, so they are stored by a hash of these
+    kept = VersionedTable(spark, f"{root}/kept", merge=changes.merge_keep_first, hash_by=["incident_id"])
+    pairs = VersionedTable(spark, f"{root}/pair_counts", merge=spec.merge_pairs, hash_by=spec.keys)
     result = VersionedTable(spark, f"{root}/aggregate", merge=_latest_per_key(spec.keys))
     if kept.latest() is None:
         kept.commit(changes.tag_source(cleaning.dedup_keep_first(raw), "raw"), 0, [])
@@ -193,7 +194,7 @@ def stream_keep_first_aggregate(
         changes_path = f"{root}/changes/epoch={epoch_id}"
         if tag not in kept.applied_batches():
             candidates = changes.merge_keep_first(changes.tag_source(batch, "delta"))
-            stored = kept.read().join(candidates.select("incident_id"), on="incident_id", how="left_semi")
+            stored = kept.read(keys=candidates).join(candidates.select("incident_id"), on="incident_id", how="left_semi")
             best = candidates.join(
                 stored.select("incident_id", F.col("ingest_seq").alias("_stored_seq")), on="incident_id", how="left"
             )
@@ -215,7 +216,7 @@ def stream_keep_first_aggregate(
             touched_keys = (
                 cleaning.clean_rows_sql(touched).where(spec.where()).select(*spec.keys).distinct()
             )
-            current = pairs.read().join(touched_keys, on=list(spec.keys), how="left_semi")
+            current = pairs.read(keys=touched_keys).join(touched_keys, on=list(spec.keys), how="left_semi")
             fresh = spec.results(current)
             # Keys whose tickets all moved away are written as empty rows so they drop out.
             emptied = touched_keys.join(fresh.select(*spec.keys), on=list(spec.keys), how="left_anti")

@@ -132,3 +132,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark, work_dir):
     assert rows_of(second) == first_rows
     updates = spark.read.parquet(os.path.join(root, "updates"))
     assert updates.count() >= 1
+
+
+def test_a_read_for_some_tickets_opens_only_their_folders(spark, work_dir):
+    tickets = raw_table(spark, [{"incident_id": f"INC{i}", "ingest_seq": i} for i in range(2000)])
+    table = VersionedTable(spark, work_dir, merge=changes.merge_keep_first, hash_by=["incident_id"])
+    table.commit(changes.tag_source(tickets, "raw"), 0, [])
+    few = tickets.where("ingest_seq IN (5, 700)")
+
+    def opened(rows) -> int:
+        return rows.select(F.input_file_name()).distinct().count()
+
+    assert opened(table.read()) >= 60
+    assert opened(table.read(keys=few)) <= 2
+    assert "PartitionFilters: [_bucket" in table.read(keys=few)._jdf.queryExecution().toString()
+    table.append(changes.tag_source(few.withColumn("ingest_seq", F.lit(-1).cast("long")), "delta"), ["late"])
+    found = table.read(keys=few).join(few.select("incident_id"), "incident_id", "left_semi")
+    assert sorted((r["incident_id"], r["ingest_seq"]) for r in found.collect()) == [("INC5", -1), ("INC700", -1)]

@@ -12,7 +12,8 @@ the string stands.
 3. The stretches found in smaller documents are cut out of the texts.
 
 Stretches that are equal within one task are settled there, and one goes on, so a
-passage in very many documents costs one row per task.
+passage in very many documents costs one stretch per task.  A task sends the
+stretches for one shard as one row.
 """
 
 from __future__ import annotations
@@ -92,6 +93,11 @@ def _packed_ids(ids: np.ndarray) -> bytes:
     return ids[:1].astype("<i8").tobytes() + bytes([narrow.itemsize]) + narrow.tobytes()
 
 
+def _packed(places: np.ndarray) -> bytes:
+    """Places in texts, which are shorter than 4 GB."""
+    return places.astype("<u4").tobytes()
+
+
 def _unpacked_ids(packed: bytes) -> np.ndarray:
     if len(packed) < 9:
         return np.zeros(0, np.int64)
@@ -237,38 +243,48 @@ def _repeats(docs: DataFrame, length: int, total: int) -> DataFrame:
                 for i, row in enumerate(rows):
                     part = slice(ends[i], ends[i + 1])
                     keep[part] = np.isin(low[part], batch.column(2)[row].values.to_numpy())
+                which = np.flatnonzero(keep)
+                doc = ids[np.array(rows)[text[which]]].astype(np.int64)
+                order = np.argsort(doc, kind="stable")
+                which, doc = which[order], doc[order]
+                begin, end = start[which], start[which] + count[which] + length - 1
+                stretches = [texts[t][i:j] for t, i, j in zip(text[which].tolist(), begin.tolist(), end.tolist(), strict=True)]
                 first: dict[bytes, int] = {}
+                owner = np.fromiter((first.setdefault(x, k) for k, x in enumerate(stretches)), np.int64, len(stretches))
+                known = doc[owner] != doc
                 out = []
-                order = np.flatnonzero(keep)
-                doc = ids[np.array(rows)[text]].astype(np.int64) if len(text) else text
-                settled = None  # the stretch of known repeats being put together
-                for k in order[np.argsort(doc[order], kind="stable")].tolist():
-                    end = int(start[k] + count[k] + length - 1)
-                    stretch = texts[text[k]][start[k] : end]
-                    if first.setdefault(stretch, doc[k]) == doc[k]:
-                        out.append((int(low[k] % shards), doc[k], start[k], 0, stretch))
-                    elif settled and settled[1] == doc[k] and settled[2] <= start[k] <= settled[3]:
-                        settled[3] = end
-                    else:
-                        settled = [-1 - k % shards, doc[k], start[k], end, None]
-                        out.append(settled)
+                if known.any():  # repeats that follow one another are one
+                    begins, ends, of = begin[known], end[known], text[which[known]]
+                    new = np.append(True, (of[1:] != of[:-1]) | (begins[1:] > ends[:-1]))
+                    last = np.append(new[1:], True)
+                    out.append((-1 - int(doc[0]) % shards, _packed_ids(doc[known][new]), _packed(begins[new]), _packed(ends[last]), None))
+                sent = np.flatnonzero(~known)
+                shard = low[which[sent]] % shards
+                order = np.argsort(shard, kind="stable")
+                sent, shard = sent[order], shard[order]
+                cuts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[: len(shard)]).tolist()
+                for i, j in zip(cuts, [*cuts[1:], len(shard)], strict=True):
+                    part = sent[i:j]
+                    joined = b"".join([stretches[k] for k in part.tolist()])
+                    out.append((int(shard[i]), _packed_ids(doc[part]), _packed(begin[part]), _packed(end[part]), joined))
                 if out:
-                    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary())
                     columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["shard", "id", "start", "end", "stretch"])
+                    yield pa.RecordBatch.from_arrays(columns, ["shard", "docs", "starts", "ends", "stretches"])
 
     def settle(shard: pd.DataFrame) -> pd.DataFrame:
-        start = shard["start"].to_numpy()
+        ids = np.concatenate([_unpacked_ids(x) for x in shard["docs"]])
+        start, end = (np.frombuffer(b"".join(shard[c]), "<u4").astype(np.int64) for c in ("starts", "ends"))
         if shard["shard"].iloc[0] < 0:
-            return shard[["id", "start", "end"]]
+            return pd.DataFrame({"id": ids, "start": start, "end": end})
         # equal stretches are sorted once, for the smallest document that has them
-        which, stretches = pd.factorize(shard["stretch"])
-        ids = shard["id"].to_numpy()
+        joined, cuts = b"".join(shard["stretches"]), np.cumsum(end - start).tolist()
+        which, stretches = pd.factorize(np.array([joined[i:j] for i, j in zip([0, *cuts[:-1]], cuts, strict=True)], object))
         least = np.full(len(stretches), np.iinfo(np.int64).max)
         np.minimum.at(least, which, ids)
         count = np.fromiter(map(len, stretches), np.int64, len(stretches)) - length + 1
         later = ids > least[which]
-        whole = pd.DataFrame({"id": ids[later], "start": start[later], "end": start[later] + count[which[later]] + length - 1})
+        whole = pd.DataFrame({"id": ids[later], "start": start[later], "end": end[later]})
         found = pd.DataFrame(_earlier(least, count, list(stretches), length), columns=["which", "low", "high"], dtype="int64")
         part = pd.DataFrame({"which": which[~later], "id": ids[~later], "start": start[~later]}).merge(found, on="which")
         part["end"] = part["start"] + part["high"] + length - 1
@@ -276,7 +292,7 @@ def _repeats(docs: DataFrame, length: int, total: int) -> DataFrame:
         return pd.concat((whole, part[["id", "start", "end"]]))
 
     shared = _shared_anchors(docs, length, total)
-    rows = docs.join(shared.hint("merge"), "id").mapInArrow(around, "shard long, id long, start long, end long, stretch binary")
+    rows = docs.join(shared.hint("merge"), "id").mapInArrow(around, "shard long, docs binary, starts binary, ends binary, stretches binary")
     return rows.groupBy("shard").applyInPandas(settle, "id long, start long, end long")
 
 

@@ -34,7 +34,7 @@ ANCHOR = 16
 _HASH_GROUP = 32_000_000
 _SHARD = 3_000_000
 #: Bytes of text handled at once in a task.
-_CHUNK = 4_000_000
+_CHUNK = 2_500_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)

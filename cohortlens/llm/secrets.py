@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from math import log2
 
 import pandas as pd
@@ -107,9 +108,14 @@ def _looks_random(run: str) -> bool:
 
 
 def _runs(text: str, start: int, end: int, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The stretches of a candidate between the names of a path and the secrets already known."""
+    """The stretches of a candidate between the names of a path and the secrets already known.
+
+    Known secrets do not overlap and the first is last; those before the candidate are removed.
+    """
     breaks = [m.span() for m in _NAME.finditer(text, start, end)]
-    breaks += [(a, b) for a, b in known if a < end and start < b]
+    while known and known[-1][1] <= start:
+        known.pop()
+    breaks += takewhile(lambda span: span[0] < end, reversed(known))
     at = start
     for a, b in [*sorted(breaks), (end, end)]:
         low, high = at, a
@@ -129,7 +135,12 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     lowered = text.lower()
     if any(name in lowered for name in _NAMES):
         spans += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
-    known = sorted((start, end) for _, start, end in spans)
+    known: list[tuple[int, int]] = []
+    for _, start, end in sorted(spans, key=lambda span: span[1:]):
+        if known and start < known[-1][1]:
+            start, end = known[-1][0], max(end, known.pop()[1])
+        known.append((start, end))
+    known.reverse()
     for m in _CANDIDATE.finditer(text):
         for start, end in _runs(text, *m.span(), known):
             run = text[start:end]
@@ -144,7 +155,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Kinds: ``assign`` (a value given to a name like password), ``access`` (access
     key ids), ``hex`` (24 or more lower-case hexadecimal digits) and ``entropy``
     (random-looking strings that overlap none of the others).  Null and empty
-    texts have an empty array.
+    texts have an empty array.  Every row has its result, repeated ones too; time
+    grows with a text's length.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

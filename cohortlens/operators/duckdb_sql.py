@@ -804,3 +804,39 @@ c AS (SELECT priority, hours, count(*) AS n, count(*) FILTER (WHERE done) AS fin
 r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY priority ORDER BY hours DESC) AS BIGINT) AS at_risk FROM c)
 SELECT priority, hours, at_risk, finished, product(1 - finished / at_risk) OVER (PARTITION BY priority ORDER BY hours) AS open_share
 FROM r WHERE finished > 0"""
+
+
+_RECORDS = f"""rec AS (SELECT 'r' || ingest_seq AS k, *, NULL::TIMESTAMP AS exported_at FROM incident_raw WHERE NOT {blank('incident_id')}
+  UNION ALL BY NAME SELECT 'd' || ingest_seq AS k, * EXCLUDE (export_batch) FROM incident_delta WHERE NOT {blank('incident_id')}),
+kept AS (SELECT * REPLACE (k AS incident_id) FROM rec)"""
+PUBLISHED_TREND_HISTORY_SQL = f"""{SQL_CLEAN.replace(KEPT_CTE, _RECORDS)},
+days AS (SELECT exported_at::DATE AS day FROM incident_delta UNION SELECT withdrawn_at::DATE FROM incident_withdrawal UNION SELECT NULL),
+newest AS (SELECT day, r.k, r.incident_id, r.exported_at,
+    row_number() OVER (PARTITION BY day, r.incident_id ORDER BY r.exported_at DESC NULLS LAST, r.ingest_seq DESC) AS place
+  FROM days JOIN rec r ON r.exported_at IS NULL OR r.exported_at::DATE <= day)
+SELECT n.day AS as_of_day, c.incident_month, count(*) AS total_incidents, count(DISTINCT c.user_id) AS active_users,
+  count(*) FILTER (WHERE c.sla_breached = 'Yes') AS sla_breached_count
+FROM newest n JOIN clean_sql c ON c.incident_id = n.k
+WHERE n.place = 1 AND c.incident_month IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM incident_withdrawal w WHERE trim(w.incident_id, ' ') = trim(n.incident_id, ' ') AND trim(w.incident_id, ' ') <> ''
+    AND w.withdrawn_at::DATE <= n.day AND (n.exported_at IS NULL OR w.withdrawn_at >= n.exported_at))
+GROUP BY 1, 2"""
+
+_MONTHS = "CAST(substr({0}, 1, 4) AS INT) * 12 + CAST(substr({0}, 6, 2) AS INT)"
+_ON_AXIS = " UNION ALL ".join(
+    f"SELECT '{outcome}' AS outcome, '{axis}' AS axis, {_MONTHS.format(column)} AS x, {value}::DOUBLE AS y, "
+    f"(priority, category, assignment_group) AS mix FROM clean_sql WHERE {_DONE} AND calc_resolution_hrs IS NOT NULL "
+    f"AND regexp_full_match({column}, '[0-9]{{4}}-(0[1-9]|1[0-2])')"
+    for outcome, value in (("breach", "CASE WHEN sla_breached = 'Yes' THEN 100 ELSE 0 END"), ("hours", "calc_resolution_hrs"))
+    for axis, column in (("incident", "incident_month"), ("cohort", "cohort_month"))
+)
+IMPROVEMENT_TREND_SQL = f"""{SQL_CLEAN},
+t AS ({_ON_AXIS}),
+centred AS (SELECT *, x - avg(x) OVER w AS dx, y - avg(y) OVER w AS dy FROM t WINDOW w AS (PARTITION BY outcome, axis, mix)),
+s AS (SELECT outcome, axis, count(*) AS n, count(*) - count(DISTINCT mix) - 1 AS freedom, min(x) < max(x) AS spread,
+    regr_slope(y, x) AS slope, sum(dx * dx) AS xx, sum(dx * dy) AS xy, sum(dy * dy) AS yy FROM centred GROUP BY 1, 2),
+four AS (SELECT * FROM (VALUES ('breach'), ('hours')) a(outcome), (VALUES ('incident'), ('cohort')) b(axis))
+SELECT outcome, axis, coalesce(n, 0) AS tickets, CASE WHEN spread THEN slope END AS change_per_month,
+  CASE WHEN xx > 0 THEN xy / xx END AS adjusted_change,
+  CASE WHEN xx > 0 AND freedom > 0 THEN sqrt(greatest(yy - xy * xy / xx, 0) / freedom / xx) END AS std_error
+FROM four LEFT JOIN s USING (outcome, axis)"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Mapping
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,13 +20,27 @@ from pyspark.sql import types as T
 from cohortlens.functions.text import is_blank
 from cohortlens.functions.times import SQL_OPENED_LAYOUTS, parse_first
 from cohortlens.functions.vocab import RAW_COLUMNS
-from cohortlens.operators import cleaning, compare, directory, measures, profiling, quality, retention, trends
+from cohortlens.operators import (
+    breach_risk,
+    cleaning,
+    compare,
+    directory,
+    measures,
+    profiling,
+    publishing,
+    quality,
+    retention,
+    trends,
+)
 from cohortlens.operators.retention import age_columns
 from cohortlens.operators.verify import verify_clean
 from cohortlens.plans.state import VersionedTable
-from cohortlens.sources.csv import read_typed_csv, typed_raw_from_text, write_csv
+from cohortlens.sources.csv import read_typed_csv, typed_raw_from_text, write_csv, write_small_csv_files
 from cohortlens.sources.tables import INCIDENT_RAW_SCHEMA
 
+#: Code hosts refuse files from 25 MB on.
+PUBLISHED_FILE_BYTES = 24_000_000
+
 # ---------------------------------------------------------------------------
 # helpers
 # ---------------------------------------------------------------------------
@@ -357,6 +372,31 @@ def cohort_labels_job(spark: SparkSession, clean: DataFrame, callers: DataFrame,
     return labels
 
 
+def publish_tickets_job(spark: SparkSession, clean_export: DataFrame, secret: bytes, out_folder: str) -> DataFrame:
+    """Write the tickets for publishing as CSV files that a code host accepts; returns the stored rows."""
+    rows = _stored(spark, publishing.publishable_tickets(clean_export, secret), os.path.join(out_folder, "_tickets.parquet"))
+    write_small_csv_files(rows, dataset_path(out_folder, "tickets"), PUBLISHED_FILE_BYTES)
+    return rows
+
+
+def breach_risk_job(spark: SparkSession, clean: DataFrame, out_folder: str) -> DataFrame:
+    """Learn the risk of a breach, store the model and its loss on held-out tickets, and score the unfinished tickets.
+
+    ``score_open_tickets`` scores later tickets with the stored model.
+    """
+    finished = breach_risk.finished_tickets(clean)
+    model = breach_risk.learn_breach_risk(finished)
+    model.write().save(os.path.join(out_folder, "model"))
+    breach_risk.held_out_loss(finished, model).write.parquet(os.path.join(out_folder, "held_out_loss"))
+    return score_open_tickets(clean, os.path.join(out_folder, "model"))
+
+
+def score_open_tickets(clean: DataFrame, model_path: str) -> DataFrame:
+    """The probability of a breach for every unfinished ticket, by a model stored earlier."""
+    scored = breach_risk.with_breach_probability(breach_risk.unfinished_tickets(clean), PipelineModel.load(model_path))
+    return scored.select("incident_id", "breach_probability")
+
+
 def dashboard_refresh(spark: SparkSession, out_folder: str) -> DataFrame:
     """Reload the exported datasets with typed schemas and compute the dashboard cards."""
     trend = read_typed_csv(spark, dataset_path(out_folder, "monthly_trend"), EXPORT_SCHEMAS["monthly_trend"])

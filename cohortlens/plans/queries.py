@@ -7,6 +7,8 @@ They are the entry points a scheduler or notebook calls.
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import (
@@ -16,6 +18,7 @@ from cohortlens.operators import (
     compare,
     directory,
     history,
+    improvement,
     measures,
     profiling,
     quality,
@@ -484,3 +487,25 @@ def repeat_contact_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_share_by_hours(spark: SparkSession, folder: str) -> DataFrame:
     return quality.open_share_by_hours(_sql_clean(spark, folder))
+
+
+def published_trend_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's refresh would have published."""
+    return history.published_trend_history(
+        read_incident_raw(spark, folder), read_incident_delta(spark, folder), read_incident_withdrawal(spark, folder)
+    )
+
+
+def improvement_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return improvement.improvement_trend(_sql_clean(spark, folder))
+
+
+def publishable_dataset_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets for publishing; a new secret each time, kept nowhere, so that no two exports can be linked."""
+    return batch_jobs.publish_tickets_job(spark, _export_clean(spark, folder), token_bytes(32), new_work_folder(spark, "publish"))
+
+
+def open_ticket_breach_risk(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_folder(spark, "breach-risk")
+    _sql_clean(spark, folder).write.parquet(f"{work}/cohort_clean")
+    return batch_jobs.breach_risk_job(spark, spark.read.parquet(f"{work}/cohort_clean"), work)

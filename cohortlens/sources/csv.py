@@ -90,6 +90,26 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     df.sparkSession.catalog.refreshByPath(path)
 
 
+def write_small_csv_files(df: DataFrame, path: str, max_bytes: int) -> None:
+    """Write a stored dataset as new CSV files of at most ``max_bytes`` each, all with a header.
+
+    Rows are written in classes of similar length, each with as many rows to a
+    file as surely fit, so one long row does not make all files small.  A single
+    row that is longer than a file may be is an error.
+    """
+    written = (F.octet_length(F.replace(F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit('"'), F.lit('""'))) + 3 for c in df.columns)
+    length = F.greatest(sum(written, F.lit(0)), F.lit(128))
+    sized = df.withColumn("_bytes", F.pow(F.lit(2), F.ceil(F.log2(length))).cast("long"))
+    header = sum(len(c.encode()) + 3 for c in df.columns)
+    classes = sorted(r["_bytes"] for r in sized.select("_bytes").distinct().collect())
+    if classes and classes[-1] > max_bytes - header:
+        raise ValueError(f"a row is too long for files of {max_bytes} bytes")
+    for i, size in enumerate(classes or [max_bytes - header]):
+        rows = sized.where(F.col("_bytes") == size).drop("_bytes")
+        limit = {"maxRecordsPerFile": (max_bytes - header) // size}
+        rows.write.mode("append" if i else "error").options(**_WRITE, **limit).csv(path)
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported dataset with its schema; a header that does not match fails."""
     return (

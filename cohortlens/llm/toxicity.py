@@ -233,17 +233,20 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     return places.distinct().groupBy("term").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
 
 
-def _choose_terms(counts: list, share: float) -> list[str]:
-    """The longest terms that lose no support, without those that start with another one."""
-    least = max(3.0, log(max(len(counts), 1) * 20) / -log(min(share, 0.5))) if counts else 0
-    bad = {r["term"]: r["bad"] for r in counts if r["bad"] >= least}
+def _least_support(candidates: int, share: float) -> float:
+    """In how many toxic places a term must stand so that chance hardly gives any of so many candidates as many."""
+    return max(3.0, log(max(candidates, 1) * 20) / -log(min(share, 0.5)))
+
+
+def _choose_terms(bad: dict[str, int]) -> list[str]:
+    """Of terms and their toxic places, the longest that lose no support, without those that start with another one."""
     longer = defaultdict(int)
     for term, n in bad.items():
         longer[term[:-1]] = max(longer[term[:-1]], n)
-    terms: list[str] = []
+    terms: set[str] = set()
     for term in sorted(bad, key=len):
         if longer[term] < 0.9 * bad[term] and not any(term[:n] in terms for n in range(1, len(term))):
-            terms.append(term)
+            terms.add(term)
     return sorted(terms)
 
 
@@ -282,8 +285,9 @@ def learn_toxicity(
     if len(sizes) < 2:
         return ToxicityModel((), frozenset(), frozenset(), (-5.0, 0.0, 0.0))
     share = sizes[1] / (sizes[0] + sizes[1])
-    ranked = _term_counts(sample).where("bad >= 3 AND good <= 0.02 * bad").orderBy(F.desc("bad"), "term").limit(20_000)
-    terms = _choose_terms(ranked.collect(), share)
+    candidates = tables.store(_term_counts(sample).where("bad >= 3 AND good <= 0.02 * bad"), "candidates")
+    supported = candidates.where(F.col("bad") >= _least_support(candidates.count(), share))
+    terms = _choose_terms({r["term"]: r["bad"] for r in supported.collect()})
     fuzzy, first = (frozenset(t for t in terms if len(t) >= least) for least in (FUZZY_LETTERS, FIRST_LETTERS))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

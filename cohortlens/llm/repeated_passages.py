@@ -3,13 +3,16 @@
 A byte goes if a string of ``length`` bytes over it also starts in a document with
 a smaller id.  Suffix arrays find these strings.  So that all places of a string
 meet in one array without moving every suffix, the strings are dealt out by an
-anchor: the short piece in them with the smallest hash, which is the same wherever
-the string stands.
-
-1. Every document's anchors are hashed; those that only one document has are done.
-2. The stretches around shared anchors go to the shard of their anchor.  A shard
+anchor: the rarest short piece in them, by a table of how common the pieces of the
+whole corpus are, and of equally rare ones that with the smallest hash.  It is the
+same wherever the string stands, and a phrase that very many documents use is no
+anchor where rarer words stand beside it.
+
+1. The pieces of all texts are counted by parts of their hashes.
+2. Every document's anchors are hashed; those that only one document has are done.
+3. The stretches around shared anchors go to the shard of their anchor.  A shard
    sorts its suffixes by induced sorting and compares each with the one before it.
-3. The stretches found in smaller documents are cut out of the texts.
+4. The stretches found in smaller documents are cut out of the texts.
 
 Stretches that are equal within one task are settled there, and one goes on, so a
 passage in very many documents costs one stretch per task.  A task sends the
@@ -35,6 +38,11 @@ _HASH_GROUP = 32_000_000
 _SHARD = 3_000_000
 #: Bytes of text handled at once in a task.
 _CHUNK = 2_500_000
+#: Bytes of text for each counter of pieces, about, and the least and most counters, as powers of two.
+_COUNTED = 30_000
+_COUNTERS = (20, 24)
+#: Bits of a hash's order that tell how common its piece is.
+_LEVEL_BITS = 3
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -57,11 +65,46 @@ def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
         return out ^ (out >> np.uint64(29))
 
 
-def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
+    """The counter that each hash falls to; their number is a power of two."""
+    return (hashes & np.uint64(counters - 1)).astype(np.int64)
+
+
+def commonness(docs: DataFrame, total: int) -> np.ndarray:
+    """For every counter, how common its pieces of ``ANCHOR`` bytes are: 0 up to four times the mean, then 1 more for each doubling.
+
+    A task reports its counters that are well above its own mean, so a common piece is
+    missed at most where it is rare.  Less than a quarter of the counters, whose number
+    is bounded, can be above four times the mean; these come to the driver.
+    """
+    least, most = _COUNTERS
+    counters = 1 << min(max((total // _COUNTED).bit_length(), least), most)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(counters, np.int32)
+        for batch in batches:
+            for _, texts in _chunks(batch):
+                joined = b"".join(texts)
+                for at in range(0, len(joined) - ANCHOR + 1, _CHUNK):
+                    part = np.frombuffer(joined[at : at + _CHUNK + ANCHOR - 1], np.uint8)
+                    seen += np.bincount(_counter(_window_hashes(part, ANCHOR), counters), minlength=counters).astype(np.int32)
+        above = np.flatnonzero(seen > 2 * seen.mean() + 3)
+        yield pa.RecordBatch.from_arrays([pa.array(above, pa.int64()), pa.array(seen[above], pa.int64())], ["counter", "n"])
+
+    mean = total / counters
+    sums = docs.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    common = sums.where(F.col("n") >= 4 * mean).toArrow()
+    levels = np.zeros(counters, np.uint8)
+    times = common["n"].to_numpy() / max(mean, 1e-9)
+    levels[common["counter"].to_numpy()] = np.clip(np.log2(times) - 1, 0, (1 << _LEVEL_BITS) - 1)
+    return levels
+
+
+def stretches(texts: list[bytes], length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a list of texts: text number, anchor hash, first string's start, number of strings.
 
     Each string of ``length`` bytes belongs to one anchor; the strings of an
-    anchor start one after the other.
+    anchor start one after the other.  ``common`` is a table by :func:`commonness`.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
@@ -72,7 +115,8 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     hashes = _window_hashes(data, ANCHOR)
     span = length - ANCHOR + 1
     low = np.uint64((1 << 24) - 1)  # positions within a chunk, so that equal hashes take the first place
-    least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    level = common[_counter(hashes, len(common))].astype(np.uint64) << np.uint64(64 - _LEVEL_BITS)
+    least = ((level | hashes >> np.uint64(_LEVEL_BITS)) & ~low) | np.arange(len(hashes), dtype=np.uint64)
     done = 1
     while done < span:
         step = min(done, span - done)
@@ -120,7 +164,7 @@ def _chunks(batch: pa.RecordBatch, column: int = 1) -> Iterator[tuple[list[int],
         yield rows, texts
 
 
-def _pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(texts: list[bytes], length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Like :func:`stretches` for texts of any length: long ones are cut with an overlap that loses no string."""
     numbers, offsets, parts = [], [], []
     for i, text in enumerate(texts):
@@ -132,7 +176,7 @@ def _pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     group, size, begin = [], 0, 0
     for k, part in enumerate([*parts, None]):
         if group and (part is None or size + len(part) > 2 * _CHUNK):
-            text, anchor, start, count = stretches(group, length)
+            text, anchor, start, count = stretches(group, length, common)
             found.append((np.array(numbers)[begin + text], anchor, np.array(offsets)[begin + text] + start, count))
             group, size, begin = [], 0, k
         if part is not None:
@@ -141,7 +185,7 @@ def _pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np
     return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
 
 
-def _shared_anchors(docs: DataFrame, length: int, total: int) -> DataFrame:
+def _shared_anchors(docs: DataFrame, length: int, total: int, common: np.ndarray) -> DataFrame:
     """``id``, ``anchors``: the hashes of each document's anchors that another document has too.
 
     32 bits of a hash are compared within a group that other bits choose.  Anchors
@@ -153,7 +197,7 @@ def _shared_anchors(docs: DataFrame, length: int, total: int) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, texts in _chunks(batch):
-                text, anchor, _, _ = _pieces(texts, length)
+                text, anchor, _, _ = _pieces(texts, length, common)
                 order = np.lexsort((text, anchor))
                 text, anchor = text[order], anchor[order]
                 new = np.append(True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]))[: len(text)]
@@ -236,7 +280,7 @@ def _repeats(docs: DataFrame, length: int, total: int) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, texts in _chunks(batch):
-                text, anchor, start, count = _pieces(texts, length)
+                text, anchor, start, count = _pieces(texts, length, common)
                 low = (anchor >> np.uint64(32)).astype(np.int64)
                 keep = np.zeros(len(text), bool)
                 ends = np.searchsorted(text, np.arange(len(texts) + 1))
@@ -291,7 +335,8 @@ def _repeats(docs: DataFrame, length: int, total: int) -> DataFrame:
         part["start"] += part["low"]
         return pd.concat((whole, part[["id", "start", "end"]]))
 
-    shared = _shared_anchors(docs, length, total)
+    common = commonness(docs, total)
+    shared = _shared_anchors(docs, length, total, common)
     rows = docs.join(shared.hint("merge"), "id").mapInArrow(around, "shard long, docs binary, starts binary, ends binary, stretches binary")
     return rows.groupBy("shard").applyInPandas(settle, "id long, start long, end long")
 

@@ -147,6 +147,21 @@ def test_repeated_passages(docs, no_docs, texts):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_common_phrases_are_no_anchors(spark):
+    """A phrase in every text would bring all texts together, though each goes on differently."""
+    rng = random.Random(4)
+    phrase = "as was said before, "
+    texts = ["".join(rng.choices("abcdefgh ", k=60)) + phrase + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    common = repeated_passages.commonness(docs, sum(map(len, texts)))
+    raw = [t.encode() for t in texts]
+    _, anchors, _, counts = repeated_passages.stretches(raw, 50, common)
+    assert counts.sum() == sum(len(t) - 49 for t in raw)
+    assert Counter(anchors.tolist()).most_common(1)[0][1] < 10
+    _, anchors, _, _ = repeated_passages.stretches(raw, 50, np.zeros_like(common))
+    assert Counter(anchors.tolist()).most_common(1)[0][1] > 1000
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))

@@ -8,8 +8,8 @@ The network knows the most frequent words by themselves and the others by classe
 A word of a class has the class's probability times the word's share of all
 occurrences of the class, from a table of the counts of every word in the corpus.
 
-Every task trains the network on all of its documents, masking some words of each,
-from the same first weights, and the results are averaged by the words they have seen.
+Every task trains the network on all of its documents, hiding and predicting every word
+once, from the same first weights, and the results are averaged by the words they have seen.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ CLASSES = BASE * BASE - FREQUENT
 #: Words seen on either side.
 WINDOW = 2
 UNITS = 16
-#: Share of each text's words that training masks and predicts.
-MASKED = 0.2
 #: Words remembered with their ids in each task.
 _REMEMBERED = 300_000
 _BATCH = 4096
@@ -88,6 +86,11 @@ class WindowNetwork:
         x = x - x.max(1, keepdims=True)
         return x - np.log(np.exp(x).sum(1, keepdims=True))
 
+    @staticmethod
+    def _softmax(x: np.ndarray) -> np.ndarray:
+        x = np.exp(x - x.max(1, keepdims=True))
+        return x / x.sum(1, keepdims=True)
+
     def log_probabilities(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The log-probability of each word given those around it."""
         high, low = np.divmod(word, BASE)
@@ -101,8 +104,8 @@ class WindowNetwork:
         high, low = np.divmod(word, BASE)
         at, h = np.arange(len(word)), self._hidden(around)
         g = h + self.given[high]
-        one = -np.exp(self._log_softmax(h @ self.first[:-1] + self.first[-1]))
-        two = -np.exp(self._log_softmax(g @ self.second[:-1] + self.second[-1]))
+        one = -self._softmax(h @ self.first[:-1] + self.first[-1])
+        two = -self._softmax(g @ self.second[:-1] + self.second[-1])
         one[at, high] += 1
         two[at, low] += 1
         back_two = two @ self.second[:-1].T
@@ -184,7 +187,7 @@ def class_shares(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 def train(docs: DataFrame, vocabulary: list[str], tables: WorkTables, text_col: str = "text") -> WindowNetwork:
-    """A network trained on masked words of every text."""
+    """A network trained on every word of every text."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, network, seen = _WordIds(zip(vocabulary, range(len(vocabulary)), strict=True)), WindowNetwork.fresh(), 0
@@ -192,8 +195,7 @@ def train(docs: DataFrame, vocabulary: list[str], tables: WorkTables, text_col:
         for batch in batches:
             for texts in _in_parts(batch["text"]):
                 around, word, _ = _gaps(_words(texts), ids)
-                order = np.flatnonzero(rng.random(len(word)) < MASKED)
-                rng.shuffle(order)
+                order = rng.permutation(len(word))
                 for at in range(0, len(order), _BATCH):
                     some = order[at : at + _BATCH]
                     network.learn(around[:, some], word[some], _RATE * min(1.0, len(some) / _BATCH))

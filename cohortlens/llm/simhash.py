@@ -82,6 +82,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     A pair can share many variants.  It is taken from one of them only: in the
     first segment that differs in at most one bit, at that bit, or at the
     segment's first bit where it doesn't differ.
+
+    The index has 64 rows for each fingerprint.  Spark estimates its size without
+    them and would broadcast it, so the join asks for a merge join.
     """
     cuts = segments(max_bits)
     variants = F.array(
@@ -106,7 +109,7 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         at = at | (earlier & here & own_bit)
         earlier = earlier & (F.bit_count(within) > 1)
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.bit") == F.col("b.bit"))
         & (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") < F.col("b.node"))

@@ -116,6 +116,12 @@ def test_close_fingerprints_are_found_once(spark):
     assert Counter((r["a"], r["b"]) for r in links) == Counter(expected)
 
 
+def test_the_fingerprint_index_is_never_broadcast(spark):
+    distinct = spark.createDataFrame([(i, i) for i in range(9)], "node long, fp long")
+    plan = simhash.fingerprint_links(distinct, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_suffix_arrays():
     rng = random.Random(1)
     for _ in range(300):

@@ -20,6 +20,9 @@ from cohortlens.functions.vocab import TICKET_TEXT_COLUMNS
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: Rows of a large dataset in one file, as a file is read by a single task.
+ROWS_PER_FILE = 100_000
+
 _READ_TEXT = {
     "header": "true",
     "inferSchema": "false",

@@ -86,10 +86,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a dataset as CSV with a header, replacing earlier output at ``path``.
 
     ``single_file`` is for small aggregate results only; large tables are
-    written in parallel as one part file per task.
+    written in parallel, in files of at most ``ROWS_PER_FILE`` rows.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_WRITE).csv(path)
+    out = df.coalesce(1).write if single_file else df.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+    out.mode("overwrite").options(**_WRITE).csv(path)
     df.sparkSession.catalog.refreshByPath(path)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.vocab import RAW_COLUMNS, TICKET_TEXT_COLUMNS
 from cohortlens.operators import cleaning, retention, slices, trends
 from cohortlens.plans import batch_jobs, queries
+from cohortlens.sources import csv
 from cohortlens.sources.csv import read_text_csv, read_typed_csv, write_csv
 from tests.helpers import rows_of
 from tests.rows import raw_table
@@ -53,6 +54,14 @@ def test_export_round_trip_and_header_check(spark, work_dir):
         read_typed_csv(spark, bad, schema).collect()
 
 
+def test_large_datasets_are_written_in_files_of_bounded_length(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 2)
+    path = os.path.join(work_dir, "numbers.csv")
+    write_csv(spark.range(7).coalesce(1), path)
+    back = read_typed_csv(spark, path, spark.range(1).schema)
+    assert len(back.inputFiles()) == 4 and sorted(r["id"] for r in back.collect()) == list(range(7))
+
+
 def test_dashboard_refresh_equals_cards_before_writing(spark, data_dir, work_dir):
     folder = os.path.join(data_dir, "sf0.001")
     raw_text = spark.read.parquet(os.path.join(folder, "incident_raw.parquet")).select(

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import changes, cleaning
+from cohortlens.operators import changes
 from cohortlens.plans.state import VersionedTable
 
 NOTICES = "notices up to "
@@ -40,14 +40,14 @@ def _by_file(spark: SparkSession, delta: DataFrame, files: list[str], root: str)
 
 def _apply_batches(
     table: VersionedTable,
-    seed: Callable[[], DataFrame],
+    full: DataFrame,
     delta: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
     batches_per_commit: int,
 ) -> DataFrame:
-    """Seed the table once, then append each pending file's reduced rows as one commit."""
+    """Start the table with the full export once, then append each pending file's rows as one commit."""
     if table.latest() is None:
-        table.commit(seed(), 0, [])
+        table.start(full)
     todo = pending_batches(delta, table.applied_batches())
     if len(todo) > batches_per_commit:
         delta = _by_file(table.spark, delta, todo, table.root)
@@ -68,13 +68,13 @@ def incremental_clean_merge_job(
 ) -> DataFrame:
     """Keep-first ticket table: the full export, then each change file once.
 
-    Each file's rows are committed as one part; reading keeps the earliest
-    arrival per non-blank id over the base and all parts.
+    The full export and each file's rows are committed as they are; reading keeps
+    the earliest arrival per non-blank id over all of them.
     """
     table = VersionedTable(spark, root, merge=changes.merge_keep_first)
     return _apply_batches(
         table,
-        lambda: changes.tag_source(cleaning.dedup_keep_first(raw), "raw"),
+        changes.tag_source(raw, "raw"),
         delta,
         lambda rows: changes.tag_source(rows, "delta"),
         batches_per_commit,
@@ -96,7 +96,7 @@ def ticket_current_state_job(
     table = VersionedTable(spark, root, merge=changes.merge_newest)
     return _apply_batches(
         table,
-        lambda: changes.merge_newest(changes.raw_as_current_state(raw)),
+        changes.raw_as_current_state(raw),
         delta,
         changes.delta_as_current_state,
         batches_per_commit,
@@ -122,7 +122,7 @@ def ticket_withdrawal_job(
     table = VersionedTable(spark, root, merge=changes.merge_with_marks)
     _apply_batches(
         table,
-        lambda: changes.as_tickets(changes.merge_newest(changes.raw_as_current_state(raw))),
+        changes.as_tickets(changes.raw_as_current_state(raw)),
         delta,
         lambda rows: changes.as_tickets(changes.delta_as_current_state(rows)),
         batches_per_commit,

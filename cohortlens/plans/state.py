@@ -7,7 +7,11 @@ version merges its base and parts with the table's merge rule.  Because the
 merge rules used here (keep the first arrival, keep the newest export) are
 idempotent and do not depend on order, merge-on-read gives the same table as
 rewriting it on every batch, while a commit costs only the batch's size.
-Every ``compact_every`` parts the merged table is written as a new base.
+A first version may be such a part too: rows that reading merges anyway need no
+merge before they are stored.  Every ``compact_every`` parts are merged into one
+larger part, and every ``compact_every`` of these with the base into a new base,
+so a large table is seldom rewritten.  Tables stored by folder write a new base
+each time, as parts have no folders.
 
 Every folder is written once, under a name of its own, and in use only from the
 commit record on.  A step that stops half-way thus leaves the last version as it
@@ -30,6 +34,9 @@ from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
+#: First letters of folder names: whole tables, the rows of one batch, and those of several.
+BASE, PART, MERGED = "v", "p", "m"
+
 #: Folder column of bases that are stored by a hash, and how many folders they have.
 BUCKET = "_bucket"
 BUCKETS = 64
@@ -47,7 +54,7 @@ class Commit:
 class VersionedTable:
     """Versions of one table under ``root``.
 
-    ``merge`` turns the union of a base and its parts into the table; it must
+    A version without a base has an empty name for it.  ``merge`` turns the union of a base and its parts into the table; it must
     be idempotent and insensitive to order and grouping.  With ``folders_by``,
     bases are stored in a folder for each value of that column, each in as many
     files as its size needs, and reads for some values open only their folders.
@@ -146,6 +153,8 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.root}")
         c = commits[max(commits) if version is None else version]
         schema = T.StructType.fromJson(json.loads(c.schema))
+        if not c.base:
+            return self._merged(self._parts(c.parts, schema))
         stored = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]) if self.hash_by else schema
         df = self.spark.read.schema(stored).parquet(f"{self.root}/{c.base}")
         if keys is not None:
@@ -153,16 +162,18 @@ class VersionedTable:
             touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
             df = df.where(F.col(BUCKET).isin(touched))
         df = df.select(*schema.fieldNames())
-        if not c.parts:
-            return df
-        for p in c.parts:
-            df = df.unionByName(self.spark.read.schema(schema).parquet(f"{self.root}/{p}"))
-        return self.merge(df) if self.merge else df
+        return self._merged(df.unionByName(self._parts(c.parts, schema))) if c.parts else df
+
+    def _parts(self, names: Iterable[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in names))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
 
     def _write(self, df: DataFrame, kind: str, version: int) -> str:
-        """Write rows to a new folder and return its name.  Parts are small and stay in one folder."""
+        """Write rows to a new folder and return its name.  Only bases are stored by ``folders_by``."""
         name = f"{kind}{version:08d}-{uuid.uuid4().hex[:8]}"
-        if self.folders_by is None or kind == "p":
+        if self.folders_by is None or kind != BASE:
             df.write.parquet(f"{self.root}/{name}")
             return name
         if self.hash_by:
@@ -173,24 +184,38 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int, batches: Iterable[str]) -> Commit:
         """Write ``df`` as the whole table (a new base) and record it."""
-        name = self._write(df, "v", version)
+        name = self._write(df, BASE, version)
         applied = tuple(self.latest().batches) if self.latest() else ()
         return self._record(Commit(version, applied + tuple(b for b in batches if b not in applied), name, (), df.schema.json()))
 
+    def start(self, rows: DataFrame) -> Commit:
+        """Record rows that are not merged yet as the first version; reading it merges them."""
+        return self._record(Commit(0, (), "", (self._write(rows, MERGED, 0),), rows.schema.json()))
+
     def replace(self, df: DataFrame, batches: Iterable[str] = ()) -> Commit:
         """Write ``df`` as the next version; readers see the one before until it is complete."""
         last = self.latest()
         return self.commit(df, 0 if last is None else last.version + 1, batches)
 
     def append(self, rows: DataFrame, batches: Iterable[str]) -> Commit:
-        """Add one batch's rows as a part of the next version; compact when parts pile up."""
+        """Add one batch's rows as a part of the next version; merge parts when they pile up."""
         last = self.latest()
         if last is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         version = last.version + 1
-        name = self._write(rows, "p", version)
+        name = self._write(rows, PART, version)
         commit = self._record(Commit(version, last.batches + tuple(batches), last.base, last.parts + (name,), last.schema))
-        return self.compact() if len(commit.parts) >= self.compact_every else commit
+        return self._gather() if sum(p.startswith(PART) for p in commit.parts) >= self.compact_every else commit
+
+    def _gather(self) -> Commit:
+        """Merge the parts of single batches into one larger part, or all into a new base when those pile up."""
+        last = self.latest()
+        large = tuple(p for p in last.parts if not p.startswith(PART))
+        if self.folders_by or len(large) >= self.compact_every:
+            return self.compact()
+        small = self._parts((p for p in last.parts if p.startswith(PART)), T.StructType.fromJson(json.loads(last.schema)))
+        name = self._write(self._merged(small), MERGED, last.version + 1)
+        return self._record(Commit(last.version + 1, last.batches, last.base, (*large, name), last.schema))
 
     def compact(self) -> Commit:
         """Write the merged table as a new base, unless it is one already."""

@@ -149,3 +149,23 @@ def test_a_read_for_some_tickets_opens_only_their_folders(spark, work_dir):
     table.append(changes.tag_source(few.withColumn("ingest_seq", F.lit(-1).cast("long")), "delta"), ["late"])
     found = table.read(keys=few).join(few.select("incident_id"), "incident_id", "left_semi")
     assert sorted((r["incident_id"], r["ingest_seq"]) for r in found.collect()) == [("INC5", -1), ("INC700", -1)]
+
+
+def test_a_large_table_is_seldom_rewritten(spark, work_dir):
+    tickets = changes.tag_source(raw_table(spark, [{"incident_id": f"INC{i}", "ingest_seq": i} for i in range(15)]), "raw")
+    table = VersionedTable(spark, work_dir, merge=changes.merge_keep_first, compact_every=3)
+    table.commit(tickets.where("ingest_seq < 3"), 0, [])
+    for i in range(12):
+        table.append(tickets.where(F.col("ingest_seq").isin(i, i + 3)), [f"file {i}"])
+        assert table.latest().batches[-1] == f"file {i}" and len(table.latest().parts) <= 5
+    assert len({c.base for c in table.commits()}) == 2
+    assert rows_of(table.read()) == rows_of(tickets)
+
+
+@pytest.mark.parametrize("job", [change_jobs.incremental_clean_merge_job, change_jobs.ticket_current_state_job])
+def test_change_files_leave_the_stored_export_as_it_is(spark, work_dir, job):
+    raw = raw_table(spark, [{"incident_id": "A", "ingest_seq": 0}, {"incident_id": "A", "ingest_seq": 1}])
+    files = [{"incident_id": f"B{i % 5}", "ingest_seq": 10 + i, "export_batch": f"chg_{i:02d}", "exported_at": datetime(2025, 1, 1 + i)} for i in range(17)]
+    result = job(spark, raw, delta_table(spark, files), work_dir)
+    assert sorted(r["incident_id"] for r in result.collect()) == ["A", "B0", "B1", "B2", "B3", "B4"]
+    assert len({(c.base or c.parts[0]) for c in VersionedTable(spark, work_dir).commits()}) == 1

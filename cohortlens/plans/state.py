@@ -174,12 +174,14 @@ class VersionedTable:
         """Write rows to a new folder and return its name.  Only bases are stored by ``folders_by``."""
         name = f"{kind}{version:08d}-{uuid.uuid4().hex[:8]}"
         if self.folders_by is None or kind != BASE:
-            df.write.parquet(f"{self.root}/{name}")
+            df.write.parquet(f"{self.root}/{name}", compression="zstd")
             return name
         if self.hash_by:
             df = df.withColumn(BUCKET, self._bucket())
         # rows are dealt by folder, large ones to several tasks and small ones together, so files follow size
-        df.hint("rebalance", F.col(self.folders_by)).write.partitionBy(self.folders_by).parquet(f"{self.root}/{name}")
+        df.hint("rebalance", F.col(self.folders_by)).write.partitionBy(self.folders_by).parquet(
+            f"{self.root}/{name}", compression="zstd"
+        )
         return name
 
     def commit(self, df: DataFrame, version: int, batches: Iterable[str]) -> Commit:

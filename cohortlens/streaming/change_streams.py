@@ -63,7 +63,7 @@ def stream_current_state(
     """
     table = VersionedTable(spark, f"{root}/current_state", merge=changes.merge_newest)
     if table.latest() is None:
-        table.commit(changes.merge_newest(changes.raw_as_current_state(raw)), 0, [])
+        table.start(changes.raw_as_current_state(raw))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         tag = _epoch_tag(epoch_id)

@@ -152,6 +152,15 @@ def cohort_activity(clean: DataFrame) -> DataFrame:
     )
 
 
+#: Texts of a ticket that no aggregate reads.
+FREE_TEXTS = ("short_description", "close_notes")
+
+
+def _without_texts(tickets: DataFrame) -> DataFrame:
+    """The same tickets with their free texts left empty, which are most of a ticket's length."""
+    return tickets.withColumns({c: F.lit(None).cast("string") for c in FREE_TEXTS})
+
+
 def _latest_per_key(keys: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
     def merge(df: DataFrame) -> DataFrame:
         return keep_first(df, list(keys), (F.col("_epoch").desc(),))
@@ -175,7 +184,7 @@ def stream_keep_first_aggregate(
     written first, then applied to the kept tickets, to the (keys, user)
     counts, and to the result rows of the keys they touch; each of the three
     records the micro-batch it applied, so a replay after a stop skips what
-    was done.  The updated result rows of each micro-batch are also written
+    was done.  Free texts are not stored, as no aggregate reads them.  The updated result rows of each micro-batch are also written
     under ``updates/epoch=<n>``.  Returns the final aggregate.
     """
     # both are read for the tickets or keys of a micro-batch, so they are stored by a hash of these
@@ -183,7 +192,7 @@ def stream_keep_first_aggregate(
     pairs = VersionedTable(spark, f"{root}/pair_counts", merge=spec.merge_pairs, hash_by=spec.keys)
     result = VersionedTable(spark, f"{root}/aggregate", merge=_latest_per_key(spec.keys))
     if kept.latest() is None:
-        kept.commit(changes.tag_source(cleaning.dedup_keep_first(raw), "raw"), 0, [])
+        kept.commit(changes.tag_source(cleaning.dedup_keep_first(_without_texts(raw)), "raw"), 0, [])
     if pairs.latest() is None:
         pairs.commit(spec.pair_counts(cleaning.clean_kept_sql(kept.read()), F.lit(1)), 0, [])
     if result.latest() is None:
@@ -193,7 +202,7 @@ def stream_keep_first_aggregate(
         tag = _epoch_tag(epoch_id)
         changes_path = f"{root}/changes/epoch={epoch_id}"
         if tag not in kept.applied_batches():
-            candidates = changes.merge_keep_first(changes.tag_source(batch, "delta"))
+            candidates = changes.merge_keep_first(changes.tag_source(_without_texts(batch), "delta"))
             stored = kept.read(keys=candidates).join(candidates.select("incident_id"), on="incident_id", how="left_semi")
             best = candidates.join(
                 stored.select("incident_id", F.col("ingest_seq").alias("_stored_seq")), on="incident_id", how="left"

@@ -169,3 +169,13 @@ def test_change_files_leave_the_stored_export_as_it_is(spark, work_dir, job):
     result = job(spark, raw, delta_table(spark, files), work_dir)
     assert sorted(r["incident_id"] for r in result.collect()) == ["A", "B0", "B1", "B2", "B3", "B4"]
     assert len({(c.base or c.parts[0]) for c in VersionedTable(spark, work_dir).commits()}) == 1
+
+
+@pytest.mark.parametrize("stream", [change_streams.stream_cohort_activity])
+def test_streams_store_no_free_texts(spark, work_dir, stream):
+    raw, delta = _fixture(spark)
+    noted = [t.withColumn("close_notes", F.lit("made-up note")) for t in (raw, delta)]
+    src = _landing(spark, noted[1], os.path.join(work_dir, "landing"))
+    stream(spark, noted[0], src, os.path.join(work_dir, "v"))
+    kept = VersionedTable(spark, os.path.join(work_dir, "v", "kept"), merge=changes.merge_keep_first, hash_by=["incident_id"]).read()
+    assert kept.count() > 0 and kept.where("close_notes IS NOT NULL").count() == 0

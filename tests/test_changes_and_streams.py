@@ -171,7 +171,7 @@ def test_change_files_leave_the_stored_export_as_it_is(spark, work_dir, job):
     assert len({(c.base or c.parts[0]) for c in VersionedTable(spark, work_dir).commits()}) == 1
 
 
-@pytest.mark.parametrize("stream", [change_streams.stream_cohort_activity])
+@pytest.mark.parametrize("stream", [change_streams.stream_cohort_activity, change_streams.stream_monthly_volume])
 def test_streams_store_no_free_texts(spark, work_dir, stream):
     raw, delta = _fixture(spark)
     noted = [t.withColumn("close_notes", F.lit("made-up note")) for t in (raw, delta)]

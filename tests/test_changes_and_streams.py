@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F

@@ -7,6 +7,7 @@ log-likelihood: fluent text scores high, shuffled or garbled text low.
 The network knows the most frequent words by themselves and the others by classes.
 A word of a class has the class's probability times the word's share of all
 occurrences of the class, from a table of the counts of every word in the corpus.
+Tasks have the shares of common words at hand; those of rare ones are joined.
 
 Every task trains the network on all of its documents, hiding and predicting every word
 once, from the same first weights, and the results are averaged by the words they have seen.
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress, islice, repeat
 from zlib import crc32
 
 import numpy as np
@@ -34,11 +35,11 @@ BASE = 32
 #: Ids for the most frequent words; the others fall into one class for each id left, by their checksum.
 FREQUENT = 800
 CLASSES = BASE * BASE - FREQUENT
+#: Every task knows the shares of words that occur at least once in so many words, so there are no more of them than this.
+COMMON = 500_000
 #: Words seen on either side.
 WINDOW = 2
 UNITS = 16
-#: Words remembered with their ids in each task.
-_REMEMBERED = 300_000
 _BATCH = 4096
 _RATE = 0.5
 #: Trained networks averaged by one task at a time.
@@ -76,75 +77,79 @@ class WindowNetwork:
         return WindowNetwork(*out)
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.context[0][around[0]]
+        """The units of every place; one row for each unit, so that sums over units or digits run along the places."""
+        total = self.context[0].take(around[0], axis=0)
         for table, ids in zip(self.context[1:], around[1:], strict=True):
-            total += table[ids]
-        return np.tanh(total + self.bias)
+            total += table.take(ids, axis=0)
+        total += self.bias
+        return np.tanh(np.ascontiguousarray(total.T))
 
     @staticmethod
-    def _log_softmax(x: np.ndarray) -> np.ndarray:
-        x = x - x.max(1, keepdims=True)
-        return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-    @staticmethod
-    def _softmax(x: np.ndarray) -> np.ndarray:
-        x = np.exp(x - x.max(1, keepdims=True))
-        return x / x.sum(1, keepdims=True)
+    def _digits(weights: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """What speaks for each digit at every place, less the most that speaks for any."""
+        x = weights[:-1].T @ units
+        x += weights[-1][:, None]
+        x -= x.max(0)
+        return x
 
     def log_probabilities(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The log-probability of each word given those around it."""
         high, low = np.divmod(word, BASE)
         at, h = np.arange(len(word)), self._hidden(around)
-        one = self._log_softmax(h @ self.first[:-1] + self.first[-1])
-        two = self._log_softmax((h + self.given[high]) @ self.second[:-1] + self.second[-1])
-        return one[at, high] + two[at, low]
+        one = self._digits(self.first, h)
+        two = self._digits(self.second, h + self.given.take(high, axis=0).T)
+        chosen = one[high, at] + two[low, at]
+        return chosen - np.log(np.exp(one, out=one).sum(0)) - np.log(np.exp(two, out=two).sum(0))
 
     def learn(self, around: np.ndarray, word: np.ndarray, rate: float) -> None:
         """One step of gradient ascent on the mean log-probability."""
         high, low = np.divmod(word, BASE)
         at, h = np.arange(len(word)), self._hidden(around)
-        g = h + self.given[high]
-        one = -self._softmax(h @ self.first[:-1] + self.first[-1])
-        two = -self._softmax(g @ self.second[:-1] + self.second[-1])
-        one[at, high] += 1
-        two[at, low] += 1
-        back_two = two @ self.second[:-1].T
-        back = (one @ self.first[:-1].T + back_two) * (1 - h * h)
+        g = h + self.given.take(high, axis=0).T
+        one, two = self._digits(self.first, h), self._digits(self.second, g)
+        for x, digit in ((one, high), (two, low)):
+            np.exp(x, out=x)
+            x /= -x.sum(0)
+            x.reshape(-1)[digit * len(word) + at] += 1
+        back_two = self.second[:-1] @ two
+        back = (self.first[:-1] @ one + back_two) * (1 - h * h)
         scale = np.float32(rate / len(word))
-        self.first += scale * np.vstack((h.T @ one, one.sum(0)))
-        self.second += scale * np.vstack((g.T @ two, two.sum(0)))
-        _add_rows(self.given, high, back_two, scale)
-        self.bias += scale * back.sum(0)
+        self.first += scale * np.vstack((h @ one.T, one.sum(1)))
+        self.second += scale * np.vstack((g @ two.T, two.sum(1)))
+        _add_rows(self.given, high, back_two.astype(float), scale)
+        self.bias += scale * back.sum(1)
+        back = back.astype(float)
         for table, ids in zip(self.context, around, strict=True):
             _add_rows(table, ids, back, scale * 8)
 
 
-def _add_rows(table: np.ndarray, ids: np.ndarray, rows: np.ndarray, scale: float) -> None:
-    """Add each row to the table's row of its id."""
-    cells = (ids[:, None] * np.int64(table.shape[1]) + np.arange(table.shape[1])).ravel()
-    table += np.float32(scale) * np.bincount(cells, rows.ravel(), table.size).astype(np.float32).reshape(table.shape)
+def _add_rows(table: np.ndarray, ids: np.ndarray, columns: np.ndarray, scale: float) -> None:
+    """Add each column to the table's row of its id."""
+    sums = np.array([np.bincount(ids, column, len(table)) for column in columns], np.float32)
+    sums *= np.float32(scale)
+    table += sums.T
 
 
-class _WordIds(dict):
-    """Ids of the frequent words; any other word gets the id of its class."""
-
-    def __missing__(self, word: str) -> int:
-        known = FREQUENT + crc32(word.encode("utf-8", "replace")) % CLASSES
-        if len(self) < _REMEMBERED:
-            self[word] = known
-        return known
+def _word_ids(words: list[str], known: dict[str, int]) -> np.ndarray:
+    """The ids of words: those of frequent ones are known, any other word gets the id of its class."""
+    ids = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+    other = ids < 0
+    encoded = "\n".join(compress(words, other.tolist())).encode("utf-8", "replace").split(b"\n")  # no word has a line break
+    if other.any():
+        ids[other] = FREQUENT + np.fromiter(map(crc32, encoded), np.int64, len(encoded)) % CLASSES
+    return ids
 
 
 def _words(texts: list[str]) -> list[list[str]]:
     return [text.lower().split() for text in texts]
 
 
-def _gaps(words: list[list[str]], ids: _WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _gaps(words: list[list[str]], known: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of the words of all texts: the ids around each word, its own id, and the number of words of each text."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    flat = np.full(int(sizes.sum()) + WINDOW * (len(words) + 1), BASE * BASE, np.int32)  # the edge of a text
+    flat = np.full(int(sizes.sum()) + WINDOW * (len(words) + 1), BASE * BASE)  # the edge of a text
     place = np.arange(sizes.sum()) + WINDOW * (np.repeat(np.arange(len(words)), sizes) + 1)
-    flat[place] = np.fromiter(map(ids.__getitem__, chain.from_iterable(words)), np.int32, len(place))
+    flat[place] = _word_ids(list(chain.from_iterable(words)), known)
     around = np.stack([flat[place + k] for k in range(-WINDOW, WINDOW + 1) if k])
     return around, flat[place], sizes
 
@@ -179,26 +184,35 @@ def frequent_words(counts: DataFrame) -> list[str]:
     return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
-def class_shares(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``word`` and ``log_share``, the logarithm of its share of its class, of every word outside the vocabulary."""
-    others = counts.where(~F.col("word").isin(vocabulary)).withColumn("class", F.crc32(F.col("word").cast("binary")) % CLASSES)
-    totals = others.groupBy("class").agg(F.sum("n").alias("total"))
-    return others.join(F.broadcast(totals), "class").select("word", F.log(F.col("n") / F.col("total")).alias("log_share"))
+def _others(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The words outside the vocabulary with their classes."""
+    return counts.where(~F.col("word").isin(vocabulary)).withColumn("class", F.crc32(F.col("word").cast("binary")) % CLASSES)
+
+
+def class_totals(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``class`` and ``total``, all occurrences of its words."""
+    return _others(counts, vocabulary).groupBy("class").agg(F.sum("n").alias("total"))
+
+
+def class_shares(counts: DataFrame, totals: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``word``, ``n`` and ``log_share``, the logarithm of its share of its class, of every word outside the vocabulary."""
+    others = _others(counts, vocabulary).join(F.broadcast(totals), "class")
+    return others.select("word", "n", F.log(F.col("n") / F.col("total")).alias("log_share"))
 
 
 def train(docs: DataFrame, vocabulary: list[str], tables: WorkTables, text_col: str = "text") -> WindowNetwork:
     """A network trained on every word of every text."""
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, network, seen = _WordIds(zip(vocabulary, range(len(vocabulary)), strict=True)), WindowNetwork.fresh(), 0
+        known, network, seen = dict(zip(vocabulary, range(len(vocabulary)), strict=True)), WindowNetwork.fresh(), 0
         rng = np.random.default_rng(5)
         for batch in batches:
             for texts in _in_parts(batch["text"]):
-                around, word, _ = _gaps(_words(texts), ids)
+                around, word, _ = _gaps(_words(texts), known)
                 order = rng.permutation(len(word))
                 for at in range(0, len(order), _BATCH):
                     some = order[at : at + _BATCH]
-                    network.learn(around[:, some], word[some], _RATE * min(1.0, len(some) / _BATCH))
+                    network.learn(around.take(some, axis=1), word[some], _RATE * min(1.0, len(some) / _BATCH))
                 seen += len(word)
         if seen:
             yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "seen": [seen], "weights": [network.packed()]})
@@ -229,36 +243,45 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = tables.store(count_words(docs, text_col), "word-counts")
     vocabulary = frequent_words(counts)
     weights = train(docs, vocabulary, tables, text_col).packed()
+    totals = tables.store(class_totals(counts, vocabulary), "class-totals")
+    shares = class_shares(counts, totals, vocabulary)
+    is_common = F.col("n") * COMMON >= (totals.agg(F.sum("total")).first()[0] or 0)
+    common = {row["word"]: row["log_share"] for row in shares.where(is_common).collect()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, network = _WordIds(zip(vocabulary, range(len(vocabulary)), strict=True)), WindowNetwork.unpacked(weights)
-        frequent = frozenset(vocabulary)
+        known, network = dict(zip(vocabulary, range(len(vocabulary)), strict=True)), WindowNetwork.unpacked(weights)
         for batch in batches:
             done = 0
             for texts in _in_parts(batch.column(1).to_pylist()):
                 words = _words(texts)
-                around, word, sizes = _gaps(words, ids)
+                around, word, sizes = _gaps(words, known)
                 parts = [network.log_probabilities(around[:, i : i + _BATCH], word[i : i + _BATCH]) for i in range(0, len(word), _BATCH)]
-                ends = np.append(0.0, np.cumsum(np.concatenate([np.zeros(0), *parts]), dtype=float))
-                at = np.cumsum(np.append(0, sizes))
-                others = [Counter(w for w in text if w not in frequent) for text in words]
+                each, other = np.concatenate([np.zeros(0), *parts]), word >= FREQUENT
+                in_class = list(compress(chain.from_iterable(words), other.tolist()))
+                share = np.fromiter(map(common.get, in_class, repeat(np.nan)), float, len(in_class))
+                rare = np.isnan(share)
+                each[other] += np.where(rare, 0, share)
+                other[other] = rare
+                ends, at = np.append(0.0, np.cumsum(each)), np.cumsum(np.append(0, sizes))
+                rare_words = compress(in_class, rare.tolist())
+                others = [Counter(islice(rare_words, n)) for n in np.diff(np.append(0, np.cumsum(other))[at]).tolist()]
                 starts = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
                 names = pa.array(list(chain.from_iterable(others)), pa.string())
                 times = pa.array(list(chain.from_iterable(c.values() for c in others)), pa.int32())
                 pairs = pa.StructArray.from_arrays([names, times], ["word", "times"])
                 columns = [pa.array(sizes), pa.array(ends[at[1:]] - ends[at[:-1]]), pa.ListArray.from_arrays(starts, pairs)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], ["id", "n_words", "network", "others"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *columns], ["id", "n_words", "known", "others"])
                 done += len(texts)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, n_words long, network double, others array<struct<word: string, times: int>>"
+    columns = f"id {id_type}, n_words long, known double, others array<struct<word: string, times: int>>"
     scored = source.mapInArrow(score, columns).withColumn("row", F.monotonically_increasing_id())
     scored = tables.store(scored, "scored")  # ids may repeat, so rows keep a number of their own
-    shares = scored.select("row", F.inline("others")).join(class_shares(counts, vocabulary), "word")
-    shares = shares.groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("shares"))
-    total = F.col("network") + F.coalesce("shares", F.lit(0.0))
-    return scored.join(shares, "row", "left").select(
+    rare = scored.select("row", F.inline("others")).join(shares.where(~is_common), "word")
+    rare = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("log_share")).alias("shares"))
+    total = F.col("known") + F.coalesce("shares", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col),
         "n_words",
         total.alias("log_likelihood"),

@@ -347,3 +347,24 @@ def test_rare_words_are_scored_by_their_own_counts(spark):
     scores = {i: [r["log_likelihood"] for r in got if r["doc_id"] == i] for i in (50, 51)}
     assert (len(got), len(scores[50])) == (30, 9)
     assert np.allclose(np.array(scores[50]) - scores[51][0], np.log(9), atol=1e-4)
+
+
+def test_only_rare_words_are_joined_with_their_shares(spark, monkeypatch):
+    frequent = " ".join(f"w{i}" for i in range(masked_lm.FREQUENT))
+    rows = [(i, frequent) for i in range(20)] + [(50 + i, f"w1 often{i % 2} often1 w2 once{i} w3") for i in range(9)] + [(90, None)]
+    docs, store, joined = spark.createDataFrame(rows, "doc_id long, text string"), masked_lm.WorkTables.store, []
+
+    def kept(self, df, name):
+        table = store(self, df, name)
+        if name == "scored":
+            joined.append({r["word"] for r in table.selectExpr("inline(others)").collect()})
+        return table
+
+    monkeypatch.setattr(masked_lm.WorkTables, "store", kept)
+    scores = []
+    for common in (masked_lm.COMMON, 10, 0):
+        monkeypatch.setattr(masked_lm, "COMMON", common)
+        scores.append([r["log_likelihood"] for r in masked_lm.score_documents(docs).orderBy("doc_id").collect()])
+    once = {f"once{i}" for i in range(9)}
+    assert joined == [set(), once, once | {"often0", "often1"}]
+    assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])

@@ -244,6 +244,15 @@ def _shared_anchors(docs: DataFrame, length: int, total: int, common: np.ndarray
     return shared.groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
 
+def _words(data: np.ndarray, most: int) -> tuple[int, np.ndarray]:
+    """Up to eight bytes, but no more than ``most``, from each position as one number, and how many they are."""
+    width, words = 1, data.astype(np.uint64)
+    while width < 8 and 2 * width <= most:
+        words = words[: len(words) - width] << np.uint64(8 * width) | words[width:]
+        width *= 2
+    return width, words
+
+
 def _earlier(doc: np.ndarray, count: np.ndarray, texts: list[bytes], length: int) -> list[tuple[int, int, int]]:
     """(stretch, first string, end) of the runs of strings that a smaller document in the shard has too."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -258,8 +267,11 @@ def _earlier(doc: np.ndarray, count: np.ndarray, texts: list[bytes], length: int
     previous[order[1:]] = order[:-1]
     open_at = at[previous[at] >= 0]
     same = np.zeros(len(data), bool)
-    for offset in range(length):  # permuted common prefixes, as far as they matter
-        open_at = open_at[data[open_at + offset] == data[previous[open_at] + offset]]
+    width, words = _words(data, length)
+    before = previous[open_at]
+    for offset in [*range(0, length - width, width), length - width]:  # permuted common prefixes, as far as they matter
+        equal = words[open_at + offset] == words[before + offset]
+        open_at, before = open_at[equal], before[equal]
     same[open_at] = True
     starts = np.flatnonzero(~same[order])
     least = np.minimum.reduceat(doc[owner[order]], starts)

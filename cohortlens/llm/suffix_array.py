@@ -8,10 +8,11 @@ import numpy as np
 def _smaller_than_next(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the one after it; the last one isn't."""
     size = len(text)
-    differs = np.flatnonzero(text[:-1] != text[1:])
+    unlike = text[:-1] != text[1:]
+    differs = np.flatnonzero(unlike)
     if not len(differs):
         return np.zeros(size, bool)
-    following = np.searchsorted(differs, np.arange(size))
+    following = np.append(0, np.cumsum(unlike))
     at = differs[np.minimum(following, len(differs) - 1)]
     return (text[at] < text[at + 1]) & (following < len(differs))
 

@@ -368,3 +368,10 @@ def test_only_rare_words_are_joined_with_their_shares(spark, monkeypatch):
     once = {f"once{i}" for i in range(9)}
     assert joined == [set(), once, once | {"often0", "often1"}]
     assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
+
+
+def test_strings_are_compared_by_several_bytes_at_once():
+    data = np.frombuffer(b"abcdefghij", np.uint8)
+    for most, width in ((1, 1), (3, 2), (7, 4), (50, 8)):
+        got, words = repeated_passages._words(data, most)
+        assert (got, words.tolist()) == (width, [int.from_bytes(data[i : i + width].tobytes(), "big") for i in range(11 - width)])
